@@ -235,3 +235,27 @@ def monthly_ml_features(stats: DataFrame) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["period"]
+
+
+def late_rolling_refresh(facts: DataFrame, new_rows: DataFrame, horizon: int = 30) -> DataFrame:
+    """Rolling spends of every fact or new row whose trailing window reaches a late row.
+
+    For each account with new rows, ``s`` is its earliest new date; rows dated
+    ``s .. s + horizon - 1`` are affected. Daily sums are read from
+    ``s - horizon + 1`` on, the context their windows need; only the affected
+    accounts' dates are scanned after the semi join.
+    """
+    cols = ["raw_id", "account_id", "transaction_date", "amount", "is_expense"]
+    both = facts.select(*cols).unionByName(new_rows.select(*cols))
+    start = new_rows.groupBy("account_id").agg(F.min("transaction_date").alias("_s"))
+    scoped = both.join(start, "account_id", "inner").filter(
+        (F.col("transaction_date") >= F.date_sub("_s", horizon - 1))
+        & (F.col("transaction_date") <= F.date_add("_s", horizon - 1)))
+    day = scoped.groupBy(*KEY, "_s").agg(F.coalesce(money_sum(expense_abs()), F.lit(0).cast(TOTAL)).alias("v"))
+    w = Window.partitionBy("account_id").orderBy(_ud())
+    day = (day.withColumn("rolling_7d_spend", F.sum("v").over(w.rangeBetween(-6, 0)).cast(TOTAL))
+           .withColumn("rolling_30d_spend", F.sum("v").over(w.rangeBetween(-29, 0)).cast(TOTAL))
+           .filter(F.col("transaction_date") >= F.col("_s")).drop("v", "_s"))
+    affected = scoped.filter(F.col("transaction_date") >= F.col("_s"))
+    return affected.join(day, KEY, "inner").select(
+        "raw_id", "account_id", "transaction_date", "rolling_7d_spend", "rolling_30d_spend")

@@ -73,7 +73,7 @@ def ingest_files(wh: Warehouse, docs: DataFrame, part: str, rules: RuleSet, dim:
                  accounts: DataFrame, refresh: bool = True, run_at: dt.datetime | None = None) -> DataFrame:
     """Ingest one batch of landing files into the warehouse; returns the staged rows written."""
     run_at = run_at or now_utc()
-    chosen, parsed, rejects, audit = parse_batch(docs, wh.read("load_log"), accounts)
+    chosen, parsed, rejects, audit = parse_batch(docs, wh.read("load_log", exclude_part=part), accounts)
     chosen = chosen.checkpoint() if wh.spark.sparkContext.getCheckpointDir() else chosen.cache()
     staged = wh.write_part("staged_rows", staged_rows_of(parsed, run_at), part)
     wh.write_part("rejects", rejects.withColumn("quarantined_at", lit_ts(run_at)), part)
@@ -94,7 +94,7 @@ def build_facts(wh: Warehouse, part: str, rules: RuleSet, dim: CategoryDim,
                 run_at: dt.datetime | None = None) -> DataFrame:
     """Insert facts for staged rows not yet in the mart; existing facts stay unchanged."""
     run_at = run_at or now_utc()
-    new = mart_op.new_fact_rows(wh.read("staged_rows"), wh.read("mart_facts"), rules, dim)
+    new = mart_op.new_fact_rows(wh.read("staged_rows"), wh.read("mart_facts", exclude_part=part), rules, dim)
     return wh.write_part("mart_facts", new.withColumn("created_at", lit_ts(run_at)).select(
         *wh.read("mart_facts").columns), part)
 

@@ -29,27 +29,33 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def appended(self, name: str) -> DataFrame | None:
-        reader = self.spark.read
-        if name in TABLES:
-            reader = reader.schema(TABLES[name])
+    def appended(self, name: str, exclude_part: str | None = None) -> DataFrame | None:
+        """Rows of all appended parts (optionally without one part), with a ``part`` column."""
         try:
-            return reader.option("basePath", self.path(name)).parquet(f"{self.path(name)}/part=*")
+            df = self.spark.read.option("basePath", self.path(name)).parquet(f"{self.path(name)}/part=*")
         except AnalysisException:
             return None
+        if exclude_part is not None:
+            df = df.filter(F.col("part") != exclude_part)
+        return df
+
+    def read(self, name: str, exclude_part: str | None = None) -> DataFrame:
+        """Seed rows plus appended rows of a table.
 
-    def read(self, name: str) -> DataFrame:
-        """Seed rows plus appended rows of a table."""
+        ``exclude_part`` hides one part, so a batch that is being retried does
+        not see its own earlier attempt.
+        """
         parts = []
         if self.seed_dir is not None:
             parts.append(read_table(self.spark, self.seed_dir, name))
-        extra = self.appended(name)
+        extra = self.appended(name, exclude_part)
         if extra is not None:
-            extra = extra.select(*TABLES[name].fieldNames()) if name in TABLES else extra.drop("part")
             if name == "staged_rows":
-                audited = self.appended("load_log")
-                if audited is not None:
-                    extra = extra.join(audited.select("load_id").distinct(), "load_id", "left_semi")
+                audited = self.appended("load_log", exclude_part)
+                keys = audited.select("load_id", "part").distinct() if audited is not None else None
+                extra = extra.join(keys, ["load_id", "part"], "left_semi") if keys is not None else extra.limit(0)
+            extra = (extra.select(*[F.col(f.name).cast(f.dataType) for f in TABLES[name].fields])
+                     if name in TABLES else extra.drop("part"))
             parts.append(extra)
         if not parts:
             raise FileNotFoundError(f"no table {name}")
