@@ -190,3 +190,23 @@ SELECT account_id, transaction_date AS spend_date, {money(f"coalesce(sum({EXP}),
        count(*) AS transaction_count
 FROM mart_facts GROUP BY 1, 2
 """
+
+
+def export_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Export every fact to CSV with a header and byte-order mark; returns the files read back."""
+    from ledgerspark.operators.export import read_csv, write_csv
+    from ledgerspark.plans.common import facts
+    ensure_checkpoint_dir(spark)
+    folder = folder or run_folder(spark, "export_csv")
+    write_csv(facts(spark, data_dir), folder)
+    return read_csv(spark, folder)
+
+
+EXPORT_CSV_SQL = """
+SELECT CAST(raw_id AS VARCHAR) AS raw_id, CAST(account_id AS VARCHAR) AS account_id, load_id,
+       strftime(transaction_date, '%Y-%m-%d') AS transaction_date, CAST(amount AS VARCHAR) AS amount,
+       CAST(balance AS VARCHAR) AS balance, currency, transaction_type, description_clean, merchant_name, city,
+       category_code, CAST(category_id AS VARCHAR) AS category_id, CAST(is_expense AS VARCHAR) AS is_expense,
+       strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f') AS created_at
+FROM mart_facts
+"""

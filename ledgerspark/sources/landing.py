@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Hadoop glob matching '.pdf' in any letter case.
 PDF_GLOB = "*.[pP][dD][fF]"
+# Fixed schema of the binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def _normalize(df: DataFrame) -> DataFrame:
@@ -25,7 +27,7 @@ def stream_landing(spark: SparkSession, folder: str, max_files_per_trigger: int
 
     With ``archive_dir`` the source moves files of committed batches there (best effort).
     """
-    r = (spark.readStream.format("binaryFile").option("pathGlobFilter", PDF_GLOB)
+    r = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", PDF_GLOB)
          .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -11,6 +11,7 @@ audited as FAILED and the stream goes on.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark.functions.rules import CategoryDim, RuleSet
@@ -48,3 +49,20 @@ def run_until_done(q: StreamingQuery, timeout_s: float | None = None) -> None:
     q.awaitTermination(timeout_s)
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
+
+
+def catch_up(stream: DataFrame, wh: Warehouse, checkpoint: str, rules: RuleSet, dim: CategoryDim,
+             accounts: DataFrame) -> DataFrame:
+    """Restart the ingestion stream from its checkpoint, process every file that
+    arrived while it was stopped, and return the staged rows this run added.
+
+    Pass a stream built with ``archive_dir`` to move processed files away.
+    """
+    q = start_statement_ingest(stream, wh, checkpoint, rules, dim, accounts, available_now=True)
+    run_until_done(q)
+    batches = sorted({p["batchId"] for p in q.recentProgress if p.get("numInputRows", 0) > 0})
+    staged = wh.appended("staged_rows")
+    if staged is None or not batches:
+        return wh.spark.createDataFrame([], "load_id string, line_no int").limit(0) if staged is None \
+            else staged.limit(0).drop("part")
+    return staged.filter(F.col("part").isin(*[f"stream-{b}" for b in batches])).drop("part")
