@@ -3,14 +3,19 @@
 The rule table is configuration: a small, bounded list of
 ``(category_code, priority, rule_no, pattern)``. It is read once on the driver
 (size-checked) and compiled into one ``CASE`` expression whose branches test
-one case-insensitive alternation per category in priority order. Patterns stay
-literal, so each regular expression is compiled once per task and evaluated
-inside whole-stage code generation; no join against the rule table is needed
-and nothing per-row leaves the JVM.
+the categories in priority order. Patterns stay literal, so they are compiled
+once per task and evaluated inside whole-stage code generation; no join
+against the rule table is needed and nothing per-row leaves the JVM.
+
+Most patterns are plain words. Those are tested as substring searches on the
+lower-cased text, which is several times faster than a regular expression on
+long descriptions; only patterns with regular-expression syntax run through
+the case-insensitive, Unicode-aware matcher.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -24,16 +29,40 @@ MAX_RULES = 20_000
 FLAGS = "(?iu)"
 
 
+_META = re.compile(r"[.^$|?*+()\[\]{}\\]")
+
+
+def literal_of(pattern: str) -> str | None:
+    """The plain text a pattern matches, lower-cased, or None if it is a real regex."""
+    text = re.sub(r"\\([.\-/ ,:;'\"#@&%!=<>~])", r"\1", pattern)
+    if _META.search(text) or not text:
+        return None
+    return text.lower()
+
+
+def pattern_test(text: Column, lowered: Column, patterns: list[str]) -> Column | None:
+    """True when any pattern is found in the text, case ignored."""
+    cond = None
+    regexes = []
+    for p in patterns:
+        lit = literal_of(p)
+        if lit is None:
+            regexes.append(p)
+            continue
+        c = lowered.contains(lit)
+        cond = c if cond is None else cond | c
+    if regexes:
+        c = text.rlike(FLAGS + "(?:" + "|".join(f"(?:{p})" for p in regexes) + ")")
+        cond = c if cond is None else cond | c
+    return cond
+
+
 @dataclass
 class Category:
     code: str
     priority: int
     patterns: list[str] = field(default_factory=list)  # rule_no order, duplicates removed
 
-    @property
-    def alternation(self) -> str:
-        return FLAGS + "(?:" + "|".join(f"(?:{p})" for p in self.patterns) + ")"
-
 
 @dataclass
 class RuleSet:
@@ -65,23 +94,28 @@ class RuleSet:
             raise ValueError(f"rule table exceeds {MAX_RULES} rows; it must be configuration")
         return cls.from_rows(rows)
 
-    def category(self, text: Column) -> Column:
-        """Code of the first category (by priority) with a pattern found in ``text``."""
+    def category(self, text: Column, lowered: Column | None = None) -> Column:
+        """Code of the first category (by priority) with a pattern found in ``text``.
+
+        ``lowered`` is ``lower(text)``; pass a precomputed column to evaluate it once.
+        """
+        lowered = F.lower(text) if lowered is None else lowered
         expr = None
         for c in self.categories:
             if not c.patterns:
                 continue
-            cond = text.rlike(c.alternation)
+            cond = pattern_test(text, lowered, c.patterns)
             expr = F.when(cond, F.lit(c.code)) if expr is None else expr.when(cond, F.lit(c.code))
         return F.lit(FALLBACK) if expr is None else expr.otherwise(F.lit(FALLBACK))
 
-    def matched_pattern(self, text: Column, code: Column) -> Column:
+    def matched_pattern(self, text: Column, code: Column, lowered: Column | None = None) -> Column:
         """The winning category's matching pattern with the smallest rule number."""
+        lowered = F.lower(text) if lowered is None else lowered
         expr = None
         for c in self.categories:
             inner = None
             for p in c.patterns:
-                cond = text.rlike(FLAGS + p)
+                cond = pattern_test(text, lowered, [p])
                 inner = F.when(cond, F.lit(p)) if inner is None else inner.when(cond, F.lit(p))
             if inner is None:
                 continue

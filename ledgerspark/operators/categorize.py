@@ -15,7 +15,10 @@ from ledgerspark.functions.rules import FALLBACK, CategoryDim, RuleSet, expense_
 def categorize(staged: DataFrame, rules: RuleSet, text_col: str = "raw_description") -> DataFrame:
     """Add ``category_code``: the first category in priority order with a pattern
     found anywhere in the text (case ignored); OTHER when none matches."""
-    return staged.withColumn("category_code", rules.category(F.col(text_col)))
+    # lower-cased text is computed once per row and shared by every rule test
+    return (staged.withColumn("_lowered", F.lower(F.col(text_col)))
+            .withColumn("category_code", rules.category(F.col(text_col), F.col("_lowered")))
+            .drop("_lowered"))
 
 
 def categorize_transactions(staged: DataFrame, rules: RuleSet, dim: CategoryDim) -> DataFrame:
@@ -60,9 +63,11 @@ def explain_categories(descriptions: DataFrame, rules: RuleSet, dim: CategoryDim
     ordered = F.array(*[F.struct(F.lit(c).alias("code"), F.lit(p).alias("priority"))
                         for c, p in dim.codes_by_priority()])
     text = F.col(text_col)
+    low = F.col("_lowered")
     out = (descriptions.select(text_col).distinct()
-           .withColumn("category_code", rules.category(text))
-           .withColumn("matched_pattern", rules.matched_pattern(text, F.col("category_code")))
+           .withColumn("_lowered", F.lower(text))
+           .withColumn("category_code", rules.category(text, low))
+           .withColumn("matched_pattern", rules.matched_pattern(text, F.col("category_code"), low))
            .withColumn("_prio", rules.priority_of(F.col("category_code"))))
     tried = F.transform(
         F.filter(ordered, lambda s: F.col("matched_pattern").isNull() | (s["priority"] < F.col("_prio"))),

@@ -27,18 +27,19 @@ def _ym(df: DataFrame) -> DataFrame:
 
 def fact_rows(staged: DataFrame, rules: RuleSet, dim: CategoryDim) -> DataFrame:
     """Staged rows projected to fact columns with today's categories."""
-    code = rules.category(F.col("raw_description"))
-    amount = F.coalesce(F.col("amount"), F.lit(0).cast(MONEY))
+    code = F.col("category_code")
+    staged = (staged.withColumn("_lowered", F.lower("raw_description"))
+              .withColumn("category_code", rules.category(F.col("raw_description"), F.col("_lowered"))))
     return staged.select(
         "raw_id", "account_id", "load_id", "transaction_date",
-        amount.alias("amount"),
+        F.coalesce(F.col("amount"), F.lit(0).cast(MONEY)).alias("amount"),
         F.coalesce(F.col("balance"), F.lit(0).cast(MONEY)).alias("balance"),
         F.coalesce(F.col("currency"), F.lit("PLN")).alias("currency"),
         F.coalesce(F.col("transaction_type"), F.lit("UNKNOWN")).alias("transaction_type"),
         F.substring("raw_description", 1, 512).alias("description_clean"),
         empty_to_null(F.substring("merchant_raw", 1, 200)).alias("merchant_name"),
         empty_to_null(F.substring("city_raw", 1, 100)).alias("city"),
-        code.alias("category_code"),
+        code,
         dim.category_id(code).alias("category_id"),
         expense_flag(code, F.col("amount")).alias("is_expense"),
     )
