@@ -33,11 +33,25 @@ _META = re.compile(r"[.^$|?*+()\[\]{}\\]")
 
 
 def literal_of(pattern: str) -> str | None:
-    """The plain text a pattern matches, lower-cased, or None if it is a real regex."""
-    text = re.sub(r"\\([.\-/ ,:;'\"#@&%!=<>~])", r"\1", pattern)
-    if _META.search(text) or not text:
-        return None
-    return text.lower()
+    """The plain text a pattern matches, lower-cased, or None if it is a real regex.
+
+    Escaped punctuation (``\\.``) counts as plain text.
+    """
+    out = []
+    i = 0
+    while i < len(pattern):
+        ch = pattern[i]
+        if ch == "\\":
+            if i + 1 < len(pattern) and not pattern[i + 1].isalnum():
+                out.append(pattern[i + 1])
+                i += 2
+                continue
+            return None
+        if _META.match(ch):
+            return None
+        out.append(ch)
+        i += 1
+    return "".join(out).lower() or None
 
 
 def pattern_test(text: Column, lowered: Column, patterns: list[str]) -> Column | None:
