@@ -108,12 +108,17 @@ class RuleSet:
             raise ValueError(f"rule table exceeds {MAX_RULES} rows; it must be configuration")
         return cls.from_rows(rows)
 
-    def category(self, text: Column, lowered: Column | None = None) -> Column:
+    def category(self, text: Column) -> Column:
         """Code of the first category (by priority) with a pattern found in ``text``.
 
-        ``lowered`` is ``lower(text)``; pass a precomputed column to evaluate it once.
+        The lower-cased text is bound once per row (a one-element lambda), so
+        every rule test shares it even after the optimizer pushes a filter on
+        the category into the scan, where common subexpressions are not shared.
         """
-        lowered = F.lower(text) if lowered is None else lowered
+        return F.transform(F.array(F.struct(text.alias("t"), F.lower(text).alias("l"))),
+                           lambda s: self._category(s["t"], s["l"]))[0]
+
+    def _category(self, text: Column, lowered: Column) -> Column:
         expr = None
         for c in self.categories:
             if not c.patterns:
@@ -122,9 +127,12 @@ class RuleSet:
             expr = F.when(cond, F.lit(c.code)) if expr is None else expr.when(cond, F.lit(c.code))
         return F.lit(FALLBACK) if expr is None else expr.otherwise(F.lit(FALLBACK))
 
-    def matched_pattern(self, text: Column, code: Column, lowered: Column | None = None) -> Column:
+    def matched_pattern(self, text: Column, code: Column) -> Column:
         """The winning category's matching pattern with the smallest rule number."""
-        lowered = F.lower(text) if lowered is None else lowered
+        return F.transform(F.array(F.struct(text.alias("t"), F.lower(text).alias("l"), code.alias("c"))),
+                           lambda s: self._matched_pattern(s["t"], s["c"], s["l"]))[0]
+
+    def _matched_pattern(self, text: Column, code: Column, lowered: Column) -> Column:
         expr = None
         for c in self.categories:
             inner = None

@@ -46,17 +46,40 @@ _CARD = r"(?s)(?:PŁATNOŚĆ KARTĄ|DOP\. VISA).*?[0-9]+\.[0-9]{2} [A-Z]{3} (.*)
 _BLIK = r"(?is)zakup blik(.*?)(?: ref:|$)"
 
 
-def merchant_and_city(description: Column) -> tuple[Column, Column]:
-    """Merchant and city from card or BLIK text; both null for other text."""
+def _bind(value: Column, fn):
+    """Evaluate ``fn`` on ``value`` computed once per row (a one-element lambda).
+
+    Spark shares common subexpressions only where they are always evaluated;
+    binding keeps an expensive value (a regex over a long description) from
+    being recomputed in every branch that uses it.
+    """
+    return F.transform(F.array(value), fn)[0]
+
+
+def merchant_and_city_struct(description: Column) -> Column:
+    """``struct(merchant, city)`` from card or BLIK text; both null for other text."""
     is_card = description.contains("PŁATNOŚĆ KARTĄ") | description.contains("DOP. VISA")
     is_blik = F.lower(description).contains("zakup blik")
-    rest = trim_ws(F.regexp_extract(description, _CARD, 1))
-    words = F.split(rest, r"(?U)\s+")
-    n = F.size(words)
-    card_merchant = F.when(rest == "", None).when(
-        n == 1, words[0]).otherwise(F.array_join(F.slice(words, 1, n - 1), " "))
-    card_city = F.when((rest != "") & (n >= 2), F.element_at(words, -1))
-    blik_merchant = trim_ws(F.regexp_extract(description, _BLIK, 1))
-    merchant = F.when(is_card, card_merchant).when(is_blik, blik_merchant)
-    city = F.when(is_card, card_city)
-    return empty_to_null(merchant), empty_to_null(city)
+    parts = F.struct(
+        is_card.alias("card"),
+        trim_ws(F.when(is_card, F.regexp_extract(description, _CARD, 1))).alias("rest"),
+        trim_ws(F.when(~is_card & is_blik, F.regexp_extract(description, _BLIK, 1))).alias("blik"))
+
+    def finish(p):
+        def from_words(w):
+            n = F.size(w)
+            merchant = F.when(p["rest"] == "", None).when(n == 1, w[0]).otherwise(
+                F.array_join(F.slice(w, 1, n - 1), " "))
+            city = F.when((p["rest"] != "") & (n >= 2), F.element_at(w, -1))
+            return F.struct(
+                empty_to_null(F.when(p["card"], merchant).otherwise(p["blik"])).alias("merchant"),
+                empty_to_null(F.when(p["card"], city)).alias("city"))
+        return _bind(F.split(p["rest"], r"(?U)\s+"), from_words)
+
+    return _bind(parts, finish)
+
+
+def merchant_and_city(description: Column) -> tuple[Column, Column]:
+    """Merchant and city from card or BLIK text; both null for other text."""
+    s = merchant_and_city_struct(description)
+    return s["merchant"], s["city"]

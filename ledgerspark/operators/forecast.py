@@ -7,8 +7,9 @@ trend-and-season models.
 * Cross-validation folds are expanding windows over distinct months; folds are
   fitted concurrently from driver threads, each an ordinary Spark job.
 * Shapley values are exact: the fitted trees (bounded by trees x 2^depth
-  nodes) are read from the saved model and broadcast, and every row's 128
-  coalition values are computed per Arrow batch in ``mapInPandas``.
+  nodes) are read from the saved model and broadcast as root-to-leaf paths,
+  and each leaf's closed-form contribution is added per Arrow batch in
+  ``mapInPandas``.
 * Per-series models follow the additive model of Taylor and Letham,
   "Forecasting at Scale" (2018): a piecewise-linear trend with changepoints
   plus yearly Fourier terms, fitted as a penalized least-squares problem per
@@ -190,56 +191,69 @@ def read_trees(spark: SparkSession, model_path: str):
     return out
 
 
-def _tree_values(tree, X: np.ndarray, nfeat: int) -> np.ndarray:
-    """Cover-weighted conditional expectations of one tree for every coalition mask."""
-    root, arr = tree[1], tree[2]
+def tree_paths(tree) -> list[tuple[float, list[tuple[int, float, bool, float]]]]:
+    """Root-to-leaf paths of one tree: (weighted leaf value, [(feature, threshold,
+    goes_left, cover ratio of the child taken)])."""
+    weight, root, arr = tree
     left, right, feat, thr, val, cnt = (arr[:, 0].astype(int), arr[:, 1].astype(int), arr[:, 2].astype(int),
                                         arr[:, 3], arr[:, 4], arr[:, 5])
-    used = 0
-    for f in feat[left >= 0]:
-        used |= 1 << int(f)
-    cache: dict[int, np.ndarray] = {}
-    out = np.empty((X.shape[0], 1 << nfeat))
-
-    def ev(node: int, mask: int):
+    out = []
+    stack = [(root, [])]
+    while stack:
+        node, conds = stack.pop()
         if left[node] < 0:
-            return val[node]
-        lo, hi = ev(left[node], mask), ev(right[node], mask)
-        f = feat[node]
-        if (mask >> f) & 1:
-            return np.where(X[:, f] <= thr[node], lo, hi)
-        cl, cr = cnt[left[node]], cnt[right[node]]
-        tot = cl + cr
-        return (cl * lo + cr * hi) / tot if tot > 0 else 0.5 * (lo + hi)
-
-    for mask in range(1 << nfeat):
-        m = mask & used
-        if m not in cache:
-            cache[m] = np.broadcast_to(ev(root, m), (X.shape[0],)).astype(float)
-        out[:, mask] = cache[m]
+            out.append((weight * val[node], conds))
+            continue
+        total = cnt[left[node]] + cnt[right[node]]
+        for child, goes_left in ((left[node], True), (right[node], False)):
+            ratio = cnt[child] / total if total > 0 else 0.5
+            stack.append((child, conds + [(int(feat[node]), float(thr[node]), goes_left, float(ratio))]))
     return out
 
 
-def shapley_batch(trees, X: np.ndarray, nfeat: int) -> tuple[np.ndarray, float]:
-    """Exact Shapley values of a tree ensemble for rows X, and its expected value."""
-    V = np.zeros((X.shape[0], 1 << nfeat))
-    for w, root, arr in trees:
-        V += w * _tree_values((w, root, arr), X, nfeat)
+def shapley_batch(paths, X: np.ndarray, nfeat: int) -> tuple[np.ndarray, float]:
+    """Exact Shapley values of a tree ensemble for rows X, and its expected value.
+
+    The value of a coalition S is each tree's expectation with features outside
+    S integrated out by training cover along the paths. Every leaf contributes
+    a product game over the features on its path (1 or 0 for a feature in S,
+    the cover ratio otherwise), whose Shapley values have a closed form over at
+    most ``depth`` players; features off the path are null players.
+    """
+    rows = X.shape[0]
+    phi = np.zeros((rows, nfeat))
+    base = 0.0
     fact = [math.factorial(i) for i in range(nfeat + 1)]
-    phi = np.zeros((X.shape[0], nfeat))
-    for i in range(nfeat):
-        bit = 1 << i
-        for mask in range(1 << nfeat):
-            if mask & bit:
-                continue
-            s = bin(mask).count("1")
-            phi[:, i] += fact[s] * fact[nfeat - s - 1] / fact[nfeat] * (V[:, mask | bit] - V[:, mask])
-    return phi, float(V[0, 0]) if X.shape[0] else 0.0
+    for value, conds in paths:
+        a: dict[int, np.ndarray] = {}
+        b: dict[int, float] = {}
+        for f, t, goes_left, ratio in conds:
+            hit = X[:, f] <= t if goes_left else X[:, f] > t
+            a[f] = hit if f not in a else (a[f] & hit)
+            b[f] = b.get(f, 1.0) * ratio
+        feats = sorted(a)
+        d = len(feats)
+        base += value * float(np.prod([b[f] for f in feats])) if feats else value
+        for i in feats:
+            others = [f for f in feats if f != i]
+            acc = np.zeros(rows)
+            for k in range(1 << len(others)):
+                size = bin(k).count("1")
+                prod = np.full(rows, fact[size] * fact[d - size - 1] / fact[d])
+                for j, f in enumerate(others):
+                    prod = prod * (a[f] if (k >> j) & 1 else b[f])
+                acc += prod
+            phi[:, i] += value * (a[i].astype(float) - b[i]) * acc
+    return phi, base
+
+
+def ensemble_paths(trees) -> list:
+    return [p for t in trees for p in tree_paths(t)]
 
 
 def shapley_values(spark: SparkSession, model_path: str, rows: DataFrame) -> DataFrame:
     """Per row and feature Shapley value; rows keep their key columns."""
-    trees = spark.sparkContext.broadcast(read_trees(spark, model_path))
+    trees = spark.sparkContext.broadcast(ensemble_paths(read_trees(spark, model_path)))
     key = ["account_id", "category_code", "period"]
     X = rows.select(*key, *[F.col(c).cast("double").alias(c) for c in FEATURES])
 
@@ -263,12 +277,14 @@ def shapley_values(spark: SparkSession, model_path: str, rows: DataFrame) -> Dat
 
 
 def expected_value(spark: SparkSession, model_path: str) -> float:
-    trees = read_trees(spark, model_path)
-    _, base = shapley_batch(trees, np.zeros((1, len(FEATURES))), len(FEATURES))
+    _, base = shapley_batch(ensemble_paths(read_trees(spark, model_path)), np.zeros((1, len(FEATURES))),
+                            len(FEATURES))
     return base
 
 
 def shapley_summary(shap: DataFrame) -> DataFrame:
+    # the values feed three branches; materialize them once in the shared folder
+    shap = shap.checkpoint(eager=True)
     per_feature = shap.groupBy("feature").agg(F.round(F.avg(F.abs("shap")), 4).alias("mean_abs_shap"))
     top = per_feature.agg(F.min_by("feature", F.struct(-F.col("mean_abs_shap"), F.col("feature"))).alias("top_feature"))
     # seven rows and one row: bounded lookups

@@ -28,8 +28,7 @@ def _ym(df: DataFrame) -> DataFrame:
 def fact_rows(staged: DataFrame, rules: RuleSet, dim: CategoryDim) -> DataFrame:
     """Staged rows projected to fact columns with today's categories."""
     code = F.col("category_code")
-    staged = (staged.withColumn("_lowered", F.lower("raw_description"))
-              .withColumn("category_code", rules.category(F.col("raw_description"), F.col("_lowered"))))
+    staged = staged.withColumn("category_code", rules.category(F.col("raw_description")))
     return staged.select(
         "raw_id", "account_id", "load_id", "transaction_date",
         F.coalesce(F.col("amount"), F.lit(0).cast(MONEY)).alias("amount"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import money_sum
-from ledgerspark.functions.text import merchant_and_city
+from ledgerspark.functions.text import merchant_and_city_struct
 from ledgerspark.schemas import TOTAL
 
 
@@ -91,5 +91,6 @@ def balance_mismatches(staged: DataFrame) -> DataFrame:
 
 
 def extract_merchants(staged: DataFrame) -> DataFrame:
-    merchant, city = merchant_and_city(F.col("raw_description"))
-    return staged.select("raw_id", merchant.alias("merchant"), city.alias("city"))
+    # one struct per row, then its fields: the struct is computed once
+    return (staged.select("raw_id", merchant_and_city_struct(F.col("raw_description")).alias("mc"))
+            .select("raw_id", "mc.merchant", "mc.city"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.rules import CategoryDim, RuleSet
-from ledgerspark.functions.text import merchant_and_city
+from ledgerspark.functions.text import merchant_and_city_struct
 from ledgerspark.operators import mart as mart_op
 from ledgerspark.operators import statements as st
 from ledgerspark.plans.warehouse import Warehouse, lit_ts, now_utc
@@ -45,7 +45,8 @@ def parse_batch(docs: DataFrame, load_log: DataFrame, accounts: DataFrame):
 def staged_rows_of(parsed: DataFrame, inserted_at: dt.datetime) -> DataFrame:
     """Parsed rows in the staging layout (types, references, merchants)."""
     d = F.col("raw_description")
-    merchant, city = merchant_and_city(d)
+    parsed = parsed.withColumn("_mc", merchant_and_city_struct(d))
+    merchant, city = F.col("_mc.merchant"), F.col("_mc.city")
     types = st.transaction_types(parsed).withColumnRenamed("load_id", "_l").withColumnRenamed("line_no", "_n")
 
     def fmt(c: str) -> F.Column:

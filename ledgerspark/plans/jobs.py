@@ -52,7 +52,10 @@ def late_statement_refresh(spark: SparkSession, data_dir: str, warehouse_root: s
     months and refresh those months' aggregates (month-over-month is derived from them)."""
     wh = _warehouse(spark, data_dir, "late_statement_refresh", warehouse_root)
     facts = wh.read("mart_facts")
-    new = mart_op.new_fact_rows(wh.read("staged_rows"), facts, rules(spark, data_dir), dim(spark, data_dir))
+    # the late rows are few: materialize them once instead of re-running the
+    # anti join and categorization for every write below
+    new = mart_op.new_fact_rows(wh.read("staged_rows"), facts, rules(spark, data_dir), dim(spark, data_dir)
+                                ).checkpoint(eager=True)
     refreshed = feat.late_rolling_refresh(facts, new).checkpoint(eager=True)
     months = refreshed.select(F.trunc("transaction_date", "month").alias("month")).distinct()
     wh.overwrite_partitions("fact_rolling", refreshed.withColumn("month", F.trunc("transaction_date", "month")),

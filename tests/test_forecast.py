@@ -58,6 +58,14 @@ def test_boosted_model_shapley_law(spark, scratch):
     j = sums.join(scored, ["account_id", "category_code", "period"]).select("s", "prediction").toPandas()
     assert len(j) == train.count()
     np.testing.assert_allclose(j["s"] + base, j["prediction"], rtol=1e-6, atol=1e-6)
+    # exact against brute-force enumeration of all 128 coalitions on a sample
+    from shapley_bruteforce import shapley as brute
+    trees = fc.read_trees(spark, path)
+    X = train.select(*fc.FEATURES).limit(40).toPandas().to_numpy(dtype=float)
+    want, want_base = brute(trees, X, len(fc.FEATURES))
+    got, got_base = fc.shapley_batch(fc.ensemble_paths(trees), X, len(fc.FEATURES))
+    np.testing.assert_allclose(got, want, rtol=1e-9, atol=1e-7)
+    assert abs(got_base - want_base) < 1e-7 * max(1.0, abs(want_base))
     summary = fc.shapley_summary(shap)
     assert summary.select("top_feature").distinct().count() == 1
     imp = fc.feature_importance(spark, model).collect()
