@@ -350,10 +350,23 @@ def fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(columns=[f.name for f in SEASONAL_SCHEMA.fields])
 
 
+def fit_account_series(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Fit every category series of one account (one point per category and month)."""
+    fits = [fit_series(g) for _, g in pdf.groupby("category_code", sort=True)]
+    fits = [f for f in fits if not f.empty]
+    if not fits:
+        return pd.DataFrame(columns=[f.name for f in SEASONAL_SCHEMA.fields])
+    return pd.concat(fits, ignore_index=True)
+
+
 def fit_seasonal(stats: DataFrame) -> DataFrame:
-    """One parameter row per (account, category) series with at least three months."""
+    """One parameter row per (account, category) series with at least three months.
+
+    Groups are accounts: a group holds at most one point per category and
+    month, so its size is bounded by the calendar, never by traffic.
+    """
     series = stats.select("account_id", "category_code", "period", F.col("total_spend").cast("double").alias("y"))
-    return series.groupBy("account_id", "category_code").applyInPandas(fit_series, SEASONAL_SCHEMA)
+    return series.groupBy("account_id").applyInPandas(fit_account_series, SEASONAL_SCHEMA)
 
 
 def _predict_rows(row, periods: np.ndarray):
