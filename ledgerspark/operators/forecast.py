@@ -393,7 +393,9 @@ def seasonal_forecast(params: DataFrame, n_months: int = 3) -> DataFrame:
 
     raw = params.mapInPandas(fn, "account_id bigint, category_code string, period int, yhat double, lo double, "
                                  "hi double")
-    d = lambda c: F.round(F.col(c), 2).cast(TOTAL)
+    def d(c: str):
+        return F.round(F.col(c), 2).cast(TOTAL)
+
     return raw.select("account_id", "category_code", period_start(F.col("period")).alias("forecast_month"),
                       d("yhat").alias("yhat"), d("lo").alias("yhat_lower"), d("hi").alias("yhat_upper"))
 
@@ -455,7 +457,9 @@ def blend(boosted: DataFrame, seasonal: DataFrame) -> DataFrame:
     j = boosted.join(seasonal, key, "full_outer")
     both = F.col("predicted_spend").isNotNull() & F.col("yhat").isNotNull()
     only_b = F.col("predicted_spend").isNotNull() & F.col("yhat").isNull()
-    r2 = lambda c: F.round(c, 2).cast(TOTAL)
+    def r2(c):
+        return F.round(c, 2).cast(TOTAL)
+
     return j.select(
         *key,
         F.coalesce("predicted_spend", "yhat").cast(TOTAL).alias("predicted_spend"),

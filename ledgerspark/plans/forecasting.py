@@ -230,7 +230,9 @@ def forecast_next_months(spark: SparkSession, data_dir: str, n_months: int = 3)
     seasonal = fc.seasonal_forecast(seasonal_params(spark, data_dir), n_months)
     key = ["account_id", "category_code", "forecast_month"]
     j = boosted.join(seasonal, key, "left")
-    r2 = lambda c: F.round(c, 2).cast(TOTAL)
+    def r2(c):
+        return F.round(c, 2).cast(TOTAL)
+
     out = j.select(*key, "predicted_spend",
                    F.coalesce(F.col("yhat_lower"), r2(F.col("predicted_spend") * F.lit(0.8))).alias("prediction_lower"),
                    F.coalesce(F.col("yhat_upper"), r2(F.col("predicted_spend") * F.lit(1.2))).alias("prediction_upper"))

@@ -14,6 +14,7 @@ from ledgerspark.operators import mart as mart_op
 from ledgerspark.plans import ingest
 from ledgerspark.plans import mart as mart_plans
 from ledgerspark.plans.common import dim, rules
+from ledgerspark.plans.sqltext import EXP, INC, mean2, money
 from ledgerspark.plans.warehouse import Warehouse, lit_ts, now_utc
 from ledgerspark.session import ensure_checkpoint_dir, run_folder
 
@@ -144,7 +145,6 @@ def mart_sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-from ledgerspark.plans.sqltext import EXP, INC, mean2, money  # noqa: E402
 
 _NEW_ROWS = """
 WITH s AS (SELECT * FROM staged_rows WHERE raw_id NOT IN (SELECT raw_id FROM mart_facts)),

@@ -57,7 +57,9 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def diff(spark_rows: list[tuple], duck_rows: list[tuple], limit: int = 5) -> str | None:
-    key = lambda r: tuple((x is None, str(x)) for x in r)
+    def key(r):
+        return tuple((x is None, str(x)) for x in r)
+
     a = sorted(spark_rows, key=key)
     b = sorted(duck_rows, key=key)
     if a == b:

@@ -1,4 +1,4 @@
-"""Per-transaction features on the six hand-computed rows of the fixtures."""
+"""Per-transaction features on six hand-computed rows and small edge cases."""
 
 import datetime as dt
 from decimal import Decimal as D
