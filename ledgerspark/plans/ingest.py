@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.rules import CategoryDim, RuleSet
-from ledgerspark.functions.text import merchant_and_city_struct
+from ledgerspark.functions.text import merchant_and_city_struct, reference_number, transaction_type
 from ledgerspark.operators import mart as mart_op
 from ledgerspark.operators import statements as st
 from ledgerspark.plans.warehouse import Warehouse, lit_ts, now_utc
@@ -47,13 +47,15 @@ def staged_rows_of(parsed: DataFrame, inserted_at: dt.datetime) -> DataFrame:
     d = F.col("raw_description")
     parsed = parsed.withColumn("_mc", merchant_and_city_struct(d))
     merchant, city = F.col("_mc.merchant"), F.col("_mc.city")
-    types = st.transaction_types(parsed).withColumnRenamed("load_id", "_l").withColumnRenamed("line_no", "_n")
 
     def fmt(c: str) -> F.Column:
         # statement notation: space-grouped thousands, comma decimals
         return F.translate(F.format_number(F.col(c), 2), ",.", " ,")
 
-    df = parsed.join(types, (parsed.load_id == types._l) & (parsed.line_no == types._n), "inner")
+    # type and reference come from the line's own text, before continuations
+    line = F.col("line_description")
+    df = (parsed.withColumn("transaction_type", transaction_type(line))
+          .withColumn("reference_number", reference_number(F.upper(line))))
     cols = {
         "raw_id": raw_id(F.col("load_id"), F.col("line_no")),
         "load_id": F.col("load_id"), "account_id": F.col("account_id"), "line_no": F.col("line_no"),

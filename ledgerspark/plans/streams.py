@@ -31,8 +31,7 @@ def stream_statements(spark: SparkSession, data_dir: str) -> DataFrame:
         q = start_statement_ingest(table_stream(spark, data_dir, "statement_docs", STATEMENT_DOCS),
                                    wh, f"{root}/checkpoint", r, d, accounts)
         run_until_done(q)
-    return wh.appended("staged_rows").select(*STAGED_COLUMNS) if wh.appended("staged_rows") is not None \
-        else spark.createDataFrame([], "load_id string").select("load_id")
+    return wh.appended_rows("staged_rows").select(*STAGED_COLUMNS)
 
 
 def stream_daily_spending(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,16 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def appended_rows(self, name: str) -> DataFrame:
+        """Only the rows jobs appended (no seed rows); staged rows only of audited loads."""
+        seed, self.seed_dir = self.seed_dir, None
+        try:
+            return self.read(name)
+        except FileNotFoundError:
+            return self.spark.createDataFrame([], TABLES[name])
+        finally:
+            self.seed_dir = seed
+
     def write_part(self, name: str, df: DataFrame, part: str) -> DataFrame:
         """Write one part (replacing an earlier attempt of the same part) and read it back."""
         target = f"{self.path(name)}/part={part}"
