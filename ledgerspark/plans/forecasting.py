@@ -64,6 +64,13 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.training_set(feat.monthly_ml_features(_stats(spark, data_dir)))
 
 
+def _materialized_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training set written once to the shared checkpoint folder: model
+    fitting, scoring and run records all read it, and lineage stays short."""
+    ensure_checkpoint_dir(spark)
+    return training_set(spark, data_dir).checkpoint(eager=True)
+
+
 def _train_and_save(spark, data_dir, store: ModelStore, train: DataFrame, version: str):
     model = fc.fit_boosted(train)
     if model is None:
@@ -80,7 +87,7 @@ def boosted_model(spark: SparkSession, data_dir: str):
     path = store.newest("boosted")
     if path:
         return GBTRegressionModel.load(path), path
-    train = training_set(spark, data_dir)
+    train = _materialized_training_set(spark, data_dir)
     version = version_tag(now_utc())
     model, path = _train_and_save(spark, data_dir, store, train, version)
     if model is not None:
@@ -106,7 +113,7 @@ def train_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the pooled model; one in-sample prediction per training row."""
     ensure_checkpoint_dir(spark)
     store = ModelStore(spark, data_dir)
-    train = training_set(spark, data_dir)
+    train = _materialized_training_set(spark, data_dir)
     version = version_tag(now_utc())
     model, path = _train_and_save(spark, data_dir, store, train, version)
     if model is None:
@@ -124,7 +131,7 @@ def time_series_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     model, _ = boosted_model(spark, data_dir)
-    train = training_set(spark, data_dir)
+    train = _materialized_training_set(spark, data_dir)
     if model is None:
         return _empty(spark, "n_samples bigint, mae double, mape double, r2 double")
     return fc.regression_metrics(fc.predict(model, train))
@@ -143,7 +150,7 @@ def shapley_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     if model is None:
         return _empty(spark, "account_id bigint, category_code string, period int, feature string, shap double, "
                              "mean_abs_shap double, top_feature string")
-    return fc.shapley_summary(fc.shapley_values(spark, path, training_set(spark, data_dir)))
+    return fc.shapley_summary(fc.shapley_values(spark, path, _materialized_training_set(spark, data_dir)))
 
 
 def _fit_and_save_seasonal(spark, data_dir, version: str) -> DataFrame:
@@ -175,7 +182,7 @@ def forecast_seed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _boosted_forecast(spark, data_dir, n_months):
     model, _ = boosted_model(spark, data_dir)
-    train = training_set(spark, data_dir)
+    train = _materialized_training_set(spark, data_dir)
     if model is None:
         return None
     index = train.select("category_code", "category_index").distinct()
@@ -207,7 +214,7 @@ def retrain_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly job: rebuild features from all facts, retrain both models, record the run."""
     ensure_checkpoint_dir(spark)
     store = ModelStore(spark, data_dir)
-    train = training_set(spark, data_dir).cache()
+    train = _materialized_training_set(spark, data_dir)
     version = version_tag(now_utc())
     model, path = _train_and_save(spark, data_dir, store, train, version)
     schema = ("model_version string, n_samples bigint, categories array<string>, first_period int, last_period int, "
