@@ -82,25 +82,31 @@ REPORTS = ["monthly_cashflow", "category_totals", "merchant_leaderboard", "categ
 
 
 def run_reports(spark: SparkSession, data_dir: str, warehouse_root: str | None = None,
-                reports: list[str] | None = None) -> DataFrame:
+                reports: list[str] | None = None, parallelism: int = 4) -> DataFrame:
     """Compute and store every report; a failing report is recorded and skipped.
 
-    Returns one row per report: its status and stored row count.
+    Reports are independent Spark jobs, submitted from a few driver threads so
+    small reports overlap. Returns one row per report: status and stored row count.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     wh = _warehouse(spark, data_dir, "run_reports", warehouse_root)
-    summaries = []
-    for name in reports or REPORTS:
+
+    def run(name: str) -> DataFrame:
         target = wh.path(f"reports/{name}")
         try:
             getattr(mart_plans, name)(spark, data_dir).write.mode("overwrite").parquet(target)
-            summaries.append(spark.read.parquet(target).groupBy().count().select(
+            return spark.read.parquet(target).groupBy().count().select(
                 F.lit(name).alias("report"), F.lit("OK").alias("status"), F.col("count").alias("rows"),
-                F.lit(None).cast("string").alias("error")))
+                F.lit(None).cast("string").alias("error"))
         except Exception as e:  # one bad report must not stop the others
             msg = "".join(traceback.format_exception_only(type(e), e)).strip()[:500]
-            summaries.append(spark.range(1).select(
+            return spark.range(1).select(
                 F.lit(name).alias("report"), F.lit("FAILED").alias("status"), F.lit(None).cast("long").alias("rows"),
-                F.lit(msg).alias("error")))
+                F.lit(msg).alias("error"))
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        summaries = list(pool.map(run, reports or REPORTS))
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)

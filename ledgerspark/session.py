@@ -24,6 +24,16 @@ RECOMMENDED_CONF = {
 }
 
 
+# For streams whose state grows with history (live daily totals keep one row
+# per account and day): off-heap state with incremental checkpoints. Set it
+# before the stream's first start; a checkpoint keeps its provider.
+LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "ledgerspark",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:

@@ -50,6 +50,13 @@ def merge_days(spark: SparkSession, table: str, changed: DataFrame) -> None:
 
 def start_daily_totals(facts_stream: DataFrame, table: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
+    """Start the live daily totals.
+
+    The state holds one row per account and day and, without a watermark, keeps
+    growing with history; large deployments should run it with the RocksDB
+    state store (see ``ledgerspark.session.LARGE_STATE_CONF``), which keeps
+    state off the JVM heap and checkpoints it incrementally.
+    """
     agg = daily_totals(facts_stream)
 
     def batch(df: DataFrame, batch_id: int) -> None:
