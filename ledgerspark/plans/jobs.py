@@ -219,3 +219,68 @@ SELECT CAST(raw_id AS VARCHAR) AS raw_id, CAST(account_id AS VARCHAR) AS account
        strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f') AS created_at
 FROM mart_facts
 """
+
+
+def ledger_refresh(spark: SparkSession, data_dir: str, warehouse_root: str | None = None,
+                   forecast_months: int = 3) -> DataFrame:
+    """End-to-end run over one warehouse: ingest new statement files (staging,
+    audit, quarantine, facts), refresh the aggregates, store every report over
+    the updated facts and forecast from the newest saved models.
+
+    Reports and forecasts that fail are recorded and do not stop the run.
+    Returns one row per stage with its row count and status.
+    """
+    from ledgerspark.operators import forecast as fc
+    from ledgerspark.operators import reports as rp
+    from ledgerspark.plans import forecasting
+    from ledgerspark.sources.tables import read_table
+
+    wh = _warehouse(spark, data_dir, "ledger_refresh", warehouse_root)
+    started = now_utc()
+    r, d = rules(spark, data_dir), dim(spark, data_dir)
+    part = f"run-{started:%Y%m%d%H%M%S}"
+    stages: list[DataFrame] = []
+
+    def stage(name: str, df: DataFrame | None, error: str | None = None) -> None:
+        if df is None:
+            stages.append(spark.range(1).select(F.lit(name).alias("stage"), F.lit(None).cast("long").alias("rows"),
+                                                F.lit("FAILED").alias("status"), F.lit(error).alias("error")))
+        else:
+            stages.append(df.groupBy().count().select(F.lit(name).alias("stage"), F.col("count").alias("rows"),
+                                                      F.lit("OK").alias("status"),
+                                                      F.lit(None).cast("string").alias("error")))
+
+    staged = ingest.ingest_files(wh, read_table(spark, data_dir, "statement_docs"), part, r, d,
+                                 read_table(spark, data_dir, "accounts"), run_at=started)
+    stage("staged_rows", staged)
+    stage("load_audit", wh.appended_rows("load_log"))
+    stage("quarantined_lines", wh.appended("rejects"))
+    stage("new_facts", wh.appended_rows("mart_facts"))
+    stage("monthly_rows_refreshed", ingest.refresh_aggregates(wh, started))
+    facts = wh.read("mart_facts")
+    for name, build in [("report_monthly_cashflow", lambda: mart_op.monthly_cashflow(facts)),
+                        ("report_category_totals", lambda: mart_op.category_totals(facts, d)),
+                        ("report_merchant_leaderboard", lambda: mart_op.merchant_leaderboard(facts)),
+                        ("report_summary", lambda: rp.summary_report(facts))]:
+        try:
+            target = wh.path(f"reports/{name}")
+            build().write.mode("overwrite").parquet(target)
+            stage(name, spark.read.parquet(target))
+        except Exception as e:  # a failing report is recorded, the run goes on
+            stage(name, None, str(e)[:500])
+    try:
+        model, _ = forecasting.boosted_model(spark, data_dir)
+        if model is None:
+            raise ValueError("too little history to train a model")
+        stats = feat.monthly_category_stats(facts)
+        train = fc.training_set(feat.monthly_ml_features(stats))
+        index = train.select("category_code", "category_index").distinct()
+        fcast = fc.recursive_forecast(model, fc.forecast_seed(stats, train), index, forecast_months)
+        fcast.write.mode("overwrite").parquet(wh.path("forecasts"))
+        stage("forecast_rows", spark.read.parquet(wh.path("forecasts")))
+    except Exception as e:  # model trouble is not fatal either
+        stage("forecast_rows", None, str(e)[:500])
+    out = stages[0]
+    for s in stages[1:]:
+        out = out.unionByName(s)
+    return out

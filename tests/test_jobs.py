@@ -28,3 +28,12 @@ def test_run_reports_survives_a_failing_report(spark, sf0001, scratch):
     out = jobs.run_reports(spark, sf0001, warehouse_root=scratch, reports=["monthly_cashflow", "no_such_report"])
     got = {r.report: r.status for r in out.collect()}
     assert got == {"monthly_cashflow": "OK", "no_such_report": "FAILED"}
+
+
+def test_ledger_refresh_reports_every_stage(spark, sf0001, scratch):
+    out = {r.stage: r for r in jobs.ledger_refresh(spark, sf0001, warehouse_root=scratch).collect()}
+    for name in ("staged_rows", "load_audit", "quarantined_lines", "new_facts", "monthly_rows_refreshed",
+                 "report_monthly_cashflow", "report_category_totals", "report_merchant_leaderboard", "report_summary"):
+        assert out[name].status == "OK", name
+    assert out["new_facts"].rows >= out["staged_rows"].rows
+    assert "forecast_rows" in out  # may fail on tiny history, but is always reported
