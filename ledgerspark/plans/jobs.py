@@ -123,8 +123,8 @@ VIEW_SQL = {
 
 
 def register_mart_views(spark: SparkSession, data_dir: str) -> list[str]:
-    """Expose the mart tables and report views to Spark SQL (and BI tools on the
-    Thrift endpoint of a shared cluster)."""
+    """Expose the mart tables and report views as temporary views for ad-hoc
+    Spark SQL in the same session."""
     from ledgerspark.sources.tables import read_table
     names = []
     for t in ("mart_facts", "category_dim", "staged_rows", "load_log", "past_forecasts"):
