@@ -135,7 +135,7 @@ def cv_folds(train: DataFrame, max_folds: int = 5) -> list[dict]:
     return folds
 
 
-def time_series_cv(spark: SparkSession, train: DataFrame, max_folds: int = 5, parallelism: int = 4,
+def time_series_cv(spark: SparkSession, train: DataFrame, max_folds: int = 5, parallelism: int = 5,
                    **overrides) -> DataFrame:
     folds = cv_folds(train, max_folds)
     schema = ("fold int, train_first_period int, train_last_period int, test_first_period int, "
