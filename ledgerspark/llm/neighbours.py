@@ -8,6 +8,7 @@ collisions are verified with exact inner products.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import erf, sqrt
 
 import numpy as np
@@ -15,12 +16,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PROJECTIONS = 128
+PROJECTIONS, FIRST_PROJECTIONS = 64, 24
 DATA_BLOCK, QUERY_BLOCK = 32_768, 1_024
+# Queries that go through the arrays together.
+TOGETHER = 8
 # Half a window's width, relative to the distance that must still be found.
 REACH = 1.0
-# Standard deviations below the expected collisions at that distance: about 97 % of such vectors pass.
-SLACK = 1.9
+# Standard deviations below the expected collisions at that distance: about 90 % of such vectors pass, and nearly all nearer ones.
+SLACK = 1.3
 
 
 class ProjectionIndex:
@@ -43,54 +46,74 @@ class ProjectionIndex:
         np.put_along_axis(self.rank, order, np.arange(order.shape[1], dtype=np.uint16)[None, :], axis=1)
         self.single = vectors.astype(np.float32)
 
-    def collisions(self, centre: np.ndarray, half: float) -> np.ndarray:
-        """For each vector the number of windows of this half width that hold it."""
-        count = np.zeros(len(self.vectors), np.uint8)
-        shifted, inside = np.empty(len(self.vectors), np.uint16), np.empty(len(self.vectors), bool)
-        for places, rank, c in zip(self.sorted, self.rank, centre):
-            low, high = np.searchsorted(places, (c - half, c + half))
-            if high > low:
-                np.subtract(rank, np.uint16(low), out=shifted)
-                np.less(shifted, high - low, out=inside) if high - low <= 0xFFFF else inside.fill(True)
-                count += inside
+    def collisions(self, centres: np.ndarray, half: np.ndarray) -> np.ndarray:
+        """For each query (row of ``centres``) and vector the number of windows that hold the vector.
+
+        ``half`` is half the width of a query's windows. Uses as many arrays as ``centres`` has columns.
+        """
+        count = np.zeros((len(centres), len(self.vectors)), np.uint8)
+        shifted, inside = np.empty(count.shape, np.uint16), np.empty(count.shape, bool)
+        for places, rank, c in zip(self.sorted, self.rank, centres.T):
+            low = np.searchsorted(places, c - half)
+            width = np.searchsorted(places, c + half) - low
+            np.subtract(rank, low.astype(np.uint16)[:, None], out=shifted)
+            np.less(shifted, width.astype(np.uint16)[:, None], out=inside)
+            count += inside
         return count
 
-    def nearest(self, query: np.ndarray, allowed: np.ndarray, k: int) -> np.ndarray:
-        """Positions of at least the ``k`` nearest found (all, if there are fewer allowed)."""
-        if allowed.sum() <= k:
-            return np.flatnonzero(allowed)
-        scale = sqrt(self.longest / (query @ query))
-        centre = self.axes[:, :-1] @ (query * scale)
-        # First the vectors that collide most within narrow windows; they bound the distance to look within.
-        count = np.where(allowed, self.collisions(centre, 0.5 * sqrt(self.longest)), 0)
-        bar = np.partition(count, -4 * k)[-4 * k] if len(count) > 4 * k else 0
-        first = np.flatnonzero(allowed & (count >= bar))
-        products = np.partition(self.vectors[first] @ query, -k)[-k]
-        distance = sqrt(max(0.0, 2 * self.longest - 2 * products * scale))
+    def nearest(self, queries: np.ndarray, own: np.ndarray, k: int) -> Iterator[np.ndarray]:
+        """For each query positions that include the ``k`` nearest found (all, if there are fewer).
+
+        ``own`` marks for each query the vectors that are no candidates.
+        """
+        scale = np.sqrt(self.longest / (queries ** 2).sum(axis=1))
+        centres = (queries * scale[:, None]) @ self.axes[:, :-1].T
+        # First the vectors that collide most within narrow windows: they bound the distance to look within.
+        narrow = self.collisions(centres[:, :FIRST_PROJECTIONS], np.full(len(queries), 0.5 * sqrt(self.longest)))
+        narrow[own] = 0
+        place = max(0, narrow.shape[1] - 4 * k)
+        first, least = [], np.zeros(len(queries))
+        for i, q in enumerate(queries):
+            f = np.flatnonzero((narrow[i] >= np.partition(narrow[i], place)[place]) & ~own[i])
+            products = self.single[f] @ q.astype(np.float32)
+            if len(f) > k:
+                least[i] = np.partition(products, -k)[-k] - self.rounding(q)
+                f = f[products >= least[i]]
+            elif len(f):
+                least[i] = products.min() - self.rounding(q)
+            first.append(f)
+        distance = np.sqrt(np.maximum(0, 2 * self.longest - 2 * least * scale))
         chance = erf(REACH / sqrt(2))
         enough = PROJECTIONS * chance - SLACK * sqrt(PROJECTIONS * chance * (1 - chance))
-        wide = self.collisions(centre, REACH * distance + 1e-9)
-        found = np.flatnonzero(allowed & (wide >= enough))
-        rough = self.single[found] @ query.astype(np.float32)
-        close = found[rough >= products - 1e-4 * sqrt(self.longest * (query @ query))]
-        return np.union1d(close, first)
+        wide = self.collisions(centres, REACH * distance + 1e-9)
+        for q, o, f, w, bar in zip(queries, own, first, wide, least):
+            found = np.flatnonzero((w >= enough) & ~o)
+            rough = self.single[found] @ q.astype(np.float32)
+            yield np.union1d(found[rough >= bar - self.rounding(q)], f)
+
+    def rounding(self, query: np.ndarray) -> float:
+        """More than single precision can be off in an inner product with the query."""
+        return 1e-5 * sqrt(self.longest * (query @ query))
 
 
 def block_search(data: pd.DataFrame, queries: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` nearest of one block of vectors for each query, ties to the smaller id."""
-    if not len(data) or not len(queries):
-        return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-    data = data.sort_values("vec_id")
-    ids = data["vec_id"].to_numpy()
-    index = ProjectionIndex(np.stack(data["vector"].to_numpy()).astype(np.float64))
-    out = []
-    for query_id, query in zip(queries["vec_id"], queries["vector"]):
-        query = np.asarray(query, np.float64)
-        near = index.nearest(query, ids != query_id, k)
-        scores = (index.vectors[near] * query).sum(axis=1)
-        best = np.lexsort((ids[near], -scores))[:k]
-        out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": scores[best]}))
-    return pd.concat(out)
+    found: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
+    if len(data) and len(queries):
+        data = data.sort_values("vec_id")
+        ids, query_ids = data["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
+        index = ProjectionIndex(np.stack(data["vector"].to_numpy()).astype(np.float64))
+        wanted = np.stack(queries["vector"].to_numpy()).astype(np.float64)
+        for i in range(0, len(wanted), TOGETHER):
+            part = slice(i, i + TOGETHER)
+            own = ids == query_ids[part, None]
+            for query_id, query, near in zip(query_ids[part], wanted[part], index.nearest(wanted[part], own, k)):
+                scores = (index.vectors[near] * query).sum(axis=1)
+                best = np.lexsort((ids[near], -scores))[:k]
+                found["query_id"].append(np.full(len(best), query_id))
+                found["vec_id"].append(ids[near][best])
+                found["score"].append(scores[best])
+    return pd.DataFrame({name: np.concatenate(parts) if parts else [] for name, parts in found.items()})
 
 
 def nearest_neighbours(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
