@@ -71,22 +71,21 @@ def mix(docs: DataFrame, weights: dict | None = None, source: str = "source") ->
     longest = max((chars / parts[k] for k, (_, chars) in found.items()), default=0)
     # Square roots of the row counts: neither the groups nor their number outgrow one task.
     plan = spark.createDataFrame(
-        [(k, int(n ** 0.5) + 1, chars, int(longest * parts[k]) if chars < longest * parts[k] else chars, slots[k])
-         for k, (n, chars) in found.items()],
-        "_source string, _groups int, _chars long, _quota long, _slots array<int>")
+        [(i, k, int(n ** 0.5) + 1, chars, max(chars, int(longest * parts[k]))) for i, (k, (n, chars)) in enumerate(found.items())],
+        "_no int, _source string, _groups int, _chars long, _quota long")
     own = [c for c in docs.columns if c not in ("mix_slot", "mix_pass")]
-    key = F.xxhash64(*own)
-    sized = (docs.select(*own, size.cast("long").alias("_size"), key.alias("_key"))
-             .join(F.broadcast(plan), F.col(source).cast("string").eqNullSafe(F.col("_source")))
+    sized = (docs.select(*own, size.cast("long").alias("_size"), F.xxhash64(*own).alias("_key"))
+             .join(F.broadcast(plan), F.col(source).cast("string").eqNullSafe(F.col("_source"))).drop("_source")
              .withColumn("_group", F.pmod(F.col("_key"), F.col("_groups"))))
     # Running sums in two levels: over the groups of a source, then within each group.
-    before = Window.partitionBy("_of").orderBy("_nth").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (sized.groupBy(F.col("_source").alias("_of"), F.col("_group").alias("_nth")).agg(F.sum("_size").alias("_sum"))
-               .withColumn("_offset", F.coalesce(F.sum("_sum").over(before), F.lit(0))))
-    within = Window.partitionBy("_source", "_group").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.col("_offset") + F.coalesce(F.sum("_size").over(within), F.lit(0))
-    placed = (sized.join(offsets, F.col("_source").eqNullSafe(F.col("_of")) & (F.col("_group") == F.col("_nth")))
-              .withColumn("_start", start))
+    before = Window.partitionBy("_no").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (sized.groupBy("_no", "_group").agg(F.sum("_size").alias("_sum"))
+               .select("_no", "_group", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset")))
+    within = Window.partitionBy("_no", "_group").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
+    table = spark.createDataFrame([(i, slots[k]) for i, k in enumerate(found)], "_no int, _slots array<int>")
+    placed = (sized.join(offsets, ["_no", "_group"])
+              .withColumn("_start", F.col("_offset") + F.coalesce(F.sum("_size").over(within), F.lit(0)))
+              .join(F.broadcast(table), "_no"))
     last = F.greatest(F.floor((F.col("_quota") - F.col("_start") - 1) / F.col("_chars")), F.lit(0))
     block = F.floor((F.col("_start") + F.col("mix_pass") * F.col("_chars")) / BLOCK_CHARS)
     in_period = F.size("_slots").cast("long")
