@@ -23,7 +23,7 @@ def components(edges: DataFrame) -> DataFrame:
         smallest = directed.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
         return directed.join(smallest, "a").select("a", "b", "least")
 
-    current = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct()
+    current = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct().checkpoint()
     before = None
     while True:
         both = current.unionByName(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
