@@ -89,9 +89,11 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> tuple[Machines, dict[str
     """Fit on ``text, lang, key``, using about ``sample`` documents for each language, chosen by a hash of ``key``."""
     ensure_checkpoint_dir(labelled.sparkSession)
     known = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = known.groupBy("lang").agg((sample / F.count("*")).alias("share"))
-    chosen = (known.join(share, "lang")
-              .filter(F.pmod(F.xxhash64(F.lit("train"), "key"), F.lit(1_000_000)) < 1_000_000 * F.col("share")))
+    counts = dict(known.groupBy("lang").count().collect())
+    if not counts:
+        return None
+    share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, sample / n)))[F.col("lang")]
+    chosen = known.filter(F.pmod(F.xxhash64(F.lit("train"), "key"), F.lit(1_000_000)) < 1_000_000 * share)
 
     def start():
         return lambda texts: {"found": [None if (p := profile(t)) is None else p.tolist() for t in texts]}
