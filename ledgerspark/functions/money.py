@@ -48,17 +48,4 @@ def income_abs(is_expense: str = "is_expense", amount: str = "amount") -> Column
 _AMOUNT_DIGITS = r"-?(?:0|[1-9][0-9]{0,2}(?: [0-9]{3})*),[0-9]{2}"
 
 
-def parse_amount(text: Column) -> Column:
-    """Statement amount text such as ``-3 157,06 PLN`` to ``decimal(12,2)``.
-
-    Spaces (also no-break spaces) are thousands separators and the comma is the
-    decimal mark; a trailing currency code is ignored. Empty or malformed text
-    gives null.
-    """
-    cleaned = F.regexp_replace(F.trim(text), r"(?U)\s*[A-Z]{3}$", "")
-    cleaned = F.regexp_replace(cleaned, r"(?U)[\s ]", "")
-    cleaned = F.regexp_replace(cleaned, ",", ".")
-    return F.when(cleaned.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?$"), cleaned.try_cast(MONEY))
-
-
 AMOUNT_PATTERN = _AMOUNT_DIGITS

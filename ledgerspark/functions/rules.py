@@ -119,13 +119,11 @@ class RuleSet:
                            lambda s: self._category(s["t"], s["l"]))[0]
 
     def _category(self, text: Column, lowered: Column) -> Column:
-        expr = None
+        expr = F.when(F.btrim(text) == "", F.lit(FALLBACK))
         for c in self.categories:
-            if not c.patterns:
-                continue
-            cond = pattern_test(text, lowered, c.patterns)
-            expr = F.when(cond, F.lit(c.code)) if expr is None else expr.when(cond, F.lit(c.code))
-        return F.lit(FALLBACK) if expr is None else expr.otherwise(F.lit(FALLBACK))
+            if c.patterns:
+                expr = expr.when(pattern_test(text, lowered, c.patterns), F.lit(c.code))
+        return expr.otherwise(F.lit(FALLBACK))
 
     def matched_pattern(self, text: Column, code: Column) -> Column:
         """The winning category's matching pattern with the smallest rule number."""

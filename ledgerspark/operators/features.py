@@ -234,7 +234,6 @@ def monthly_ml_features(stats: DataFrame) -> DataFrame:
                     "month_total", "lag_1m_total"))
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["period"]
 
 
 def late_rolling_refresh(facts: DataFrame, new_rows: DataFrame, horizon: int = 30) -> DataFrame:

@@ -174,4 +174,3 @@ def refresh_monthly_aggregates(facts: DataFrame, since) -> DataFrame:
     return monthly_spending(touched.drop("year", "month"))
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["period", "TOTAL"]

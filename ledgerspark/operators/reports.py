@@ -232,4 +232,3 @@ def approx_distinct_merchants(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("merchant_name", rsd).cast("long").alias("distinct_merchants")))
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["day_name"]

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
+import uuid
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ RUNS_SCHEMA = ("model_version string, kind string, path string, created_at times
 
 class ModelStore:
     def __init__(self, spark: SparkSession, data_dir: str):
-        key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+        key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
         self.spark = spark
         self.root = f"{shared_root(spark)}/ledgerspark/models/{key}"
 
@@ -75,11 +75,17 @@ def _train_and_save(spark, data_dir, store: ModelStore, train: DataFrame, versio
     model = fc.fit_boosted(train)
     if model is None:
         return None, None
-    path = f"{store.root}/boosted/{version}"
-    model.write().overwrite().save(path)
+    path = f"{store.root}/boosted/{version}-{uuid.uuid4().hex[:8]}"
+    model.write().save(path)
+    train.select("category_code", "category_index").distinct().write.parquet(f"{path}-categories")
     return model, path
 
 
+def trained_categories(spark: SparkSession, path: str) -> DataFrame:
+    """The category numbers a saved model was trained with; other categories can't be scored."""
+    return spark.read.parquet(f"{path}-categories")
+
+
 def boosted_model(spark: SparkSession, data_dir: str):
     """The newest saved boosted model of this ledger, trained and saved when none exists."""
     ensure_checkpoint_dir(spark)
@@ -155,8 +161,8 @@ def shapley_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_and_save_seasonal(spark, data_dir, version: str) -> DataFrame:
     store = ModelStore(spark, data_dir)
-    path = f"{store.root}/seasonal/{version}"
-    fc.fit_seasonal(_stats(spark, data_dir)).write.mode("overwrite").parquet(path)
+    path = f"{store.root}/seasonal/{version}-{uuid.uuid4().hex[:8]}"
+    fc.fit_seasonal(_stats(spark, data_dir)).write.parquet(path)
     store.record(dict(model_version=version, kind="seasonal", path=path, created_at=now_utc(), n_samples=None,
                       categories=None, first_period=None, last_period=None, mae=None, mape=None, r2=None))
     return spark.read.parquet(path)
@@ -181,11 +187,11 @@ def forecast_seed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _boosted_forecast(spark, data_dir, n_months):
-    model, _ = boosted_model(spark, data_dir)
+    model, path = boosted_model(spark, data_dir)
     train = _materialized_training_set(spark, data_dir)
     if model is None:
         return None
-    index = train.select("category_code", "category_index").distinct()
+    index = trained_categories(spark, path)
     return fc.recursive_forecast(model, fc.forecast_seed(_stats(spark, data_dir), train), index, n_months)
 
 

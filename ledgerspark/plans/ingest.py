@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.rules import CategoryDim, RuleSet
@@ -19,23 +20,36 @@ from ledgerspark.operators import mart as mart_op
 from ledgerspark.operators import statements as st
 from ledgerspark.plans.warehouse import Warehouse, lit_ts, now_utc
 from ledgerspark.schemas import STAGED_ROWS
+from ledgerspark.session import ensure_checkpoint_dir
 
-_HASH_BITS = 40
-_OFFSET = 1 << 62
 
+def number_rows(parsed: DataFrame, files: DataFrame, last_id: int) -> DataFrame:
+    """Add ``raw_id``: consecutive ranges after ``last_id``, one for each file in order of arrival.
 
-def raw_id(load_id: F.Column, line_no: F.Column) -> F.Column:
-    """Content key of a staged row: stable across retries, far above sequential ids."""
-    h = F.conv(F.substring(load_id, 1, _HASH_BITS // 4), 16, 10).cast("long")
-    return (F.lit(_OFFSET) + h * F.lit(1_000_000) + line_no.cast("long")).cast("long")
+    No two rows can share an id, and a retry over the same stored rows gives the same
+    ids. Offsets are summed within days first, then over the days, so that no task
+    handles all files. One job at a time may add to a warehouse.
+    """
+    spans = (parsed.groupBy("load_id").agg(F.max("line_no").cast("long").alias("_span"))
+             .join(files.select("load_id", "modification_time"), "load_id")
+             .withColumn("_day", F.to_date("modification_time")))
+    earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = spans.groupBy("_day").agg(F.sum("_span").alias("_sum")).select(
+        "_day", F.coalesce(F.sum("_sum").over(earlier_days), F.lit(0)).alias("_before"))
+    same_day = Window.partitionBy("_day").orderBy("modification_time", "load_id").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = spans.withColumn("_within", F.coalesce(F.sum("_span").over(same_day), F.lit(0))).join(days, "_day").select(
+        "load_id", (F.col("_before") + F.col("_within") + last_id).alias("_offset"))
+    return parsed.join(offsets, "load_id").withColumn("raw_id", F.col("_offset") + F.col("line_no")).drop("_offset")
 
 
 def parse_batch(docs: DataFrame, load_log: DataFrame, accounts: DataFrame):
     """Parse the new files of a batch. Returns (files, parsed rows, rejects, audit)."""
+    ensure_checkpoint_dir(docs.sparkSession)
     files = st.statement_files(docs)
-    chosen = st.chosen_files(files, load_log)
+    # Stored once: staged rows, rejects and the audit all read these.
+    chosen = st.chosen_files(files, load_log).checkpoint()
     lines = st.statement_lines(chosen)
-    parsed = st.parse_transactions(lines)
+    parsed = st.parse_transactions(lines).checkpoint()
     rejects = st.statement_rejects(lines)
     audit = st.file_audit(chosen, parsed, rejects)
     parsed = st.attach_accounts(parsed, chosen, accounts)
@@ -57,16 +71,16 @@ def staged_rows_of(parsed: DataFrame, inserted_at: dt.datetime) -> DataFrame:
     df = (parsed.withColumn("transaction_type", transaction_type(line))
           .withColumn("reference_number", reference_number(F.upper(line))))
     cols = {
-        "raw_id": raw_id(F.col("load_id"), F.col("line_no")),
+        "raw_id": F.col("raw_id"),
         "load_id": F.col("load_id"), "account_id": F.col("account_id"), "line_no": F.col("line_no"),
         "transaction_date": F.col("transaction_date"), "booking_date": F.col("transaction_date"),
-        "raw_description": F.substring(d, 1, 65535),
+        "raw_description": d,
         "amount_raw": F.concat_ws(" ", fmt("amount"), F.col("currency")),
         "balance_raw": F.concat_ws(" ", fmt("balance"), F.col("currency")),
         "amount": F.col("amount"), "balance": F.col("balance"),
         "currency": F.coalesce(F.col("currency"), F.lit("PLN")),
         "transaction_type": F.col("transaction_type"), "reference_number": F.col("reference_number"),
-        "merchant_raw": F.substring(merchant, 1, 512), "city_raw": F.substring(city, 1, 100),
+        "merchant_raw": merchant, "city_raw": city,
         "inserted_at": lit_ts(inserted_at),
     }
     return df.select(*[cols[f.name].cast(f.dataType).alias(f.name) for f in STAGED_ROWS.fields])
@@ -77,8 +91,8 @@ def ingest_files(wh: Warehouse, docs: DataFrame, part: str, rules: RuleSet, dim:
     """Ingest one batch of landing files into the warehouse; returns the staged rows written."""
     run_at = run_at or now_utc()
     chosen, parsed, rejects, audit = parse_batch(docs, wh.read("load_log", exclude_part=part), accounts)
-    chosen = chosen.checkpoint() if wh.spark.sparkContext.getCheckpointDir() else chosen.cache()
-    staged = wh.write_part("staged_rows", staged_rows_of(parsed, run_at), part)
+    last_id = wh.read("staged_rows", exclude_part=part).agg(F.max("raw_id")).first()[0] or 0
+    staged = wh.write_part("staged_rows", staged_rows_of(number_rows(parsed, chosen, last_id), run_at), part)
     wh.write_part("rejects", rejects.withColumn("quarantined_at", lit_ts(run_at)), part)
     # audit rows last: staged rows of this part become visible only now
     audit_rows = audit.select(
@@ -106,7 +120,7 @@ def refresh_aggregates(wh: Warehouse, since: dt.datetime) -> DataFrame:
     """Rewrite the monthly aggregate for touched months only, and the daily one in full."""
     facts = wh.read("mart_facts")
     fresh = mart_op.refresh_monthly_aggregates(facts, since)
-    if wh.appended("monthly_spending") is None and not _exists(wh, "monthly_spending"):
+    if wh.appended("monthly_spending") is None and not stored(wh, "monthly_spending"):
         wh.overwrite_partitions("monthly_spending", mart_op.monthly_spending(facts), ["year", "month"])
     else:
         wh.overwrite_partitions("monthly_spending", fresh, ["year", "month"])
@@ -114,9 +128,12 @@ def refresh_aggregates(wh: Warehouse, since: dt.datetime) -> DataFrame:
     return fresh
 
 
-def _exists(wh: Warehouse, name: str) -> bool:
+def stored(wh: Warehouse, name: str) -> bool:
+    """Whether a table was written before; any error but a missing path is raised."""
     try:
-        wh.table(name).schema
+        wh.table(name)
         return True
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False

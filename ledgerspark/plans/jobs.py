@@ -58,9 +58,14 @@ def late_statement_refresh(spark: SparkSession, data_dir: str, warehouse_root: s
     new = mart_op.new_fact_rows(wh.read("staged_rows"), facts, rules(spark, data_dir), dim(spark, data_dir)
                                 ).checkpoint(eager=True)
     refreshed = feat.late_rolling_refresh(facts, new).checkpoint(eager=True)
-    months = refreshed.select(F.trunc("transaction_date", "month").alias("month")).distinct()
-    wh.overwrite_partitions("fact_rolling", refreshed.withColumn("month", F.trunc("transaction_date", "month")),
-                            ["month"])
+    months = new.select(F.trunc("transaction_date", "month").alias("month")).distinct()
+    rolling = refreshed.withColumn("month", F.trunc("transaction_date", "month"))
+    if ingest.stored(wh, "fact_rolling"):
+        # other rows of the rewritten months keep their stored values
+        kept = wh.table("fact_rolling").join(F.broadcast(rolling.select("month").distinct()), "month", "left_semi").join(
+            rolling.select("raw_id"), "raw_id", "left_anti")
+        rolling = rolling.unionByName(kept).checkpoint()
+    wh.overwrite_partitions("fact_rolling", rolling, ["month"])
     # monthly aggregates of the affected months and the month after each (its change moves too)
     touched = months.select(F.explode(F.array("month", F.add_months("month", 1))).alias("m")).distinct()
     both = facts.unionByName(new.withColumn("created_at", lit_ts(now_utc())).select(*facts.columns))
@@ -269,12 +274,12 @@ def ledger_refresh(spark: SparkSession, data_dir: str, warehouse_root: str | Non
         except Exception as e:  # a failing report is recorded, the run goes on
             stage(name, None, str(e)[:500])
     try:
-        model, _ = forecasting.boosted_model(spark, data_dir)
+        model, path = forecasting.boosted_model(spark, data_dir)
         if model is None:
             raise ValueError("too little history to train a model")
         stats = feat.monthly_category_stats(facts)
         train = fc.training_set(feat.monthly_ml_features(stats))
-        index = train.select("category_code", "category_index").distinct()
+        index = forecasting.trained_categories(spark, path)
         fcast = fc.recursive_forecast(model, fc.forecast_seed(stats, train), index, forecast_months)
         fcast.write.mode("overwrite").parquet(wh.path("forecasts"))
         stage("forecast_rows", spark.read.parquet(wh.path("forecasts")))

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerspark.plans import ingest
 from ledgerspark.plans.common import dim, rules
 from ledgerspark.plans.statements import STAGED_COLUMNS
-from ledgerspark.plans.warehouse import Warehouse
+from ledgerspark.plans.warehouse import Warehouse, now_utc
 from ledgerspark.schemas import MART_FACTS, STATEMENT_DOCS
 from ledgerspark.session import ensure_checkpoint_dir, run_folder
-from ledgerspark.sources.tables import read_table
+from ledgerspark.sources.tables import read_table, table_path
 from ledgerspark.streaming import daily as daily_stream
-from ledgerspark.streaming.statements import run_until_done, start_statement_ingest
+from ledgerspark.streaming.statements import catch_up, run_until_done, start_statement_ingest
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files: int = 1) -> DataFrame:
-    """A stored table read as a stream of its files."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", str(max_files)).parquet(data_dir))
+    """A stored table, one file or a folder of part files, read as a stream of its files.
+
+    As a pattern the path may name either; a plain path must be a folder.
+    """
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files))
+            .parquet(f"{table_path(data_dir, name)[:-1]}[t]"))
 
 
 def stream_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +34,12 @@ def stream_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_statements")
     wh = Warehouse(spark, data_dir, f"{root}/warehouse")
     r, d, accounts = rules(spark, data_dir), dim(spark, data_dir), read_table(spark, data_dir, "accounts")
+    started = now_utc()
     for _ in range(2):  # first run, then a restart over the same checkpoint
         q = start_statement_ingest(table_stream(spark, data_dir, "statement_docs", STATEMENT_DOCS),
                                    wh, f"{root}/checkpoint", r, d, accounts)
         run_until_done(q)
+    ingest.refresh_aggregates(wh, started)
     return wh.appended_rows("staged_rows").select(*STAGED_COLUMNS)
 
 
@@ -42,3 +51,24 @@ def stream_daily_spending(spark: SparkSession, data_dir: str) -> DataFrame:
                                         f"{root}/daily", f"{root}/checkpoint")
     run_until_done(q)
     return daily_stream.read_daily_totals(spark, f"{root}/daily")
+
+
+def catch_up_ingest(spark: SparkSession, data_dir: str,
+                    stop_at: dt.datetime = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Stop the ingestion stream at ``stop_at``, restart it, and return the staged rows of the files that came meanwhile.
+
+    The landing listing is split into what was there before the stop and what arrived
+    later; the restarted stream archives what it has processed.
+    """
+    ensure_checkpoint_dir(spark)
+    root = run_folder(spark, "catch_up_ingest")
+    docs = read_table(spark, data_dir, "statement_docs")
+    wh = Warehouse(spark, data_dir, f"{root}/warehouse")
+    r, d, accounts = rules(spark, data_dir), dim(spark, data_dir), read_table(spark, data_dir, "accounts")
+    listing = spark.readStream.schema(STATEMENT_DOCS)
+    docs.filter(F.col("modification_time") < F.lit(stop_at)).write.parquet(f"{root}/landing/before")
+    run_until_done(start_statement_ingest(listing.parquet(f"{root}/landing/*"), wh, f"{root}/checkpoint", r, d, accounts))
+    docs.filter(F.col("modification_time") >= F.lit(stop_at)).write.parquet(f"{root}/landing/meanwhile")
+    archiving = listing.option("cleanSource", "archive").option("sourceArchiveDir", f"{root}/archive")
+    added = catch_up(archiving.parquet(f"{root}/landing/*"), wh, f"{root}/checkpoint", r, d, accounts)
+    return added.select(*STAGED_COLUMNS)

@@ -58,11 +58,8 @@ def catch_up(stream: DataFrame, wh: Warehouse, checkpoint: str, rules: RuleSet,
 
     Pass a stream built with ``archive_dir`` to move processed files away.
     """
-    q = start_statement_ingest(stream, wh, checkpoint, rules, dim, accounts, available_now=True)
-    run_until_done(q)
-    batches = sorted({p["batchId"] for p in q.recentProgress if p.get("numInputRows", 0) > 0})
-    staged = wh.appended("staged_rows")
-    if staged is None or not batches:
-        return wh.spark.createDataFrame([], "load_id string, line_no int").limit(0) if staged is None \
-            else staged.limit(0).drop("part")
-    return staged.filter(F.col("part").isin(*[f"stream-{b}" for b in batches])).drop("part")
+    started = now_utc()
+    loads = wh.appended_rows("load_log").select("load_id").distinct().checkpoint()  # as before this run
+    run_until_done(start_statement_ingest(stream, wh, checkpoint, rules, dim, accounts, available_now=True))
+    ingest.refresh_aggregates(wh, started)
+    return wh.appended_rows("staged_rows").join(loads, "load_id", "left_anti")

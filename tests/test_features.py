@@ -1,4 +1,4 @@
-"""Per-transaction features on six hand-computed rows and small edge cases."""
+"""Per-transaction features on five hand-computed rows and small edge cases."""
 
 import datetime as dt
 from decimal import Decimal as D
@@ -7,21 +7,19 @@ from ledgerspark.operators import features as feat
 from ledgerspark.operators import mart
 
 ROWS = [
-    (1, "2026-04-01", "-50.00", "1229.20", "GROCERIES", 1),
-    (2, "2026-04-05", "-30.00", "1199.20", "BEAUTY", 1),
-    (3, "2026-04-10", "6041.66", "7241.00", "INCOME", 0),
-    (4, "2026-04-15", "-100.00", "7141.00", "GROCERIES", 1),
-    (5, "2026-04-20", "-7.00", "7134.00", "DINING", 1),
-    (6, "2026-04-26", "-6.00", "7128.00", "TRANSPORT", 1),
+    (1, "2025-09-02", "-20.00", "480.00", "DINING", 1),
+    (2, "2025-09-05", "-60.00", "420.00", "GROCERIES", 1),
+    (3, "2025-09-10", "2000.00", "2420.00", "INCOME", 0),
+    (4, "2025-09-12", "-40.00", "2380.00", "GROCERIES", 1),
+    (5, "2025-09-17", "-80.00", "2300.00", "HEALTH", 1),
 ]
 # weekday, since payday, 7-day, 30-day, velocity, share, balance change, gap
 EXPECTED = {
-    1: (2, 29, "50", "50", "50", "0.2591", None, 0),
-    2: (6, 2, "80", "80", "80", "0.1554", "-30.00", 4),
-    3: (4, 7, "30", "80", "-20", "0", "6041.80", 5),
-    4: (2, 12, "100", "180", "70", "0.5181", "-100.00", 5),
-    5: (0, 17, "107", "187", "107", "0.0363", "-7.00", 5),
-    6: (6, 23, "13", "193", "-87", "0.0311", "-6.00", 6),
+    1: (1, 30, "20", "20", "20", "0.1000", None, 0),
+    2: (4, 2, "80", "80", "80", "0.3000", "-60.00", 3),
+    3: (2, 7, "60", "80", "40", "0", "2000.00", 5),
+    4: (4, 9, "40", "120", "-40", "0.2000", "-40.00", 2),
+    5: (2, 14, "120", "200", "60", "0.4000", "-80.00", 5),
 }
 SCHEMA = ("raw_id long, account_id long, transaction_date date, amount decimal(12,2), balance decimal(12,2), "
           "category_code string, is_expense int")

@@ -102,8 +102,8 @@ def test_already_loaded_and_failed_loads(spark):
 
 
 def test_string_functions(spark):
-    rows = [("Zakup BLIK UNICARD SMART CITY ref:1001",), ("DOP. VISA 4111******1111 PŁATNOŚĆ KARTĄ 26.98 PLN "
-            "ROSSMANN 11 Warszawa",), ("Wynagrodz. za 04/2026",), ("Opłata za prowadzenie konta",),
+    rows = [("Zakup BLIK KSIEGARNIA POD LIPA ref:7450",), ("DOP. VISA 5200******0007 PŁATNOŚĆ KARTĄ 14.20 PLN "
+            "PIEKARNIA 3 Gdynia",), ("Wynagrodz. za 04/2026",), ("Opłata za prowadzenie konta",),
             ("Transfer to the phone",), ("DOP. VISA 1 PŁATNOŚĆ KARTĄ 1.00 PLN SOLO",), ("",), (None,)]
     df = spark.createDataFrame(rows, "d string")
     m, c = merchant_and_city(F.col("d"))
@@ -111,7 +111,36 @@ def test_string_functions(spark):
                     m.alias("m"), c.alias("c")).collect()
     assert [g.t for g in got] == ["BLIK", "CARD_PAYMENT", "TRANSFER_IN", "BANK_FEE", "TRANSFER_OUT", "CARD_PAYMENT",
                                   "UNKNOWN", "UNKNOWN"]
-    assert got[0].r == "1001" and got[0].m == "UNICARD SMART CITY" and got[0].c is None
-    assert (got[1].m, got[1].c) == ("ROSSMANN 11", "Warszawa")
+    assert got[0].r == "7450" and got[0].m == "KSIEGARNIA POD LIPA" and got[0].c is None
+    assert (got[1].m, got[1].c) == ("PIEKARNIA 3", "Gdynia")
     assert (got[5].m, got[5].c) == ("SOLO", None)
     assert (got[6].m, got[6].c) == (None, None) and (got[7].m, got[7].c) == (None, None)
+
+
+def statement(account: str | None, lines: list[str]) -> bytes:
+    """Text of a made-up statement."""
+    head = ["Transaction list", *([f"Account: {account}"] if account else [])]
+    return "\n".join([*head, *lines, "Document on: 9 Sep 2025", ""]).encode()
+
+
+def test_ingestion_keeps_files_without_account_long_texts_and_unique_ids(spark, sf0001, scratch):
+    from ledgerspark.plans.common import dim, rules
+    from ledgerspark.plans.ingest import ingest_files
+    from ledgerspark.plans.warehouse import Warehouse
+    from ledgerspark.sources.tables import read_table
+
+    long_text = "sklep " + "x" * 70_000
+    files = [("/l/a.pdf", statement(None, ["1 Sep 2025 kawa -5,00 PLN 95,00 PLN", "2 Sep 2025 bilet -4,00 PLN 91,00 PLN"])),
+             ("/l/b.pdf", statement("1" * 26, [f"3 Sep 2025 {long_text} -1,00 PLN 90,00 PLN"]))]
+    docs = spark.createDataFrame([(p, dt.datetime(2025, 9, 9), len(c), bytearray(c)) for p, c in files],
+                                 "path string, modification_time timestamp, length bigint, content binary")
+    wh = Warehouse(spark, sf0001, scratch)
+    last = read_table(spark, sf0001, "staged_rows").agg(F.max("raw_id")).first()[0]
+    for _ in range(2):  # a retry of the same part gives the same rows
+        staged = ingest_files(wh, docs, "one", rules(spark, sf0001), dim(spark, sf0001), read_table(spark, sf0001, "accounts"))
+        rows = staged.collect()
+        assert len({r.raw_id for r in rows}) == len(rows) == 3 and min(r.raw_id for r in rows) > last
+        assert long_text in {r.raw_description for r in rows}
+        assert wh.appended_rows("mart_facts").count() >= 3
+    log = {r.file_name: r for r in wh.appended_rows("load_log").collect()}
+    assert log["a.pdf"].account_number is None and log["a.pdf"].transactions_parsed == 2
