@@ -8,9 +8,9 @@ once per task and evaluated inside whole-stage code generation; no join
 against the rule table is needed and nothing per-row leaves the JVM.
 
 Most patterns are plain words. Those are tested as substring searches on the
-lower-cased text, which is several times faster than a regular expression on
+case-folded text, which is several times faster than a regular expression on
 long descriptions; only patterns with regular-expression syntax run through
-the case-insensitive, Unicode-aware matcher.
+the case-insensitive, Unicode-aware matcher. Both ignore case letter by letter.
 """
 
 from __future__ import annotations
@@ -29,11 +29,27 @@ MAX_RULES = 20_000
 FLAGS = "(?iu)"
 
 
+# Letters that equal another lower-case letter when case is ignored, though lower-casing keeps them apart.
+SAME_LETTER = {
+    "µ": "μ", "İ": "i", "ı": "i", "ſ": "s", "\u0345": "ι", "ς": "σ", "ϐ": "β", "ϑ": "θ", "ϕ": "φ", "ϖ": "π", "ϰ": "κ",
+    "ϱ": "ρ", "ϵ": "ε", "ᲀ": "в", "ᲁ": "д", "ᲂ": "о", "ᲃ": "с", "ᲄ": "т", "ᲅ": "т", "ᲆ": "ъ", "ᲇ": "ѣ", "ᲈ": "ꙋ", "ẛ": "ṡ",
+    "\u1fbe": "ι",
+}
+
+
+def fold(text: Column) -> Column:
+    """Text without case: every letter replaced by the lower case of its upper case."""
+    # Lower-casing a capital sigma depends on its place in the word, so it goes first.
+    special = {**SAME_LETTER, "Σ": "σ"}
+    rare = (F.octet_length(text) != F.length(text)) & text.rlike(f"[{''.join(special)}]")
+    return F.lower(F.when(rare, F.translate(text, "".join(special), "".join(special.values()))).otherwise(text))
+
+
 _META = re.compile(r"[.^$|?*+()\[\]{}\\]")
 
 
 def literal_of(pattern: str) -> str | None:
-    """The plain text a pattern matches, lower-cased, or None if it is a real regex.
+    """The plain text a pattern matches, without case, or None if it is a real regex.
 
     Escaped punctuation (``\\.``) counts as plain text.
     """
@@ -51,10 +67,10 @@ def literal_of(pattern: str) -> str | None:
             return None
         out.append(ch)
         i += 1
-    return "".join(out).lower() or None
+    return "".join(SAME_LETTER.get(c, c.lower()) for c in out) or None
 
 
-def pattern_test(text: Column, lowered: Column, patterns: list[str]) -> Column | None:
+def pattern_test(text: Column, folded: Column, patterns: list[str]) -> Column | None:
     """True when any pattern is found in the text, case ignored."""
     cond = None
     regexes = []
@@ -63,7 +79,7 @@ def pattern_test(text: Column, lowered: Column, patterns: list[str]) -> Column |
         if lit is None:
             regexes.append(p)
             continue
-        c = lowered.contains(lit)
+        c = folded.contains(lit)
         cond = c if cond is None else cond | c
     if regexes:
         c = text.rlike(FLAGS + "(?:" + "|".join(f"(?:{p})" for p in regexes) + ")")
@@ -111,31 +127,31 @@ class RuleSet:
     def category(self, text: Column) -> Column:
         """Code of the first category (by priority) with a pattern found in ``text``.
 
-        The lower-cased text is bound once per row (a one-element lambda), so
+        The case-folded text is bound once per row (a one-element lambda), so
         every rule test shares it even after the optimizer pushes a filter on
         the category into the scan, where common subexpressions are not shared.
         """
-        return F.transform(F.array(F.struct(text.alias("t"), F.lower(text).alias("l"))),
+        return F.transform(F.array(F.struct(text.alias("t"), fold(text).alias("l"))),
                            lambda s: self._category(s["t"], s["l"]))[0]
 
-    def _category(self, text: Column, lowered: Column) -> Column:
-        expr = F.when(F.btrim(text) == "", F.lit(FALLBACK))
+    def _category(self, text: Column, folded: Column) -> Column:
+        expr = F.when(~text.rlike(r"(?U)\S"), F.lit(FALLBACK))  # blank, whatever the patterns say
         for c in self.categories:
             if c.patterns:
-                expr = expr.when(pattern_test(text, lowered, c.patterns), F.lit(c.code))
+                expr = expr.when(pattern_test(text, folded, c.patterns), F.lit(c.code))
         return expr.otherwise(F.lit(FALLBACK))
 
     def matched_pattern(self, text: Column, code: Column) -> Column:
         """The winning category's matching pattern with the smallest rule number."""
-        return F.transform(F.array(F.struct(text.alias("t"), F.lower(text).alias("l"), code.alias("c"))),
+        return F.transform(F.array(F.struct(text.alias("t"), fold(text).alias("l"), code.alias("c"))),
                            lambda s: self._matched_pattern(s["t"], s["c"], s["l"]))[0]
 
-    def _matched_pattern(self, text: Column, code: Column, lowered: Column) -> Column:
+    def _matched_pattern(self, text: Column, code: Column, folded: Column) -> Column:
         expr = None
         for c in self.categories:
             inner = None
             for p in c.patterns:
-                cond = pattern_test(text, lowered, [p])
+                cond = pattern_test(text, folded, [p])
                 inner = F.when(cond, F.lit(p)) if inner is None else inner.when(cond, F.lit(p))
             if inner is None:
                 continue

@@ -297,65 +297,74 @@ def shapley_summary(shap: DataFrame) -> DataFrame:
 
 SEASONAL_SCHEMA = T.StructType([
     T.StructField("account_id", T.LongType()), T.StructField("category_code", T.StringType()),
-    T.StructField("first_period", T.IntegerType()), T.StructField("last_period", T.IntegerType()),
-    T.StructField("n_points", T.IntegerType()), T.StructField("y_scale", T.DoubleType()),
-    T.StructField("changepoints", T.ArrayType(T.DoubleType())), T.StructField("coef", T.ArrayType(T.DoubleType())),
-    T.StructField("sigma", T.DoubleType()),
+    T.StructField("periods", T.ArrayType(T.IntegerType())), T.StructField("y_scale", T.DoubleType()),
+    T.StructField("coef", T.ArrayType(T.DoubleType())), T.StructField("sigma", T.DoubleType()),
+    T.StructField("freedom", T.DoubleType()),
 ])
 HARMONICS = 3
+# A shorter series can't tell a yearly season from noise.
+SEASON_POINTS = 12
 CHANGEPOINT_PRIOR = 0.05
 SEASONALITY_PRIOR = 10.0
 TREND_PRIOR = 5.0
+# Noise that the priors are weighed against, relative to the largest value.
+ASSUMED_NOISE = 0.1
 Z80 = 1.2815515655446004
 
 
-def _design(t: np.ndarray, periods: np.ndarray, cps: np.ndarray) -> np.ndarray:
-    cols = [np.ones_like(t), t]
-    cols += [np.maximum(t - c, 0.0) for c in cps]
-    moy = (periods - 1) % 12
-    for k in range(1, HARMONICS + 1):
-        a = 2 * np.pi * k * moy / 12.0
-        cols += [np.sin(a), np.cos(a)]
-    return np.column_stack(cols)
+def _design(at: np.ndarray, periods: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Model terms at the months ``at`` for a series observed in ``periods``, and the prior scale of each term."""
+    n, span = len(periods), max(periods[-1] - periods[0], 1.0)
+    t, seen = (at - periods[0]) / span, (periods - periods[0]) / span
+    bends = min(25, max(int(0.8 * n) - 1, 0))
+    changepoints = np.quantile(seen[seen <= 0.8], np.linspace(0, 1, bends + 2)[1:-1]) if bends else []
+    terms = [np.ones_like(t), t, *(np.maximum(t - c, 0.0) for c in changepoints)]
+    prior = [TREND_PRIOR] * 2 + [CHANGEPOINT_PRIOR] * bends
+    if n >= SEASON_POINTS:
+        angle = 2 * np.pi * ((at - 1) % 12) / 12
+        terms += [f(k * angle) for k in range(1, HARMONICS + 1) for f in (np.sin, np.cos)]
+        prior += [SEASONALITY_PRIOR] * (2 * HARMONICS)
+    return np.column_stack(terms), np.array(prior)
+
+
+def _covariance(terms: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Covariance of the coefficients for noise of size 1."""
+    return np.linalg.inv(terms.T @ terms + np.diag((ASSUMED_NOISE / prior) ** 2))
+
+
+def _t80(freedom: float) -> float:
+    """Upper 10 % point of Student's t distribution, by its expansion around the normal one."""
+    z, v = Z80, freedom
+    return (z + (z**3 + z) / (4 * v) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * v**2)
+            + (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / (384 * v**3))
 
 
 def fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fit one series (``period``, ``y``); an empty frame when it cannot be fitted."""
-    try:
-        pdf = pdf.sort_values("period")
-        p = pdf["period"].to_numpy(dtype=float)
-        y = pdf["y"].to_numpy(dtype=float)
-        n = len(y)
-        if n < 3 or not np.all(np.isfinite(y)):
-            return pd.DataFrame(columns=[f.name for f in SEASONAL_SCHEMA.fields])
-        p0, span = p[0], max(p[-1] - p[0], 1.0)
-        t = (p - p0) / span
-        scale = max(float(np.max(np.abs(y))), 1.0)
-        ys = y / scale
-        n_cp = min(25, max(int(0.8 * n) - 1, 0))
-        cps = np.quantile(t[t <= 0.8], np.linspace(0, 1, n_cp + 2)[1:-1]) if n_cp > 0 else np.array([])
-        X = _design(t, p, cps)
-        prior = np.array([TREND_PRIOR, TREND_PRIOR] + [CHANGEPOINT_PRIOR] * len(cps)
-                         + [SEASONALITY_PRIOR] * (2 * HARMONICS))
-        noise = 0.1  # assumed noise scale of the normalized series
-        A = X.T @ X + np.diag((noise / prior) ** 2)
-        coef = np.linalg.solve(A, X.T @ ys)
-        resid = ys - X @ coef
-        sigma = float(np.sqrt(np.sum(resid ** 2) / max(n - 1, 1)))
-        return pd.DataFrame([{
-            "account_id": int(pdf["account_id"].iloc[0]), "category_code": pdf["category_code"].iloc[0],
-            "first_period": int(p0), "last_period": int(p[-1]), "n_points": n, "y_scale": scale,
-            "changepoints": [float(c) for c in cps], "coef": [float(c) for c in coef], "sigma": sigma}])
-    except Exception:  # a failing series is skipped
-        return pd.DataFrame(columns=[f.name for f in SEASONAL_SCHEMA.fields])
+    """Fit one series (``period``, ``y``); an empty frame when it cannot be fitted.
+
+    The noise is estimated from the residuals over the points left after the
+    coefficients have taken their effective share.
+    """
+    pdf = pdf.sort_values("period")
+    periods, y = pdf["period"].to_numpy(dtype=float), pdf["y"].to_numpy(dtype=float)
+    if len(y) < 3 or not np.all(np.isfinite(y)):
+        return pd.DataFrame(columns=SEASONAL_SCHEMA.names)
+    scale = max(float(np.max(np.abs(y))), 1.0)
+    terms, prior = _design(periods, periods)
+    covariance = _covariance(terms, prior)
+    coef = covariance @ terms.T @ (y / scale)
+    freedom = max(len(y) - float(np.trace(terms @ covariance @ terms.T)), 1.0)
+    sigma = float(np.sqrt(np.sum((y / scale - terms @ coef) ** 2) / freedom))
+    return pd.DataFrame([{"account_id": pdf["account_id"].iloc[0], "category_code": pdf["category_code"].iloc[0],
+                          "periods": periods.astype(int).tolist(), "y_scale": scale, "coef": coef.tolist(),
+                          "sigma": sigma, "freedom": freedom}])
 
 
 def fit_account_series(pdf: pd.DataFrame) -> pd.DataFrame:
     """Fit every category series of one account (one point per category and month)."""
-    fits = [fit_series(g) for _, g in pdf.groupby("category_code", sort=True)]
-    fits = [f for f in fits if not f.empty]
+    fits = [f for _, g in pdf.groupby("category_code", sort=True) if not (f := fit_series(g)).empty]
     if not fits:
-        return pd.DataFrame(columns=[f.name for f in SEASONAL_SCHEMA.fields])
+        return pd.DataFrame(columns=SEASONAL_SCHEMA.names)
     return pd.concat(fits, ignore_index=True)
 
 
@@ -369,34 +378,44 @@ def fit_seasonal(stats: DataFrame) -> DataFrame:
     return series.groupBy("account_id").applyInPandas(fit_account_series, SEASONAL_SCHEMA)
 
 
-def _predict_rows(row, periods: np.ndarray):
-    p0, span = row["first_period"], max(row["last_period"] - row["first_period"], 1)
-    t = (periods - p0) / span
-    X = _design(t, periods, np.array(row["changepoints"], dtype=float))
-    yhat = X @ np.array(row["coef"], dtype=float) * row["y_scale"]
-    half = Z80 * row["sigma"] * row["y_scale"]
-    return yhat, yhat - half, yhat + half
+def predict_series(row, n_months: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The months that follow ``row.after``, their forecasts and half the width of each 80 % interval.
+
+    The interval covers the noise of the month itself and the uncertainty of the coefficients.
+    """
+    periods = np.array(row.periods, dtype=float)
+    months = row.after + np.arange(1.0, n_months + 1)
+    terms, _ = _design(months, periods)
+    covariance = _covariance(*_design(periods, periods))
+    spread = np.sqrt(1 + np.einsum("ij,jk,ik->i", terms, covariance, terms))
+    return months, terms @ np.array(row.coef) * row.y_scale, _t80(row.freedom) * row.sigma * row.y_scale * spread
+
+
+def account_origins(stats: DataFrame) -> DataFrame:
+    """Each account's latest month with an expense."""
+    return stats.groupBy("account_id").agg(F.max("period").alias("origin_period"))
+
 
+def seasonal_forecast(params: DataFrame, n_months: int = 3, origins: DataFrame | None = None) -> DataFrame:
+    """Forecast ``n_months`` month starts: those after each series' last point, or after the account's origin if given."""
+    after = F.element_at("periods", -1)
+    if origins is not None:
+        params, after = params.join(origins, "account_id"), F.col("origin_period")
+    params = params.withColumn("after", after)
 
-def seasonal_forecast(params: DataFrame, n_months: int = 3) -> DataFrame:
-    """Forecast the ``n_months`` month starts after each series' last point."""
     def fn(batches):
         for pdf in batches:
-            out = []
-            for _, r in pdf.iterrows():
-                periods = np.arange(r["last_period"] + 1, r["last_period"] + n_months + 1, dtype=float)
-                yhat, lo, hi = _predict_rows(r, periods)
-                for k, p in enumerate(periods):
-                    out.append((r["account_id"], r["category_code"], int(p), float(max(yhat[k], 0.0)),
-                                float(min(lo[k], hi[k])), float(max(lo[k], hi[k]))))
+            out = [(r.account_id, r.category_code, int(p), max(y, 0.0), y - h, y + h)
+                   for r in pdf.itertuples() for p, y, h in zip(*predict_series(r, n_months))]
             yield pd.DataFrame(out, columns=["account_id", "category_code", "period", "yhat", "lo", "hi"])
 
-    raw = params.mapInPandas(fn, "account_id bigint, category_code string, period int, yhat double, lo double, "
+    # As text, since pandas turns whole numbers beside a null into floats.
+    raw = params.withColumn("account_id", F.col("account_id").cast("string")).mapInPandas(fn, "account_id string, category_code string, period int, yhat double, lo double, "
                                  "hi double")
     def d(c: str):
         return F.round(F.col(c), 2).cast(TOTAL)
 
-    return raw.select("account_id", "category_code", period_start(F.col("period")).alias("forecast_month"),
+    return raw.select(F.col("account_id").cast("long"), "category_code", period_start(F.col("period")).alias("forecast_month"),
                       d("yhat").alias("yhat"), d("lo").alias("yhat_lower"), d("hi").alias("yhat_upper"))
 
 
@@ -404,7 +423,7 @@ def seasonal_forecast(params: DataFrame, n_months: int = 3) -> DataFrame:
 
 def forecast_seed(stats: DataFrame, train: DataFrame) -> DataFrame:
     """Each account's origin month and per-category last three observed totals."""
-    origin = stats.groupBy("account_id").agg(F.max("period").alias("origin_period"))
+    origin = account_origins(stats)
     month_total = stats.groupBy("account_id", "period").agg(F.sum("total_spend").cast(TOTAL).alias("mt"))
     w = Window.partitionBy("account_id", "category_code").orderBy(F.col("period").desc())
     ranked = stats.select("account_id", "category_code", "period", "total_spend").withColumn("_r", F.row_number().over(w))
@@ -452,6 +471,17 @@ def recursive_forecast(model: GBTRegressionModel, seed: DataFrame, index: DataFr
     return out
 
 
+def with_bounds(boosted: DataFrame, seasonal: DataFrame) -> DataFrame:
+    """Boosted forecasts with the series models' intervals, or 0.8 and 1.2 times the forecast where there is none."""
+    def bound(found: str, times: float):
+        return F.coalesce(found, F.round(F.col("predicted_spend") * F.lit(times), 2).cast(TOTAL))
+
+    key = ["account_id", "category_code", "forecast_month"]
+    return boosted.join(seasonal, key, "left").select(
+        *key, "predicted_spend", bound("yhat_lower", 0.8).alias("prediction_lower"),
+        bound("yhat_upper", 1.2).alias("prediction_upper"))
+
+
 def blend(boosted: DataFrame, seasonal: DataFrame) -> DataFrame:
     key = ["account_id", "category_code", "forecast_month"]
     j = boosted.join(seasonal, key, "full_outer")

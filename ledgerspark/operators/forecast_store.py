@@ -15,11 +15,13 @@ FKEY = ["account_id", "category_code", "forecast_month"]
 
 
 def newest_forecasts(forecasts: DataFrame) -> DataFrame:
-    """The row of the largest model_version per account, category and month
-    (exact duplicate rows collapse)."""
+    """The row of the largest model_version, then of the latest run, per account, category
+    and month (exact duplicate rows collapse)."""
     g = forecasts.groupBy(*FKEY).agg(F.max_by(F.struct(
-        "predicted_spend", "prediction_lower", "prediction_upper", "model_version"), "model_version").alias("f"))
-    return g.select(*FKEY, "f.predicted_spend", "f.prediction_lower", "f.prediction_upper", "f.model_version")
+        "predicted_spend", "prediction_lower", "prediction_upper", "model_version", "created_at"),
+        F.struct("model_version", "created_at")).alias("f"))
+    return g.select(*FKEY, "f.predicted_spend", "f.prediction_lower", "f.prediction_upper", "f.model_version",
+                    "f.created_at")
 
 
 def monthly_actuals(facts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ at most one row per account, category and month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.calendar import period
@@ -50,6 +50,26 @@ def new_fact_rows(staged: DataFrame, facts: DataFrame, rules: RuleSet, dim: Cate
     return fact_rows(pending, rules, dim)
 
 
+def rebuilt_facts(staged: DataFrame, facts: DataFrame, rules: RuleSet, dim: CategoryDim, run_at: Column) -> DataFrame:
+    """A complete fact table: every staged row under today's rules, and the facts without a staged row as they are.
+
+    Facts known before keep the time they were created.
+    """
+    known = facts.select("raw_id", "created_at")
+    fresh = fact_rows(staged, rules, dim).join(known, "raw_id", "left").withColumn("created_at", F.coalesce("created_at", run_at))
+    return fresh.select(*facts.columns).unionByName(facts.join(staged.select("raw_id"), "raw_id", "left_anti"))
+
+
+def moved_facts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Facts whose category or expense flag differs between two states of the mart."""
+    old = before.select("raw_id", F.col("category_code").alias("old_category"), F.col("is_expense").alias("old_is_expense"))
+    new = after.select("raw_id", "account_id", "transaction_date", "amount", F.col("category_code").alias("new_category"),
+                       F.col("is_expense").alias("new_is_expense"))
+    same = F.col("old_category").eqNullSafe(F.col("new_category")) & F.col("old_is_expense").eqNullSafe(F.col("new_is_expense"))
+    return old.join(new, "raw_id").filter(~same).select(
+        "raw_id", "account_id", "transaction_date", "amount", "old_category", "new_category", "old_is_expense", "new_is_expense")
+
+
 def monthly_spending(facts: DataFrame) -> DataFrame:
     exp = _ym(facts.filter(F.col("is_expense") == 1))
     g = exp.groupBy(*MONTH_KEY, "category_code").agg(
@@ -62,6 +82,14 @@ def monthly_spending(facts: DataFrame) -> DataFrame:
                     "max_transaction", "min_transaction")
 
 
+def month_changes(monthly: DataFrame) -> DataFrame:
+    """Monthly totals and counts with the change from the calendar month before."""
+    w = (Window.partitionBy("account_id", "category_code")
+         .orderBy(F.col("year") * 12 + F.col("month")).rangeBetween(-1, -1))
+    return monthly.select(*MONTH_KEY, "category_code", "total_spend", "transaction_count",
+                          (F.col("total_spend") - F.max("total_spend").over(w)).cast(TOTAL).alias("mom_change_abs"))
+
+
 def month_over_month(monthly: DataFrame) -> DataFrame:
     """Change against the previous calendar month of the same account and category."""
     w = (Window.partitionBy("account_id", "category_code")

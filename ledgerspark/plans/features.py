@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerspark.operators import anomalies
 from ledgerspark.operators import features as op
 from ledgerspark.plans.common import facts
 from ledgerspark.plans.sqltext import DOW, EXP, mean2, money, ratio
@@ -50,6 +51,11 @@ def transaction_gaps(spark, data_dir):
     return op.transaction_gaps(facts(spark, data_dir))
 
 
+def unusual_expenses(spark, data_dir):
+    """Every expense with a score of how easily random cuts tell it from the others."""
+    return anomalies.unusual_expenses(facts(spark, data_dir))
+
+
 def cumulative_monthly_spend(spark, data_dir):
     return op.cumulative_monthly_spend(facts(spark, data_dir))
 

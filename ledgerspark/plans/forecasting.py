@@ -3,8 +3,8 @@
 Models live in a model store under the shared folder, one per ledger (data
 folder): boosted models are MLlib ``GBTRegressionModel`` saves, series models a
 Parquet table of per-series parameters, and a runs table records every
-training run. Queries that need "the boosted model" load the newest run and
-train one only when the store is empty.
+training run. Forecasts load the newest run and train one only when the store is
+empty; results about the training data itself also train one when that data has changed.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ledgerspark.operators import features as feat
 from ledgerspark.operators import forecast as fc
+from ledgerspark.operators.forecast_store import newest_forecasts
 from ledgerspark.plans.common import facts
 from ledgerspark.plans.warehouse import lit_ts, now_utc, version_tag
 from ledgerspark.schemas import TOTAL
@@ -28,10 +29,13 @@ from ledgerspark.sources.tables import read_table
 
 UTC = dt.timezone.utc
 RUNS_SCHEMA = ("model_version string, kind string, path string, created_at timestamp, n_samples bigint, "
-               "categories array<string>, first_period int, last_period int, mae double, mape double, r2 double")
+               "categories array<string>, first_period int, last_period int, mae double, mape double, r2 double, "
+               "training_key string")
 
 
 class ModelStore:
+    """Saved models, runs and forecasts of one ledger, named by its data folder or warehouse."""
+
     def __init__(self, spark: SparkSession, data_dir: str):
         key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
         self.spark = spark
@@ -51,9 +55,21 @@ class ModelStore:
         runs = self.runs()
         if runs is None:
             return None
-        r = runs.filter(F.col("kind") == kind).agg(F.max_by("path", "model_version")).first()
+        r = runs.filter(F.col("kind") == kind).agg(F.max_by("path", F.struct("model_version", "created_at"))).first()
         return r[0] if r else None
 
+    def training_key(self, path: str) -> str | None:
+        return self.runs().filter(F.col("path") == path).select("training_key").first()[0]
+
+    def save_forecasts(self, forecasts: DataFrame, version: str) -> DataFrame:
+        """Append forecasts under their version; readers take the newest of each account, category and month."""
+        target = f"{self.root}/forecasts/run={version}-{uuid.uuid4().hex[:8]}"
+        forecasts.withColumn("model_version", F.lit(version)).withColumn("created_at", lit_ts(now_utc())).write.parquet(target)
+        return self.spark.read.parquet(target).drop("model_version", "created_at")
+
+    def forecasts(self) -> DataFrame:
+        return newest_forecasts(self.spark.read.parquet(f"{self.root}/forecasts"))
+
 
 def _stats(spark, data_dir):
     return feat.monthly_category_stats(facts(spark, data_dir))
@@ -71,7 +87,13 @@ def _materialized_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_set(spark, data_dir).checkpoint(eager=True)
 
 
-def _train_and_save(spark, data_dir, store: ModelStore, train: DataFrame, version: str):
+def training_key(train: DataFrame) -> str:
+    """A key that changes with the training rows, whatever their order."""
+    rows, total = train.agg(F.count("*"), F.sum(F.xxhash64(*train.columns).cast("decimal(38,0)"))).first()
+    return f"{rows}:{total}"
+
+
+def train_and_save(store: ModelStore, train: DataFrame, version: str):
     model = fc.fit_boosted(train)
     if model is None:
         return None, None
@@ -86,29 +108,32 @@ def trained_categories(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}-categories")
 
 
-def boosted_model(spark: SparkSession, data_dir: str):
-    """The newest saved boosted model of this ledger, trained and saved when none exists."""
+def boosted_model(spark: SparkSession, data_dir: str, train: DataFrame | None = None):
+    """The newest saved boosted model of this ledger, trained and saved when none exists.
+
+    With ``train`` given, only a model that was fitted to exactly these rows will do.
+    """
     ensure_checkpoint_dir(spark)
     store = ModelStore(spark, data_dir)
     path = store.newest("boosted")
-    if path:
+    if path and (train is None or store.training_key(path) == training_key(train)):
         return GBTRegressionModel.load(path), path
-    train = _materialized_training_set(spark, data_dir)
+    train = _materialized_training_set(spark, data_dir) if train is None else train
     version = version_tag(now_utc())
-    model, path = _train_and_save(spark, data_dir, store, train, version)
+    model, path = train_and_save(store, train, version)
     if model is not None:
-        _record_boosted(store, version, path, train, model)
+        record_boosted(store, version, path, train, model)
     return model, path
 
 
-def _record_boosted(store, version, path, train, model):
+def record_boosted(store, version, path, train, model):
     m = fc.regression_metrics(fc.predict(model, train)).first()
     info = train.agg(F.array_sort(F.collect_set("category_code")).alias("c"), F.min("period").alias("lo"),
                      F.max("period").alias("hi")).first()
     store.record(dict(model_version=version, kind="boosted", path=path, created_at=now_utc(),
                       n_samples=int(m["n_samples"]), categories=list(info["c"]), first_period=info["lo"],
-                      last_period=info["hi"], mae=m["mae"], mape=m["mape"], r2=m["r2"]))
-    return m, info
+                      last_period=info["hi"], mae=m["mae"], mape=m["mape"], r2=m["r2"],
+                      training_key=training_key(train)))
 
 
 def _empty(spark, schema: str) -> DataFrame:
@@ -121,11 +146,11 @@ def train_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ModelStore(spark, data_dir)
     train = _materialized_training_set(spark, data_dir)
     version = version_tag(now_utc())
-    model, path = _train_and_save(spark, data_dir, store, train, version)
+    model, path = train_and_save(store, train, version)
     if model is None:
         return _empty(spark, "account_id bigint, category_code string, period int, label decimal(18,2), "
                              "prediction double")
-    _record_boosted(store, version, path, train, model)
+    record_boosted(store, version, path, train, model)
     return fc.predict(model, train).select("account_id", "category_code", "period", "label", "prediction")
 
 
@@ -136,15 +161,15 @@ def time_series_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, _ = boosted_model(spark, data_dir)
     train = _materialized_training_set(spark, data_dir)
+    model, _ = boosted_model(spark, data_dir, train)
     if model is None:
         return _empty(spark, "n_samples bigint, mae double, mape double, r2 double")
     return fc.regression_metrics(fc.predict(model, train))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, _ = boosted_model(spark, data_dir)
+    model, _ = boosted_model(spark, data_dir, _materialized_training_set(spark, data_dir))
     if model is None:
         return _empty(spark, "feature string, importance double, rank int")
     return fc.feature_importance(spark, model)
@@ -152,33 +177,35 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shapley_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact Shapley values per training row and feature, with per-feature means."""
-    model, path = boosted_model(spark, data_dir)
+    train = _materialized_training_set(spark, data_dir)
+    model, path = boosted_model(spark, data_dir, train)
     if model is None:
         return _empty(spark, "account_id bigint, category_code string, period int, feature string, shap double, "
                              "mean_abs_shap double, top_feature string")
-    return fc.shapley_summary(fc.shapley_values(spark, path, _materialized_training_set(spark, data_dir)))
+    return fc.shapley_summary(fc.shapley_values(spark, path, train))
 
 
-def _fit_and_save_seasonal(spark, data_dir, version: str) -> DataFrame:
-    store = ModelStore(spark, data_dir)
+def fit_and_save_seasonal(store: ModelStore, stats: DataFrame, version: str) -> DataFrame:
     path = f"{store.root}/seasonal/{version}-{uuid.uuid4().hex[:8]}"
-    fc.fit_seasonal(_stats(spark, data_dir)).write.parquet(path)
+    fc.fit_seasonal(stats).write.parquet(path)
     store.record(dict(model_version=version, kind="seasonal", path=path, created_at=now_utc(), n_samples=None,
-                      categories=None, first_period=None, last_period=None, mae=None, mape=None, r2=None))
-    return spark.read.parquet(path)
+                      categories=None, first_period=None, last_period=None, mae=None, mape=None, r2=None,
+                      training_key=None))
+    return store.spark.read.parquet(path)
 
 
 def seasonal_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = ModelStore(spark, data_dir).newest("seasonal")
+    store = ModelStore(spark, data_dir)
+    path = store.newest("seasonal")
     if path:
         return spark.read.parquet(path)
-    return _fit_and_save_seasonal(spark, data_dir, version_tag(now_utc()))
+    return fit_and_save_seasonal(store, _stats(spark, data_dir), version_tag(now_utc()))
 
 
 def seasonal_forecast(spark: SparkSession, data_dir: str, n_months: int = 3) -> DataFrame:
     """Fit and save one trend-and-season model per series, then forecast each."""
     ensure_checkpoint_dir(spark)
-    params = _fit_and_save_seasonal(spark, data_dir, version_tag(now_utc()))
+    params = fit_and_save_seasonal(ModelStore(spark, data_dir), _stats(spark, data_dir), version_tag(now_utc()))
     return fc.seasonal_forecast(params, n_months)
 
 
@@ -222,13 +249,13 @@ def retrain_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ModelStore(spark, data_dir)
     train = _materialized_training_set(spark, data_dir)
     version = version_tag(now_utc())
-    model, path = _train_and_save(spark, data_dir, store, train, version)
+    model, path = train_and_save(store, train, version)
     schema = ("model_version string, n_samples bigint, categories array<string>, first_period int, last_period int, "
               "mae double, mape double, r2 double")
     if model is None:
         return _empty(spark, schema)
-    _fit_and_save_seasonal(spark, data_dir, version)
-    _record_boosted(store, version, path, train, model)
+    fit_and_save_seasonal(store, _stats(spark, data_dir), version)
+    record_boosted(store, version, path, train, model)
     runs = store.runs()
     return (runs.filter((F.col("kind") == "boosted") & (F.col("model_version") == version))
             .orderBy(F.col("created_at").desc()).limit(1)
@@ -237,26 +264,8 @@ def retrain_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_next_months(spark: SparkSession, data_dir: str, n_months: int = 3) -> DataFrame:
     """Predict-only job: newest models, three months per account and category,
-    stored by upsert into the forecast table of the model store."""
+    added to the forecast table of the model store."""
     ensure_checkpoint_dir(spark)
     boosted = recursive_forecast(spark, data_dir, n_months)
-    seasonal = fc.seasonal_forecast(seasonal_params(spark, data_dir), n_months)
-    key = ["account_id", "category_code", "forecast_month"]
-    j = boosted.join(seasonal, key, "left")
-    def r2(c):
-        return F.round(c, 2).cast(TOTAL)
-
-    out = j.select(*key, "predicted_spend",
-                   F.coalesce(F.col("yhat_lower"), r2(F.col("predicted_spend") * F.lit(0.8))).alias("prediction_lower"),
-                   F.coalesce(F.col("yhat_upper"), r2(F.col("predicted_spend") * F.lit(1.2))).alias("prediction_upper"))
-    store = ModelStore(spark, data_dir)
-    target = f"{store.root}/forecasts"
-    version = version_tag(now_utc())
-    new = out.withColumn("model_version", F.lit(version)).withColumn("created_at", lit_ts(now_utc())).checkpoint()
-    try:
-        old = spark.read.parquet(target)
-        merged = old.join(new.select(*key), key, "left_anti").unionByName(new).checkpoint()
-    except AnalysisException:
-        merged = new
-    merged.write.mode("overwrite").parquet(target)
-    return new.select(*key, "predicted_spend", "prediction_lower", "prediction_upper")
+    seasonal = fc.seasonal_forecast(seasonal_params(spark, data_dir), n_months, fc.account_origins(_stats(spark, data_dir)))
+    return ModelStore(spark, data_dir).save_forecasts(fc.with_bounds(boosted, seasonal), version_tag(now_utc()))

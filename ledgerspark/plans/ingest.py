@@ -51,7 +51,7 @@ def parse_batch(docs: DataFrame, load_log: DataFrame, accounts: DataFrame):
     lines = st.statement_lines(chosen)
     parsed = st.parse_transactions(lines).checkpoint()
     rejects = st.statement_rejects(lines)
-    audit = st.file_audit(chosen, parsed, rejects)
+    audit = st.file_audit(chosen, parsed, rejects).checkpoint()
     parsed = st.attach_accounts(parsed, chosen, accounts)
     return chosen, parsed, rejects, audit
 
@@ -86,10 +86,12 @@ def staged_rows_of(parsed: DataFrame, inserted_at: dt.datetime) -> DataFrame:
     return df.select(*[cols[f.name].cast(f.dataType).alias(f.name) for f in STAGED_ROWS.fields])
 
 
-def ingest_files(wh: Warehouse, docs: DataFrame, part: str, rules: RuleSet, dim: CategoryDim,
-                 accounts: DataFrame, refresh: bool = True, run_at: dt.datetime | None = None) -> DataFrame:
-    """Ingest one batch of landing files into the warehouse; returns the staged rows written."""
-    run_at = run_at or now_utc()
+def stage_files(wh: Warehouse, docs: DataFrame, part: str, accounts: DataFrame,
+                run_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Stage one batch of landing files, quarantine rejected lines and audit every file.
+
+    Returns the staged rows written and the audit.
+    """
     chosen, parsed, rejects, audit = parse_batch(docs, wh.read("load_log", exclude_part=part), accounts)
     last_id = wh.read("staged_rows", exclude_part=part).agg(F.max("raw_id")).first()[0] or 0
     staged = wh.write_part("staged_rows", staged_rows_of(number_rows(parsed, chosen, last_id), run_at), part)
@@ -102,6 +104,14 @@ def ingest_files(wh: Warehouse, docs: DataFrame, part: str, rules: RuleSet, dim:
         .when(F.col("status") == "PARTIAL", F.concat(F.col("rejected").cast("string"), F.lit(" lines rejected")))
         .alias("error_message"))
     wh.write_part("load_log", audit_rows, part)
+    return staged, audit
+
+
+def ingest_files(wh: Warehouse, docs: DataFrame, part: str, rules: RuleSet, dim: CategoryDim,
+                 accounts: DataFrame, refresh: bool = True, run_at: dt.datetime | None = None) -> DataFrame:
+    """Ingest one batch of landing files into the warehouse; returns the staged rows written."""
+    run_at = run_at or now_utc()
+    staged, _ = stage_files(wh, docs, part, accounts, run_at)
     if refresh:
         build_facts(wh, part, rules, dim, run_at)
     return staged

@@ -5,21 +5,26 @@ from __future__ import annotations
 
 import datetime as dt
 import traceback
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import features as feat
+from ledgerspark.operators import forecast as fc
 from ledgerspark.operators import mart as mart_op
-from ledgerspark.plans import ingest
+from ledgerspark.plans import forecasting, ingest
 from ledgerspark.plans import mart as mart_plans
 from ledgerspark.plans.common import dim, rules
 from ledgerspark.plans.sqltext import EXP, INC, mean2, money
-from ledgerspark.plans.warehouse import Warehouse, lit_ts, now_utc
+from ledgerspark.plans.warehouse import Warehouse, lit_ts, now_utc, version_tag
 from ledgerspark.session import ensure_checkpoint_dir, run_folder
+from ledgerspark.sources.tables import read_table
 
 FACT_COLUMNS = ["raw_id", "account_id", "transaction_date", "amount", "balance", "description_clean",
                 "merchant_name", "city", "category_code", "category_id", "is_expense"]
+FORECAST_SCHEMA = ("account_id bigint, category_code string, forecast_month date, predicted_spend decimal(18,2), "
+                   "prediction_lower decimal(18,2), prediction_upper decimal(18,2)")
 UTC = dt.timezone.utc
 
 
@@ -48,6 +53,57 @@ def refresh_monthly_aggregates(spark: SparkSession, data_dir: str,
     return fresh
 
 
+def reprocess_mart(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Rebuild all facts from staging under today's rules and return those whose category or expense flag moved.
+
+    Stores the complete fact table and both aggregates; staging and forecasts stay as they are.
+    """
+    wh = _warehouse(spark, data_dir, "reprocess_mart", warehouse_root)
+    run_at = now_utc()
+    before = wh.read("mart_facts")
+    after = wh.rebuild("mart_facts", mart_op.rebuilt_facts(
+        wh.read("staged_rows"), before, rules(spark, data_dir), dim(spark, data_dir), lit_ts(run_at)),
+        f"{run_at:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}")
+    # Whole tables: a month may have lost its last expense.
+    (mart_op.monthly_spending(after).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("year", "month").parquet(wh.path("monthly_spending")))
+    wh.overwrite("daily_spending", mart_op.daily_spending(after))
+    return mart_op.moved_facts(before, after)
+
+
+def load_retrain_forecast(spark: SparkSession, data_dir: str, warehouse_root: str | None = None,
+                          n_months: int = 3) -> DataFrame:
+    """End-to-end run: load new statements, retrain all models on every fact, store and return the next months' forecasts.
+
+    Rows without an account count as one account. Loaded data stays if the training
+    fails; the failure is recorded in the table ``failed_trainings`` and raised.
+    """
+    wh = _warehouse(spark, data_dir, "load_retrain_forecast", warehouse_root)
+    started = now_utc()
+    ingest.ingest_files(wh, read_table(spark, data_dir, "statement_docs"), f"run-{started:%Y%m%d%H%M%S}",
+                        rules(spark, data_dir), dim(spark, data_dir), read_table(spark, data_dir, "accounts"), run_at=started)
+    ingest.refresh_aggregates(wh, started)
+    no_account = F.lit(-2**63)  # joins and groups in pandas would lose a null key
+    stats = feat.monthly_category_stats(wh.read("mart_facts").withColumn("account_id", F.coalesce("account_id", no_account))
+                                        ).checkpoint()
+    train = fc.training_set(feat.monthly_ml_features(stats)).checkpoint()
+    store, version = forecasting.ModelStore(spark, wh.root), version_tag(started)
+    try:
+        model, path = forecasting.train_and_save(store, train, version)
+        if model is None:
+            return spark.createDataFrame([], FORECAST_SCHEMA)
+        forecasting.record_boosted(store, version, path, train, model)
+        seasonal = fc.seasonal_forecast(forecasting.fit_and_save_seasonal(store, stats, version), n_months,
+                                        fc.account_origins(stats))
+    except Exception as error:
+        spark.createDataFrame([(version, str(error)[:2000])], "model_version string, error string").write.mode(
+            "append").parquet(wh.path("failed_trainings"))
+        raise
+    boosted = fc.recursive_forecast(model, fc.forecast_seed(stats, train), forecasting.trained_categories(spark, path), n_months)
+    bounded = fc.with_bounds(boosted, seasonal).withColumn("account_id", F.nullif("account_id", no_account))
+    return store.save_forecasts(bounded, version)
+
+
 def late_statement_refresh(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Recompute rolling spends reached by late rows, store them for the affected
     months and refresh those months' aggregates (month-over-month is derived from them)."""
@@ -130,7 +186,6 @@ VIEW_SQL = {
 def register_mart_views(spark: SparkSession, data_dir: str) -> list[str]:
     """Expose the mart tables and report views as temporary views for ad-hoc
     Spark SQL in the same session."""
-    from ledgerspark.sources.tables import read_table
     names = []
     for t in ("mart_facts", "category_dim", "staged_rows", "load_log", "past_forecasts"):
         read_table(spark, data_dir, t).createOrReplaceTempView(t)
@@ -175,6 +230,17 @@ SELECT n.raw_id, n.account_id, n.transaction_date, coalesce(n.amount, 0)::DECIMA
 FROM n LEFT JOIN category_dim d ON d.category_code = n.category_code
 """
 
+REPROCESS_MART_SQL = """
+WITH w AS (SELECT s.raw_id, coalesce(min_by(r.category_code, (r.priority, r.category_code)), 'OTHER') AS code
+           FROM staged_rows s LEFT JOIN category_rules r
+           ON trim(s.raw_description) <> '' AND regexp_matches(s.raw_description, '(?i)' || r.pattern) GROUP BY s.raw_id),
+n AS (SELECT s.*, w.code, CASE WHEN w.code NOT IN ('INCOME', 'TRANSFER') AND s.amount < 0 THEN 1 ELSE 0 END AS flag
+      FROM staged_rows s JOIN w ON s.raw_id = w.raw_id)
+SELECT f.raw_id, n.account_id, n.transaction_date, coalesce(n.amount, 0)::DECIMAL(12,2) AS amount,
+       f.category_code AS old_category, n.code AS new_category, f.is_expense AS old_is_expense, n.flag AS new_is_expense
+FROM mart_facts f JOIN n ON f.raw_id = n.raw_id WHERE f.category_code <> n.code OR f.is_expense <> n.flag
+"""
+
 REFRESH_MONTHLY_AGGREGATES_SQL = f"""
 WITH t AS (SELECT DISTINCT year(transaction_date) AS y, month(transaction_date) AS m FROM mart_facts
            WHERE created_at >= TIMESTAMPTZ '2026-10-01 00:00:00+00')
@@ -235,10 +301,7 @@ def ledger_refresh(spark: SparkSession, data_dir: str, warehouse_root: str | Non
     Reports and forecasts that fail are recorded and do not stop the run.
     Returns one row per stage with its row count and status.
     """
-    from ledgerspark.operators import forecast as fc
     from ledgerspark.operators import reports as rp
-    from ledgerspark.plans import forecasting
-    from ledgerspark.sources.tables import read_table
 
     wh = _warehouse(spark, data_dir, "ledger_refresh", warehouse_root)
     started = now_utc()

@@ -8,8 +8,9 @@ from ledgerspark.operators import forecast_store as fs
 from ledgerspark.operators import mart as op
 from ledgerspark.operators import reports as rp
 from ledgerspark.plans.common import dim, facts
-from ledgerspark.sources.tables import read_table
 from ledgerspark.plans.sqltext import DOW, EXP, INC, mean2, money, ratio
+from ledgerspark.session import run_folder
+from ledgerspark.sources.tables import read_table
 
 
 def monthly_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +122,11 @@ def actual_vs_predicted(spark, data_dir):
     return fs.actual_vs_predicted(facts(spark, data_dir), _forecasts(spark, data_dir))
 
 
-def upsert_predictions(spark, data_dir):
-    return fs.upsert_predictions(facts(spark, data_dir), _forecasts(spark, data_dir))
+def upsert_predictions(spark, data_dir, warehouse_root: str | None = None):
+    """Store the newest forecasts in a table of their own and show them beside actual spending."""
+    target = f"{warehouse_root or run_folder(spark, 'upsert_predictions')}/forecasts"
+    fs.newest_forecasts(_forecasts(spark, data_dir)).write.mode("append").parquet(target)
+    return fs.upsert_predictions(facts(spark, data_dir), spark.read.parquet(target))
 
 
 def forecast_errors(spark, data_dir):

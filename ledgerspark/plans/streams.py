@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.mart import month_changes
 from ledgerspark.plans import ingest
 from ledgerspark.plans.common import dim, rules
 from ledgerspark.plans.statements import STAGED_COLUMNS
@@ -43,6 +44,21 @@ def stream_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.appended_rows("staged_rows").select(*STAGED_COLUMNS)
 
 
+def stream_mart_refresh(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Carry each landing statement through to the facts and aggregates; returns the stored monthly totals with their change.
+
+    Run again over the same warehouse, it goes on with the files that came since.
+    """
+    ensure_checkpoint_dir(spark)
+    wh = Warehouse(spark, data_dir, warehouse_root or run_folder(spark, "stream_mart_refresh"))
+    run_until_done(start_statement_ingest(
+        table_stream(spark, data_dir, "statement_docs", STATEMENT_DOCS), wh, f"{wh.root}/checkpoint", rules(spark, data_dir),
+        dim(spark, data_dir), read_table(spark, data_dir, "accounts"), refresh=True))
+    if not ingest.stored(wh, "monthly_spending"):  # no file has arrived yet
+        ingest.refresh_aggregates(wh, now_utc())
+    return month_changes(wh.table("monthly_spending"))
+
+
 def stream_daily_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily totals current from a stream of facts; returns the stored totals."""
     ensure_checkpoint_dir(spark)

@@ -46,9 +46,14 @@ class Warehouse:
         not see its own earlier attempt.
         """
         parts = []
-        if self.seed_dir is not None:
-            parts.append(read_table(self.spark, self.seed_dir, name))
+        rebuilt = self.rebuilt(name)
         extra = self.appended(name, exclude_part)
+        if rebuilt is not None:
+            parts.append(rebuilt)
+            if extra is not None:  # the rebuilt table holds the rows appended before it
+                extra = extra.join(rebuilt.select("raw_id"), "raw_id", "left_anti")
+        elif self.seed_dir is not None:
+            parts.append(read_table(self.spark, self.seed_dir, name))
         if extra is not None:
             if name == "staged_rows":
                 audited = self.appended("load_log", exclude_part)
@@ -64,6 +69,23 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def rebuilt(self, name: str) -> DataFrame | None:
+        """The newest complete version of a table that was rebuilt, if any."""
+        try:
+            versions = self.spark.read.parquet(f"{self.path(name)}-rebuilt")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+        newest = versions.agg(F.max("version")).first()[0]
+        return versions.filter(F.col("version") == newest).select(*TABLES[name].names)
+
+    def rebuild(self, name: str, df: DataFrame, version: str) -> DataFrame:
+        """Store a complete new version of a table; earlier versions stay for readers that have begun."""
+        target = f"{self.path(name)}-rebuilt/version=v{version}"
+        df.select(*TABLES[name].names).write.parquet(target)
+        return self.spark.read.schema(TABLES[name]).parquet(target)
+
     def appended_rows(self, name: str) -> DataFrame:
         """Only the rows jobs appended (no seed rows); staged rows only of audited loads."""
         seed, self.seed_dir = self.seed_dir, None

@@ -22,8 +22,12 @@ from ledgerspark.plans.warehouse import Warehouse, lit_ts, now_utc
 
 def start_statement_ingest(stream: DataFrame, wh: Warehouse, checkpoint: str, rules: RuleSet,
                            dim: CategoryDim, accounts: DataFrame, available_now: bool = True,
-                           processing_time: str | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Start ingesting a stream of landing files (``path, modification_time, length, content``)."""
+                           processing_time: str | None = None, query_name: str | None = None,
+                           refresh: bool = False) -> StreamingQuery:
+    """Start ingesting a stream of landing files (``path, modification_time, length, content``).
+
+    With ``refresh``, every batch also brings the stored monthly and daily aggregates up to date.
+    """
 
     def batch(df: DataFrame, batch_id: int) -> None:
         part = f"stream-{batch_id}"
@@ -33,6 +37,8 @@ def start_statement_ingest(stream: DataFrame, wh: Warehouse, checkpoint: str, ru
         # of the batch overwrites the same part
         facts = mart_op.fact_rows(staged, rules, dim).withColumn("created_at", lit_ts(run_at))
         wh.write_part("mart_facts", facts.select(*wh.read("mart_facts").columns), part)
+        if refresh:
+            ingest.refresh_aggregates(wh, run_at)
 
     w = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     if query_name:

@@ -76,12 +76,24 @@ def test_seasonal_model_recovers_trend_and_season():
     periods = np.arange(2022 * 12 + 1, 2022 * 12 + 49)
     y = 200 + 3.0 * (periods - periods[0]) + 40 * np.sin(2 * np.pi * ((periods - 1) % 12) / 12)
     pdf = pd.DataFrame({"account_id": 1, "category_code": "A", "period": periods, "y": y})
-    params = fc.fit_series(pdf).iloc[0]
-    future = np.arange(periods[-1] + 1, periods[-1] + 4, dtype=float)
-    yhat, lo, hi = fc._predict_rows(params, future)
+    params = fc.fit_series(pdf).assign(after=periods[-1]).iloc[0]
+    future, yhat, half = fc.predict_series(params, 3)
     truth = 200 + 3.0 * (future - periods[0]) + 40 * np.sin(2 * np.pi * ((future - 1) % 12) / 12)
     assert np.all(np.abs(yhat - truth) / truth < 0.05)
-    assert np.all(lo <= yhat) and np.all(yhat <= hi)
+    assert np.all(half >= 0)
+
+
+@pytest.mark.parametrize("points", [6, 12, 24, 60])
+def test_interval_holds_four_of_five_future_months(points):
+    rng = np.random.default_rng(points)
+    periods = np.arange(24_001, 24_001 + points)
+    hits = []
+    for _ in range(300):
+        y = 200 + rng.normal(0, 20, points + 3)
+        fitted = fc.fit_series(pd.DataFrame({"account_id": 1, "category_code": "A", "period": periods, "y": y[:points]}))
+        _, yhat, half = fc.predict_series(fitted.assign(after=periods[-1]).iloc[0], 3)
+        hits.append(np.abs(y[points:] - yhat) <= half)
+    assert 0.7 <= np.mean(hits) <= 0.9
 
 
 def test_seasonal_skips_short_series(spark):
@@ -120,3 +132,15 @@ def test_blend_sources(spark):
     assert got["B"].source == "boosted" and float(got["B"].prediction_lower) == 8.0
     assert float(got["B"].prediction_upper) == 12.0
     assert got["C"].source == "seasonal" and float(got["C"].predicted_spend) == 5.0
+
+
+def test_bounds_follow_the_account_not_the_series(spark):
+    stats = spark.createDataFrame([(1, "A", 24300 + i, 10.0 + i) for i in range(5)] + [(1, "B", 24308, 5.0)],
+                                  "account_id long, category_code string, period int, total_spend double")
+    out = fc.seasonal_forecast(fc.fit_seasonal(stats), 2, fc.account_origins(stats)).collect()
+    assert sorted(r.forecast_month for r in out) == [dt.date(2025, 9, 1), dt.date(2025, 10, 1)]
+    boosted = spark.createDataFrame([(1, c, dt.date(2025, 9, 1), 10.0) for c in "AB"],
+                                    "account_id long, category_code string, forecast_month date, predicted_spend double")
+    got = {r.category_code: r for r in fc.with_bounds(boosted, spark.createDataFrame(out)).collect()}
+    assert float(got["A"].prediction_lower) == float(min(out, key=lambda r: r.forecast_month).yhat_lower)
+    assert (float(got["B"].prediction_lower), float(got["B"].prediction_upper)) == (8.0, 12.0)

@@ -1,8 +1,15 @@
 """Jobs that write: idempotent fact building, CSV export round trip."""
 
+import datetime as dt
 import os
+from decimal import Decimal as D
 
-from ledgerspark.plans import jobs
+from ledgerspark.operators import forecast_store as fs
+from ledgerspark.operators import reports
+from ledgerspark.operators.mart import month_changes, monthly_spending
+from ledgerspark.plans import forecasting, jobs, streams
+from ledgerspark.plans.warehouse import Warehouse
+from ledgerspark.schemas import PAST_FORECASTS
 
 
 def test_build_fact_table_is_idempotent(spark, sf0001, scratch):
@@ -37,3 +44,57 @@ def test_ledger_refresh_reports_every_stage(spark, sf0001, scratch):
         assert out[name].status == "OK", name
     assert out["new_facts"].rows >= out["staged_rows"].rows
     assert "forecast_rows" in out  # may fail on tiny history, but is always reported
+
+
+def test_rebuilt_mart_moves_nothing_twice(spark, sf0001, scratch):
+    moved = jobs.reprocess_mart(spark, sf0001, scratch)
+    assert moved.filter("old_category = new_category and old_is_expense = new_is_expense").count() == 0
+    wh = Warehouse(spark, sf0001, scratch)
+    rebuilt, staged = wh.read("mart_facts"), wh.read("staged_rows")
+    assert rebuilt.count() == rebuilt.select("raw_id").distinct().count()
+    assert staged.join(rebuilt, "raw_id", "left_anti").count() == 0
+    assert wh.table("daily_spending").agg({"transaction_count": "sum"}).first()[0] == rebuilt.count()
+    assert jobs.reprocess_mart(spark, sf0001, scratch).count() == 0
+    assert jobs.build_fact_table(spark, sf0001, scratch).count() == 0
+
+
+def test_streamed_aggregates_equal_a_full_rebuild(spark, sf0001, scratch):
+    first = streams.stream_mart_refresh(spark, sf0001, scratch).collect()
+    facts = Warehouse(spark, sf0001, scratch).read("mart_facts")
+    assert facts.count() > spark.read.parquet(f"{sf0001}/mart_facts.parquet").count()
+    assert sorted(first, key=str) == sorted(month_changes(monthly_spending(facts)).collect(), key=str)
+    assert sorted(streams.stream_mart_refresh(spark, sf0001, scratch).collect(), key=str) == sorted(first, key=str)
+
+
+def test_forecasts_are_stored_apart_from_actuals(spark, scratch):
+    # Made-up spending and forecasts: two versions of March, and one for a category never paid for.
+    facts = spark.createDataFrame([(1, "FOOD", dt.date(2025, 2, 3), D("-30.00"), 1), (1, "FOOD", dt.date(2025, 3, 9), D("-12.50"), 1)],
+                                  "account_id long, category_code string, transaction_date date, amount decimal(12,2), is_expense int")
+    rows = [(1, "FOOD", dt.date(2025, 3, 1), D("10"), D("8"), D("12"), "v1"), (1, "FOOD", dt.date(2025, 3, 1), D("20"), None, D("25"), "v2"),
+            (1, "RENT", dt.date(2025, 4, 1), D("7"), D("6"), D("9"), "v1"), (1, "FOOD", dt.date(2025, 4, 1), D("5"), D("1"), D("9"), "v2"),
+            (1, "FOOD", dt.date(2025, 5, 1), D("6"), D("1"), D("9"), "v2")]
+    forecasts = spark.createDataFrame([(*r, dt.datetime(2025, 1, 1)) for r in rows], PAST_FORECASTS)
+    got = {(r.category_code, r.month_start.month): (r.total_spend, r.predicted_spend, r.prediction_lower)
+           for r in fs.upsert_predictions(facts, forecasts).collect()}
+    assert got == {("FOOD", 2): (D("30"), None, None), ("FOOD", 3): (D("12.5"), D("20"), None), ("RENT", 4): (D("0"), D("7"), D("6")),
+                   ("FOOD", 4): (D("0"), D("5"), D("1")), ("FOOD", 5): (D("0"), D("6"), D("1"))}
+    (summary,) = fs.next_month_summary(facts, forecasts).collect()
+    assert (summary.year_month, summary.predicted_total) == ("2025-04", D("12"))
+    assert summary.by_category == {"FOOD": D("5"), "RENT": D("7")}
+
+
+def test_training_key_follows_the_rows(spark):
+    train = spark.createDataFrame([(1, 2.0), (2, 3.0)], "period int, label double")
+    assert forecasting.training_key(train) == forecasting.training_key(train.orderBy("label", ascending=False))
+    assert forecasting.training_key(train) != forecasting.training_key(train.withColumn("label", train.label + 1))
+
+
+def test_approximate_reports_on_hand_counted_rows(spark):
+    # Made-up facts: 100 expenses of 1 to 100 at four merchants, and one income.
+    facts = spark.createDataFrame([(1, dt.date(2025, 9, 1 + i % 28), D(-i), 1, f"shop {i % 4}") for i in range(1, 101)]
+                                  + [(1, dt.date(2025, 9, 2), D(900), 0, None)],
+                                  "account_id long, transaction_date date, amount decimal(12,2), is_expense int, merchant_name string")
+    (row,) = reports.approx_large_expense_threshold(facts).collect()
+    assert row.n == 100 and 89 <= row.p90 <= 91
+    (row,) = reports.approx_distinct_merchants(facts).collect()
+    assert row.distinct_merchants == 4

@@ -80,3 +80,13 @@ def test_explain(spark, rules, dim):
     assert got["nothing"].matched_pattern is None and got["nothing"].tried[-1] == "OTHER"
     assert len(got["nothing"].tried) == len(DIM)
     assert got["groszek groszek"].matched_pattern == "groszek"
+
+
+def test_case_is_ignored_letter_by_letter(spark):
+    rules = RuleSet.from_rows([Row(category_code=c, priority=i, rule_no=1, pattern=p) for i, (c, p) in enumerate(
+        [("GREEK", "οδος"), ("TURKISH", "istanbul"), ("LONG_S", "Haus"), ("SPACE", r"\s"), ("REGEX", "ΣΑ.?Σ$")])])
+    texts = {"ΟΔΟΣ": "GREEK", "ΟΔΟΣΑ": "GREEK", "οδοσ 5": "GREEK", "İSTANBUL": "TURKISH", "ıstanbul": "TURKISH",
+             "hauſ": "LONG_S", " \t": "OTHER", "\u2003": "OTHER", "a b": "SPACE", "σας": "REGEX"}
+    df = spark.createDataFrame(list(enumerate(texts)), "raw_id long, raw_description string")
+    got = {r.raw_id: r.category_code for r in categorize(df, rules).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())

@@ -57,7 +57,7 @@ def test_parse_reference_statement(spark):
     assert [r.amount for r in rows] == [Decimal("-6.00"), Decimal("2500.00"), Decimal("-3600.00")]
     assert [r.balance for r in rows] == [Decimal("994.00"), Decimal("3494.00"), Decimal("-106.00")]
     assert {r.load_id for r in rows} == {h} and {r.account_id for r in rows} == {7}
-    assert [r.line_no for r in rows] == [4, 7, 9]
+    assert [r.line_no for r in rows] == [1, 2, 3]
     assert sorted((r.line_no, r.reason) for r in rejects.collect()) == [(10, "bad_date"), (11, "bad_month")]
     a = {r.load_id: r for r in audit.collect()}
     assert a[h].status == "PARTIAL" and a[h].transactions_parsed == 3 and a[h].rejected == 2
@@ -71,7 +71,7 @@ def test_types_read_before_continuation(spark):
     files = st.statement_files(docs)
     parsed = st.parse_transactions(st.statement_lines(files))
     types = {r.line_no: (r.transaction_type, r.reference_number) for r in st.transaction_types(parsed).collect()}
-    assert types == {4: ("BLIK", "1001"), 7: ("TRANSFER_IN", None), 9: ("TRANSFER_OUT", None)}
+    assert types == {1: ("BLIK", "1001"), 2: ("TRANSFER_IN", None), 3: ("TRANSFER_OUT", None)}
 
 
 def test_balance_chain_resolves_amounts(spark):
@@ -83,6 +83,24 @@ def test_balance_chain_resolves_amounts(spark):
     assert rows[2].raw_description == "Przelew przychodzacy rozliczenie 5"
 
 
+def test_reading_without_a_matching_balance_is_the_longest(spark):
+    # Made-up lines: the second fits a reading in the middle, the third none, the fourth follows a rejected line.
+    text = statement(None, ["1 Sep 2025 start 10,00 PLN 100,00 PLN", "2 Sep 2025 raty 3 12 400,00 PLN 12 500,00 PLN",
+                            "3 Sep 2025 raty 7 250,00 PLN 9,00 PLN", "31 Sep 2025 nic 1,00 PLN 77,00 PLN",
+                            "4 Sep 2025 raty 5 100,00 PLN 109,00 PLN"])
+    parsed = st.parse_transactions(st.statement_lines(st.statement_files(_docs(spark, [("/in/y.pdf", text)]))))
+    got = [(r.line_no, r.raw_description, str(r.amount)) for r in parsed.orderBy("line_no").collect()]
+    assert got == [(1, "start", "10.00"), (2, "raty 3", "12400.00"), (3, "raty", "7250.00"), (4, "raty 5", "100.00")]
+
+
+def test_audit_is_appended_beside_the_staged_rows(spark, sf0001, scratch):
+    from ledgerspark.plans.statements import statement_load_audit
+    audit = statement_load_audit(spark, sf0001, scratch).collect()
+    stored = spark.read.parquet(f"{scratch}/load_log").collect()
+    assert {(r.load_id, r.status) for r in stored} == {(r.load_id, r.status) for r in audit} and len(stored) == len(audit)
+    assert spark.read.parquet(f"{scratch}/staged_rows").count() == sum(r.transactions_parsed for r in audit)
+
+
 def test_line_kinds(spark):
     docs = _docs(spark, [("/in/a.pdf", STATEMENT.encode())])
     kinds = [r.kind for r in st.statement_lines(st.statement_files(docs)).orderBy("line_no").collect()]
