@@ -1,56 +1,56 @@
 """Interleave sources so that every stretch of the mixture keeps their target weights.
 
 Each source's text is a row of equal blocks. As in proportionate fair (Pfair)
-scheduling, the i-th block of a source with weight w is released at i/w and due at
-(i+1)/w; taking the released block that is due first keeps every source within one
-block of its exact share at all times. With weights in whole parts of a fixed period
-the schedule repeats, so its table doesn't grow with the data.
+scheduling, every block has a slot near its exact time, the middle between its release
+and its deadline. A binary tree merges the sources two by two, rarest first: where a
+share of p meets one of 1 - p, the i-th block of either has a slot in closed form, and
+the two rows of slots fill the joint row without gaps. So no schedule is stored, weights
+are exact, and every source stays within two blocks of its exact share at all times.
 """
 
 from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Weights are multiples of one part in PERIOD; also the largest number of sources.
-PERIOD = 10_000
+# A source with less text has all of it as its block, so that its repeats are spread out too.
 BLOCK_CHARS = 65_536
 # Default weights: each source's share of the text to this power, which lifts small sources.
 DAMPING = 0.8
 
 
-def whole_parts(weights: dict, period: int = PERIOD) -> dict:
-    """Positive weights as whole parts of ``period``, at least one each."""
-    if len(weights) > period:
-        raise ValueError(f"{len(weights)} sources; a schedule holds at most {period}")
-    total = sum(weights.values())
-    spare = period - len(weights)
-    exact = {k: w / total * spare for k, w in weights.items()}
-    parts = {k: 1 + int(x) for k, x in exact.items()}
-    short = period - sum(parts.values())
-    for k in sorted(exact, key=lambda k: (int(exact[k]) - exact[k], str(k)))[:short]:
-        parts[k] += 1
-    return parts
+def merges(rates: list[float]) -> list[list[tuple[float, float, bool]]]:
+    """For each source the merges it goes through: own rate of blocks, joint rate, whether it wins ties."""
+    waiting = [(rate, i) for i, rate in enumerate(rates)]
+    heapq.heapify(waiting)
+    above: dict[int, tuple[float, float, bool, int]] = {}
+    joint = len(rates)
+    while len(waiting) > 1:
+        (a, i), (b, j) = heapq.heappop(waiting), heapq.heappop(waiting)
+        above[i], above[j] = (a, a + b, True, joint), (b, a + b, False, joint)
+        heapq.heappush(waiting, (a + b, joint))
+        joint += 1
+    found = []
+    for i in range(len(rates)):
+        steps = []
+        while i in above:
+            *step, i = above[i]
+            steps.append(tuple(step))
+        found.append(steps)
+    return found
 
 
-def schedule(parts: dict) -> dict:
-    """For each source the slots of its blocks within one period, earliest deadline first."""
-    period = sum(parts.values())
-    slots: dict = {k: [] for k in parts}
-    names = sorted(parts, key=str)
-    released: list[tuple[int, int, int]] = []
-    coming = [(0, n, 0) for n in range(len(names))]
-    for now in range(period):
-        while coming and coming[0][0] <= now:
-            _, n, i = heapq.heappop(coming)
-            heapq.heappush(released, (-(-(i + 1) * period // parts[names[n]]), n, i))
-        _, n, i = heapq.heappop(released)
-        slots[names[n]].append(now)
-        if i + 1 < parts[names[n]]:
-            heapq.heappush(coming, ((i + 1) * period // parts[names[n]], n, i + 1))
-    return slots
+def slot(block: Column, steps: Column) -> Column:
+    """The slot in the whole mixture of a source's ``block``, counted from 0, after its merges."""
+
+    def merged(place: Column, step: Column) -> Column:
+        middle = (place + 0.5) * step["joint"] / step["own"]
+        # Ties count as ties although rates are rounded.
+        return F.when(step["first"], F.ceil(middle * (1 - 1e-12)) - 1).otherwise(F.floor(middle * (1 + 1e-12))).cast("long")
+
+    return F.aggregate(steps, block.cast("long"), merged)
 
 
 def mix(docs: DataFrame, weights: dict | None = None, source: str = "source") -> DataFrame:
@@ -65,13 +65,13 @@ def mix(docs: DataFrame, weights: dict | None = None, source: str = "source") ->
     """
     spark = docs.sparkSession
     size = F.length(F.coalesce("text", F.lit(""))) + 1
-    found = {r[0]: (r[1], r[2]) for r in docs.groupBy(source).agg(F.count("*"), F.sum(size)).limit(PERIOD + 1).collect()}
-    parts = whole_parts({k: weights[k] if weights else chars ** DAMPING for k, (_, chars) in found.items()}) if found else {}
-    slots = schedule(parts) if found else {}
-    longest = max((chars / parts[k] for k, (_, chars) in found.items()), default=0)
+    found = [tuple(r) for r in docs.groupBy(source).agg(F.count("*"), F.sum(size)).collect()]
+    wanted = [float(weights[k]) if weights else chars ** DAMPING for k, _, chars in found]
+    blocks = [min(BLOCK_CHARS, chars) for _, _, chars in found]
+    longest = max((chars / w for (_, _, chars), w in zip(found, wanted)), default=0)
     # Square roots of the row counts: neither the groups nor their number outgrow one task.
     plan = spark.createDataFrame(
-        [(i, k, int(n ** 0.5) + 1, chars, max(chars, int(longest * parts[k]))) for i, (k, (n, chars)) in enumerate(found.items())],
+        [(i, k, int(n ** 0.5) + 1, chars, max(chars, int(longest * w))) for i, ((k, n, chars), w) in enumerate(zip(found, wanted))],
         "_no int, _source string, _groups int, _chars long, _quota long")
     own = [c for c in docs.columns if c not in ("mix_slot", "mix_pass")]
     sized = (docs.select(*own, size.cast("long").alias("_size"), F.xxhash64(*own).alias("_key"))
@@ -82,14 +82,13 @@ def mix(docs: DataFrame, weights: dict | None = None, source: str = "source") ->
     offsets = (sized.groupBy("_no", "_group").agg(F.sum("_size").alias("_sum"))
                .select("_no", "_group", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset")))
     within = Window.partitionBy("_no", "_group").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
-    table = spark.createDataFrame([(i, slots[k]) for i, k in enumerate(found)], "_no int, _slots array<int>")
+    table = spark.createDataFrame(
+        list(zip(range(len(found)), blocks, merges([w / b for w, b in zip(wanted, blocks)]))),
+        "_no int, _block_chars long, _steps array<struct<own: double, joint: double, first: boolean>>")
     placed = (sized.join(offsets, ["_no", "_group"])
               .withColumn("_start", F.col("_offset") + F.coalesce(F.sum("_size").over(within), F.lit(0)))
               .join(F.broadcast(table), "_no"))
     last = F.greatest(F.floor((F.col("_quota") - F.col("_start") - 1) / F.col("_chars")), F.lit(0))
-    block = F.floor((F.col("_start") + F.col("mix_pass") * F.col("_chars")) / BLOCK_CHARS)
-    in_period = F.size("_slots").cast("long")
+    block = F.floor((F.col("_start") + F.col("mix_pass") * F.col("_chars")) / F.col("_block_chars"))
     return (placed.withColumn("mix_pass", F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long"))))
-            .withColumn("_block", block)
-            .select(*own, (F.floor(F.col("_block") / in_period) * PERIOD
-                           + F.get("_slots", (F.col("_block") % in_period).cast("int"))).alias("mix_slot"), "mix_pass"))
+            .select(*own, slot(block, F.col("_steps")).alias("mix_slot"), "mix_pass"))

@@ -157,13 +157,30 @@ def test_packing_keeps_limits_and_every_token(spark):
     assert all((demands[bins == b].sum(axis=0) <= [10, 3, 10]).all() for b in set(bins))
 
 
-def test_schedule_stays_within_one_block():
-    parts = mixing.whole_parts({"a": 0.31, "b": 5e-5, "c": 0.42, None: 0.27}, 1000)
-    slots = mixing.schedule(parts)
-    assert sorted(s for of in slots.values() for s in of) == list(range(1000))
-    for name, of in slots.items():
-        done = np.cumsum(np.isin(np.arange(1000), of))
-        assert (abs(done - np.arange(1, 1001) * parts[name] / 1000) < 1).all()
+def test_schedule_stays_within_one_block(spark):
+    shares = [0.31, 5e-5, 0.42, 0.26995]
+    steps = spark.createDataFrame(list(enumerate(mixing.merges(shares))), "source int, steps array<struct<own: double, joint: double, first: boolean>>")
+    blocks = steps.join(spark.range(1000).withColumnRenamed("id", "block"))
+    found = blocks.select("source", mixing.slot(F.col("block"), F.col("steps")).alias("slot")).filter("slot < 1000").collect()
+    assert sorted(r.slot for r in found) == list(range(1000))
+    for source, share in enumerate(shares):
+        done = np.cumsum(np.isin(np.arange(1000), [r.slot for r in found if r.source == source]))
+        assert (abs(done - np.arange(1, 1001) * share) < 1).all()
+
+
+def test_small_sources_get_their_exact_weight(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_CHARS", 5_000)
+    # Twenty sources of equal size, and one with a single short document that is due ten times.
+    docs = table(spark, ["x" * 9_999] * 200 + ["y" * 9], source=[f"s{i % 20}" for i in range(200)] + ["tiny"])
+    out = mixing.mix(docs, {f"s{i}": 1 for i in range(20)} | {"tiny": 0.001}).select("source", "mix_slot").collect()
+    places = sorted(r.mix_slot for r in out if r.source == "tiny")
+    last = max(r.mix_slot for r in out)
+    assert len(places) == 10 and max(np.diff([0, *places, last])) <= 0.15 * last
+
+
+def test_more_sources_than_ten_thousand(spark):
+    docs = spark.range(10_050).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"), F.col("id").cast("string").alias("source"))
+    assert mixing.mix(docs).select("mix_slot").distinct().count() == 10_050
 
 
 def test_mixture_reaches_its_weights_and_keeps_all(spark):
