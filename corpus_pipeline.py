@@ -32,13 +32,16 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def weighted_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of small sources until all sources have their target weights."""
-    return mixing.mix(docs).select(*docs.columns)
+    """Repeat documents of small sources until all sources have their target weights.
+
+    ``mix_slot`` and ``mix_pass`` give the order in which to read the mixture.
+    """
+    return mixing.mix(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every span of every document in a training sequence."""
-    return packing.packed_documents(docs, vocabulary_path(TRAINING_VOCABULARY))
+    """Place every span of every document in a training sequence, in the order of the mixture."""
+    return packing.packed_documents(docs, vocabulary_path(TRAINING_VOCABULARY), ["mix_slot", "mix_pass"])
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -53,12 +53,14 @@ def dot_product_packing(demands: np.ndarray, limits: np.ndarray) -> np.ndarray:
     return bins
 
 
-def pack(pieces: DataFrame, order: list[str], tokens: str = "length", loss_tokens: str = "loss_tokens",
+def pack(pieces: DataFrame, order: list[str] | None = None, tokens: str = "length", loss_tokens: str = "loss_tokens",
          max_tokens: int = MAX_TOKENS, max_segments: int = MAX_SEGMENTS, max_loss_tokens: int = MAX_TOKENS) -> DataFrame:
     """``pieces`` plus ``sequence_id`` and ``offset``, the place of each piece in its sequence.
 
-    Pieces are dealt out evenly by a hash of ``order``, columns that tell them apart and
-    also fix the result when a task runs again. Full pieces need no search.
+    Pieces are packed in windows of the order in which they come, and sequence ids follow
+    that order. With ``order``, columns that tell them apart, they are first dealt out
+    evenly by a hash of these, which also fixes the result when a task runs again. Full
+    pieces need no search.
     """
     schema = StructType([*pieces.schema]).add("sequence_id", "long", False).add("offset", "long", False)
     limits = np.array([max_tokens, max_segments, max_loss_tokens], np.float64)
@@ -70,6 +72,8 @@ def pack(pieces: DataFrame, order: list[str], tokens: str = "length", loss_token
         bins = np.empty(len(length), np.int64)
         bins[full] = np.arange(full.sum())
         bins[~full] = full.sum() + dot_product_packing(demands[~full], limits)
+        _, earliest, bins = np.unique(bins, return_index=True, return_inverse=True)
+        bins = np.argsort(np.argsort(earliest))[bins]
         by_bin = np.argsort(bins, kind="stable")
         ends = np.cumsum(length[by_bin])
         starts = ends - length[by_bin]
@@ -91,8 +95,9 @@ def pack(pieces: DataFrame, order: list[str], tokens: str = "length", loss_token
         if sum(map(len, held)):
             yield placed(pa.Table.from_batches(held), following)[0]
 
-    return (pieces.repartition(F.xxhash64(*order)).sortWithinPartitions(F.xxhash64(*order), *order)
-            .mapInArrow(run, schema))
+    if order:
+        pieces = pieces.repartition(F.xxhash64(*order)).sortWithinPartitions(F.xxhash64(*order), *order)
+    return pieces.mapInArrow(run, schema)
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, max_tokens: int = MAX_TOKENS) -> DataFrame:
@@ -122,10 +127,16 @@ def token_pieces(docs: DataFrame, vocabulary: str, max_tokens: int = MAX_TOKENS)
                     "ids_crc32", "doc_tokens"))
 
 
-def packed_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
+def packed_documents(docs: DataFrame, vocabulary: str, order: list[str] | None = None) -> DataFrame:
     """Every span of every document with its sequence and offset; all tokens of plain text bear loss.
 
-    Repeated rows are packed as often as they occur; an empty table gives no rows.
+    With ``order``, columns of ``docs``, sequences follow that order and hold documents
+    that are near each other in it; otherwise documents are mixed at random. Repeated rows
+    are packed as often as they occur; an empty table gives no rows.
     """
+    if order:
+        # Texts are dealt out before they are tokenized: the ranges are found by a look at all rows.
+        docs = (docs.select("doc_id", "text", *order).repartitionByRange(*order)
+                .sortWithinPartitions(*order, "doc_id", F.xxhash64("text")))
     pieces = token_pieces(docs, vocabulary).withColumn("loss_tokens", F.col("length"))
-    return pack(pieces, ["doc_id", "start", "ids_crc32"]).drop("loss_tokens")
+    return pack(pieces, None if order else ["doc_id", "start", "ids_crc32"]).drop("loss_tokens")

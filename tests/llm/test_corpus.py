@@ -192,6 +192,27 @@ def test_mixture_reaches_its_weights_and_keeps_all(spark):
     assert sorted(r[0] for r in out.filter("source = 'big'").select("doc_id").collect()) == list(range(300))
 
 
+def test_sequences_follow_the_mixture(spark):
+    docs = table(spark, [prose(i, 100) for i in range(600)] + [prose(-1, 40)], source=["big"] * 600 + ["small"])
+    mixed = mixing.mix(docs, {"big": 1, "small": 0.02})
+    order = {(r.doc_id, r.mix_pass): r.mix_slot for r in mixed.collect()}
+    assert sum(i == 600 for i, _ in order) > 5
+    before, packing.WINDOW = packing.WINDOW, 50
+    try:
+        out = packing.packed_documents(mixed, BYTE_BPE, ["mix_slot", "mix_pass"]).collect()
+    finally:
+        packing.WINDOW = before
+    assert len(out) == len(order)
+    copies = [r.sequence_id for r in out if r.doc_id == 600]
+    assert len(set(copies)) == len(copies)
+    slots = defaultdict(list)
+    for r in out:
+        if r.doc_id < 600:
+            slots[r.sequence_id].append(order[r.doc_id, 0])
+    middles = [np.mean(slots[i]) for i in sorted(slots)]
+    assert np.corrcoef(middles, np.arange(len(middles)))[0, 1] > 0.9
+
+
 def test_neighbours_against_all_pairs(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((40, 16))
