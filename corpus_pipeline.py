@@ -27,8 +27,8 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
-    return near_duplicates.keep_first(docs)
+    """Keep one document of each group linked by a similarity of 0.8 or more."""
+    return near_duplicates.keep_first(docs, percent=80)
 
 
 def weighted_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ of coordinates propose groups of documents; the full shingle sets decide.
 
 from __future__ import annotations
 
+from math import ceil, log
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,14 +20,25 @@ from ledgerspark.llm.text import map_texts, shingles
 from ledgerspark.session import ensure_checkpoint_dir
 
 WIDTH = 5
-# At a similarity of 0.85, all bands miss a pair with a probability of 2 in 100,000.
-BANDS, ROWS = 28, 7
 MIN_SIMILARITY_PERCENT = 85
+# Probability that all bands miss a pair that just reaches the similarity.
+MISSED = 2e-5
+# Bands get as many rows as this allows: more rows propose fewer pairs that aren't similar.
+MAX_COORDINATES = 256
 # A group beyond either size is compared in pairs of blocks, each block in as many tasks as there are blocks.
 BLOCK_DOCS, BLOCK_CHARS = 2_000, 32_000_000
 
 
-def signature(found: np.ndarray, coordinates: int = BANDS * ROWS) -> np.ndarray:
+def bands_and_rows(percent: int) -> tuple[int, int]:
+    """How many bands of how many coordinates find pairs of this similarity."""
+    similarity = min(percent, 99) / 100
+    shape, rows = (0, 0), 1
+    while (bands := ceil(log(MISSED) / log(1 - similarity ** rows))) * rows <= MAX_COORDINATES or rows == 1:
+        shape, rows = (bands, rows), rows + 1
+    return shape
+
+
+def signature(found: np.ndarray, coordinates: int) -> np.ndarray:
     """Smallest rank of a shingle under each turn of the second permutation."""
     circle = found * np.uint64(0xD6E8FEB86659FD93)
     circle ^= circle >> np.uint64(32)
@@ -44,16 +57,17 @@ def signature(found: np.ndarray, coordinates: int = BANDS * ROWS) -> np.ndarray:
     return out
 
 
-def band_keys(found: np.ndarray) -> np.ndarray:
+def band_keys(found: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """One 64-bit key for each band, distinct between bands."""
-    key = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in signature(found).reshape(BANDS, ROWS).T.astype(np.uint64):
+    key = np.arange(1, bands + 1, dtype=np.uint64)
+    for column in signature(found, bands * rows).reshape(bands, rows).T.astype(np.uint64):
         key = (key ^ (key >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + column
     return key.view(np.int64)
 
 
-def sketches(docs: DataFrame) -> DataFrame:
+def sketches(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """``doc_id, n_shingles, set_hash, bands`` of every row; texts without words have no bands."""
+    shape = bands_and_rows(percent)
 
     def start():
         def of(texts: list) -> dict:
@@ -61,7 +75,7 @@ def sketches(docs: DataFrame) -> DataFrame:
             return {"n_shingles": [len(s) for s in sets],
                     "set_hash": [np.uint64(xxh3_64_intdigest(s.tobytes())).astype(np.int64) for s in sets],
                     "n_chars": [len(t or "") for t in texts],
-                    "bands": [band_keys(s) if len(s) else [] for s in sets]}
+                    "bands": [band_keys(s, *shape) if len(s) else [] for s in sets]}
 
         return of
 
@@ -112,7 +126,7 @@ def linked_groups(sets: list[np.ndarray], percent: int = MIN_SIMILARITY_PERCENT)
     return root
 
 
-def confirmed_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
+def confirmed_links(docs: DataFrame, groups: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """Links ``a, b`` within candidate ``groups`` (``node, component, n_chars``), confirmed on full shingle sets.
 
     A group goes to one task, or, if large, to one task for each pair of its blocks.
@@ -127,24 +141,24 @@ def confirmed_links(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         nodes = group["node"].to_numpy()
-        root = linked_groups([shingles(t, WIDTH) for t in group["text"]])
+        root = linked_groups([shingles(t, WIDTH) for t in group["text"]], percent)
         return pd.DataFrame({"a": nodes, "b": nodes[root]})
 
     return (placed.join(texts, "node").groupBy("component", "one", "two")
             .applyInPandas(lambda g: link(g[g["text"].notna()]), "a bigint, b bigint").filter("a <> b"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` of every row of ``docs`` (``doc_id`` an integer, ``text``).
 
     Documents are linked if their sets of distinct five-word shingles reach a Jaccard
-    similarity of 0.85; a component is everything reachable and is named by its smallest
+    similarity of ``percent`` / 100; a component is everything reachable and is named by its smallest
     ``doc_id``, the one that is kept. Texts without words are linked with nothing. Rows
     that share a ``doc_id`` count as one document. A row without ``doc_id`` can't name a
     component: it is kept and its component is null. An empty table gives no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    found = sketches(docs).checkpoint()
+    found = sketches(docs, percent).checkpoint()
     usable = found.filter(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     # Equal sets are one node, named by its smallest document.
     nodes = usable.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("node"))
@@ -154,7 +168,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     proposed = first.join(shared, "band").select(F.col("node").alias("a"), "b")
     candidates = components(proposed)
     chars = member.filter("doc_id = node").groupBy("node").agg(F.max("n_chars").alias("n_chars"))
-    links = confirmed_links(docs, candidates.join(chars, "node"))
+    links = confirmed_links(docs, candidates.join(chars, "node"), percent)
     copies = member.filter("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     grouped = components(links.unionByName(copies))
     joined = found.select("doc_id", "n_shingles").join(grouped, found["doc_id"] == grouped["node"], "left")
@@ -163,10 +177,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                          F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def keep_first(docs: DataFrame) -> DataFrame:
+def keep_first(docs: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """``docs`` without the documents that repeat or resemble one with a smaller ``doc_id``.
 
     Rows of one ``doc_id`` all stay or all go.
     """
-    dropped = near_duplicates(docs).filter(~F.col("kept")).select("doc_id").distinct()
+    dropped = near_duplicates(docs, percent).filter(~F.col("kept")).select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

@@ -67,7 +67,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document and whether it is the one to keep."""
-    return near_duplicates.near_duplicates(documents(spark, data_dir))
+    return near_duplicates.near_duplicates(documents(spark, data_dir), percent=85)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

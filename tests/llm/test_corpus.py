@@ -269,6 +269,18 @@ def test_near_duplicates_against_all_pairs(spark):
         assert [r.n_shingles for r in out] == [len(s) for s in sets]
 
 
+def test_similarity_to_drop_at_can_be_chosen(spark):
+    words = prose(7, 200, 10**6).split()
+    # Four changed words far apart: 176 of 216 shingles in common, a similarity of 0.81.
+    near = [f"new{i}" if i in (20, 60, 100, 140) else w for i, w in enumerate(words)]
+    docs = table(spark, [" ".join(words), " ".join(near)])
+    assert near_duplicates.keep_first(docs, percent=85).count() == 2
+    assert [r.doc_id for r in near_duplicates.keep_first(docs, percent=80).collect()] == [0]
+    for percent in (50, 80, 85, 95):
+        bands, rows = near_duplicates.bands_and_rows(percent)
+        assert (1 - (percent / 100) ** rows) ** bands <= 2e-5
+
+
 def test_quality_counts_and_verdicts(spark):
     plain = [prose(i, 80) for i in range(60)]
     odd = [" ".join(f"{w}***" for w in prose(99, 80).split()), "a b c d e f g h " * 9, "x y\nx y\n \n z #$"]
