@@ -16,14 +16,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PROJECTIONS, FIRST_PROJECTIONS = 64, 24
+PROJECTIONS = 128
 DATA_BLOCK, QUERY_BLOCK = 32_768, 1_024
 # Queries that go through the arrays together.
 TOGETHER = 8
 # Half a window's width, relative to the distance that must still be found.
 REACH = 1.0
-# Standard deviations below the expected collisions at that distance: about 90 % of such vectors pass, and nearly all nearer ones.
-SLACK = 1.3
+# Standard deviations below the expected collisions at that distance: about 97 % of such vectors pass, and nearly all nearer ones.
+SLACK = 1.9
 
 
 class ProjectionIndex:
@@ -49,7 +49,7 @@ class ProjectionIndex:
     def collisions(self, centres: np.ndarray, half: np.ndarray) -> np.ndarray:
         """For each query (row of ``centres``) and vector the number of windows that hold the vector.
 
-        ``half`` is half the width of a query's windows. Uses as many arrays as ``centres`` has columns.
+        ``half`` is half the width of a query's windows.
         """
         count = np.zeros((len(centres), len(self.vectors)), np.uint8)
         shifted, inside = np.empty(count.shape, np.uint16), np.empty(count.shape, bool)
@@ -69,7 +69,7 @@ class ProjectionIndex:
         scale = np.sqrt(self.longest / (queries ** 2).sum(axis=1))
         centres = (queries * scale[:, None]) @ self.axes[:, :-1].T
         # First the vectors that collide most within narrow windows: they bound the distance to look within.
-        narrow = self.collisions(centres[:, :FIRST_PROJECTIONS], np.full(len(queries), 0.5 * sqrt(self.longest)))
+        narrow = self.collisions(centres, np.full(len(queries), 0.5 * sqrt(self.longest)))
         narrow[own] = 0
         place = max(0, narrow.shape[1] - 4 * k)
         first, least = [], np.zeros(len(queries))
