@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 EMAIL = r"(?<![\w.+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
 IBAN = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
-PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)"
 IP = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)"
 DATE = r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![/-]?\w)"
+# Ten digits after +1. Elsewhere a space ends a number whose last groups are joined by dots or hyphens. One with
+# spaces throughout ends before an address or a date, but can't be told from a plain number that follows.
+PHONE = (r"(?<![\w+])\+(?:1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})"
+         rf"(?:[ .-]?\d{{2,4}}(?:[.-]\d{{2,4}}){{1,3}}|(?:(?! (?:{IP}|{DATE}))[ .-]?\d{{2,4}}){{2,4}}))(?!\w)")
 CARD = r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)"
 PERSONAL = "|".join([EMAIL, IBAN, PHONE, IP, DATE, CARD])
 # The Gregorian calendar repeats after 400 years = 189 * 773 days; day numbers are permuted within such a cycle.

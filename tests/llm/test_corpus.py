@@ -69,6 +69,16 @@ def test_pseudonyms_keep_format_links_and_decoys(spark):
     assert out[2] == texts[2] and "555" not in out[3] and "10.0.0.1" not in out[3]
 
 
+def test_phone_numbers_end_before_the_next_value(spark):
+    phones = ["+1 (826) 555-4081", "+1 826 555 4081", "+48 600 700 800", "+49 30 1234-5678"]
+    after = ["190.137.223.204", "2024-05-12", "12.05.2024"]
+    texts = [*phones, *after, *(f"{p} {x}" for p in phones for x in after), "+1 (826) 555-4081 42", "+49 30 1234-5678 42"]
+    out = dict(zip(texts, (r.text for r in pseudonyms.pseudonymize(table(spark, texts), "k").orderBy("doc_id").collect())))
+    assert all(out[x] != x for x in phones + after)
+    assert all(out[f"{p} {x}"] == f"{out[p]} {out[x]}" for p in phones for x in after)
+    assert all(out[f"{p} 42"] == f"{out[p]} 42" for p in (phones[0], phones[3]))
+
+
 def test_permutations_never_merge_values(spark):
     days = spark.range(3000).select(F.date_format(F.date_from_unix_date(F.col("id").cast("int")), "yyyy-MM-dd").alias("v"))
     assert days.select(pseudonyms.date(F.col("v"), "k")).distinct().count() == 3000
