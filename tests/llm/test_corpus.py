@@ -202,6 +202,14 @@ def test_mixture_reaches_its_weights_and_keeps_all(spark):
     assert sorted(r[0] for r in out.filter("source = 'big'").select("doc_id").collect()) == list(range(300))
 
 
+def test_loss_bearing_tokens_have_their_own_limit(spark):
+    # Ten pieces would fit by length, but only two by the tokens that bear loss.
+    pieces = spark.range(40).selectExpr("id", "10L as length", "IF(id < 20, 9L, 0L) as loss_tokens").coalesce(1)
+    sums = packing.pack(pieces, ["id"], max_tokens=100, max_loss_tokens=20).groupBy("sequence_id").agg(
+        F.sum("length").alias("tokens"), F.sum("loss_tokens").alias("loss")).collect()
+    assert all(r.tokens <= 100 and r.loss <= 20 for r in sums) and len(sums) == 10
+
+
 def test_sequences_follow_the_mixture(spark):
     docs = table(spark, [prose(i, 100) for i in range(600)] + [prose(-1, 40)], source=["big"] * 600 + ["small"])
     mixed = mixing.mix(docs, {"big": 1, "small": 0.02})
