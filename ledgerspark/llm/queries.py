@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import (boilerplate, fertility, language, mixing, near_duplicates, neighbours, packing, pseudonyms,
-                             token_trees, warc)
+from ledgerspark.llm import (boilerplate, fertility, fill_in_middle, language, licenses, mixing, near_duplicates,
+                             neighbours, packing, pseudonyms, token_trees, warc)
 from ledgerspark.llm.tokens import vocabulary_path
 from ledgerspark.session import run_folder
 from ledgerspark.sources.tables import read_table
@@ -73,3 +73,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base counts, token measures and the verdict for every document."""
     return fertility.verdicts(documents(spark, data_dir), vocabulary_path(PROSE_VOCABULARY)).drop("text_hash")
+
+
+def middles_moved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's fill-in-the-middle text was made, with digests of it and of the text restored from it."""
+    out = fill_in_middle.transform(documents(spark, data_dir))
+
+    def digest(text: Column) -> Column:
+        return F.sha2(text.cast("binary"), 256)
+
+    return out.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                      digest(fill_in_middle.restore(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices of every document."""
+    return licenses.scan(documents(spark, data_dir))
