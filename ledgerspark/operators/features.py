@@ -41,6 +41,11 @@ def daily_profile(facts: DataFrame) -> DataFrame:
         F.min("balance").alias("day_min_balance"),
         F.max("balance").alias("day_max_balance"),
     ))
+    return day_context(day)
+
+
+def day_context(day: DataFrame) -> DataFrame:
+    """Daily totals of accounts with trailing sums, the previous active day, month totals and the range of balances."""
     w_acc = Window.partitionBy("account_id").orderBy(_ud())
     ud = _ud()
     w_month = Window.partitionBy("account_id", F.year("transaction_date"), F.month("transaction_date"))
@@ -174,9 +179,12 @@ def velocity_series(facts: DataFrame) -> DataFrame:
                         (s7 - p7).cast(TOTAL).alias("velocity"))
 
 
-def enrich_transactions(facts: DataFrame) -> DataFrame:
-    """Every fact with the full feature set, from one daily profile and one join."""
-    df = balance_change_cols(_with_profile(facts))
+def enrich_transactions(facts: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+    """Every fact with the full feature set, from one daily profile and one join.
+
+    With ``profile`` given, only facts of its days are returned.
+    """
+    df = balance_change_cols(_with_profile(facts) if profile is None else facts.join(profile, KEY))
     cal = calendar_columns(F.col("transaction_date"))
     a = F.abs(F.col("amount")).cast(MONEY)
     return df.select(

@@ -81,12 +81,9 @@ def fit_boosted(train: DataFrame, **overrides) -> GBTRegressionModel | None:
         if n < MIN_ROWS:
             return None
         # every boosting round runs several Spark jobs: keep tasks no smaller than ~20k rows
-        parts = max(1, min(data.rdd.getNumPartitions(), n // 20_000))
-        if parts != data.rdd.getNumPartitions():
-            data = data.repartition(parts).cache()
         params = dict(GBT_PARAMS)
         params.update(overrides)
-        return GBTRegressor(featuresCol="features", labelCol="label", **params).fit(data)
+        return GBTRegressor(featuresCol="features", labelCol="label", **params).fit(data.coalesce(max(1, n // 20_000)))
     finally:
         data.unpersist()
 
@@ -96,6 +93,7 @@ def predict(model: GBTRegressionModel, rows: DataFrame) -> DataFrame:
 
 
 def regression_metrics(scored: DataFrame) -> DataFrame:
+    """Errors of scored rows; R squared is null where all labels are equal."""
     y, p = F.col("label").cast("double"), F.col("prediction")
     scored = scored.select(y.alias("label"), p.alias("prediction"))
     y, p = F.col("label"), F.col("prediction")
@@ -106,7 +104,7 @@ def regression_metrics(scored: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_samples"),
         F.round(F.avg(F.abs(y - p)), 2).alias("mae"),
         F.round(F.avg(F.abs(y - p) / F.greatest(F.abs(y), F.lit(1e-9))), 6).alias("mape"),
-        F.round(1 - F.sum((y - p) ** 2) / F.sum((y - F.lit(mean_y)) ** 2), 6).alias("r2"))
+        F.round(1 - F.try_divide(F.sum((y - p) ** 2), F.sum((y - F.lit(mean_y)) ** 2)), 6).alias("r2"))
 
 
 def feature_importance(spark: SparkSession, model: GBTRegressionModel) -> DataFrame:

@@ -7,7 +7,7 @@ account is bounded by categories, merchants, weekdays or calendar months.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.calendar import day_name
@@ -99,15 +99,42 @@ def weekday_patterns(facts: DataFrame) -> DataFrame:
                     mean_half_up(F.col("total_spend"), F.col("tx_count")).alias("avg_spend")))
 
 
-def balance_timeline(facts: DataFrame, q: float = 0.9) -> DataFrame:
-    """Balance per fact, marking income and expenses at or above the account's
-    exact percentile of expense size (linear interpolation).
+# Amounts below 10**12 cents are three digits to this base.
+DIGIT = 10_000
+
 
-    ``percentile`` keeps a value-to-count map per group with partial
-    aggregation, so its state grows with distinct amounts, not rows.
+def expense_percentile(facts: DataFrame, q: float) -> DataFrame:
+    """Exact percentile of each account's expense sizes, with linear interpolation.
+
+    The wanted ranks are found digit by digit: a histogram over the first digit tells in
+    which of at most 10,000 bins a rank lies, the next one refines that bin alone. So no
+    task holds an account's amounts, however many there are.
     """
-    thr = (_exp(facts).groupBy("account_id")
-           .agg(F.percentile(F.col("a").cast("double"), F.lit(q)).alias("threshold")))
+    cents = _exp(facts).select("account_id", (F.col("a") * 100).cast("long").alias("bin"))
+    levels = [cents.groupBy("account_id", "bin").agg(F.count(F.lit(1)).alias("n"))]
+    for _ in range(2):
+        levels.append(levels[-1].groupBy("account_id", F.floor(F.col("bin") / DIGIT).alias("bin")).agg(F.sum("n").alias("n")))
+    at = (F.sum("n") - 1) * F.lit(q)
+    wanted = (levels[-1].groupBy("account_id").agg(at.alias("at"))
+              .select("account_id", "at", F.explode(F.array_distinct(F.array(F.floor("at"), F.ceil("at")))).alias("rank"))
+              .withColumns({"left": F.col("rank"), "prefix": F.lit(0).cast("long")}))
+    up_to = Window.partitionBy("account", "rank").orderBy("bin")
+    for level in reversed(levels):
+        bins = level.select(F.col("account_id").alias("account"), "bin", "n")
+        here = wanted.join(bins, F.col("account_id").eqNullSafe(F.col("account")) & (F.floor(F.col("bin") / DIGIT) == F.col("prefix")))
+        before = F.sum("n").over(up_to) - F.col("n")
+        wanted = (here.withColumn("left", F.col("left") - before).filter("left >= 0 and left < n")
+                  .select("account_id", "at", "rank", "left", F.col("bin").alias("prefix")))
+    value = F.col("prefix") / 100
+    low, high = F.min(value), F.max(value)
+    at = F.first("at")
+    between = (F.ceil(at) - at) * low + (at - F.floor(at)) * high
+    return wanted.groupBy("account_id").agg(F.when(low == high, low).otherwise(between).alias("threshold"))
+
+
+def balance_timeline(facts: DataFrame, q: float = 0.9) -> DataFrame:
+    """Balance per fact, marking income and expenses at or above the account's exact percentile of expense size."""
+    thr = expense_percentile(facts, q)
     marker = (F.when((F.col("is_expense") == 1) & (F.abs("amount") >= F.col("threshold")), "large_expense")
               .when((F.col("is_expense") == 0) & (F.col("amount") > 0), "income"))
     return (facts.join(thr, "account_id", "left")
@@ -179,6 +206,67 @@ def bi_measures(facts: DataFrame) -> DataFrame:
                     sr.alias("savings_rate"), mom.alias("mom_pct"))
 
 
+CUBE_KEY = ["currency", "account_id", "category_code", "year", "month"]
+
+
+def measure_cube(facts: DataFrame) -> DataFrame:
+    """The spending measures for every grouping by account, category and time.
+
+    Facts are first reduced to one row per account, category and month; all twelve
+    groupings come from one aggregation over these. Amounts are never added across
+    currencies. ``mom_change_pct`` compares a group with itself a calendar month before.
+    """
+    cells = (facts.groupBy("currency", "account_id", "category_code", F.year("transaction_date").alias("year"),
+                           F.month("transaction_date").alias("month"))
+             .agg(F.sum(expense_abs()).alias("e"), F.sum(income_abs()).alias("i"), F.count(F.lit(1)).alias("n")))
+    owners, times = [[], ["account_id"], ["category_code"], ["account_id", "category_code"]], [[], ["year"], ["year", "month"]]
+    groups = [[F.col(c) for c in ("currency", *who, *when)] for who in owners for when in times]
+    totals = cells.groupingSets(groups, *CUBE_KEY).agg(
+        F.grouping_id().alias("grouping"), F.coalesce(money_sum(F.col("e")), _zero()).alias("expenses"),
+        F.coalesce(money_sum(F.col("i")), _zero()).alias("income"), F.sum("n").alias("transaction_count"),
+        F.count_distinct("account_id").alias("active_accounts"), F.grouping("month").alias("whole"))
+    w = (Window.partitionBy("grouping", "currency", "account_id", "category_code")
+         .orderBy(F.col("year") * 12 + F.col("month")).rangeBetween(-1, -1))
+    before = F.max("expenses").over(w)
+    change = F.coalesce(ratio_half_up(F.col("expenses") - before, before, 4, times=100), F.lit(0).cast("decimal(18,4)"))
+    saved = F.coalesce(ratio_half_up(F.col("income") - F.col("expenses"), F.col("income"), 4, times=100), F.lit(0).cast("decimal(18,4)"))
+    return totals.select(*CUBE_KEY, "expenses", "income", "transaction_count", "active_accounts", saved.alias("savings_rate"),
+                         F.when(F.col("whole") == 0, change).alias("mom_change_pct"))
+
+
+COPY_KEY = ["account_id", "transaction_date", "amount", "balance", "description_clean"]
+
+
+def cash_flow_statement(facts: DataFrame) -> DataFrame:
+    """Income, spending and transfers per account and month, reconciled with the balances.
+
+    A transaction that several statements report counts once: of equal facts, the n-th of
+    one statement is the n-th of another. ``unexplained`` is what the balance moved beyond
+    the month's transactions, a sign of missing statements.
+    """
+    occurrence = F.row_number().over(Window.partitionBy("load_id", *COPY_KEY).orderBy("raw_id"))
+    once = facts.withColumn("_n", occurrence).groupBy(*COPY_KEY, "_n").agg(
+        F.min("raw_id").alias("raw_id"), F.min_by("category_code", "raw_id").alias("category_code"))
+    transfer, amount = F.coalesce(F.col("category_code") == "TRANSFER", F.lit(False)), F.col("amount")
+
+    def total(rows) -> Column:
+        return F.coalesce(money_sum(F.when(rows, F.abs(amount))), _zero())
+
+    place = F.struct("transaction_date", "raw_id")
+    months = once.groupBy("account_id", F.year("transaction_date").alias("year"), F.month("transaction_date").alias("month")).agg(
+        total(~transfer & (amount > 0)).alias("income"), total(~transfer & (amount < 0)).alias("spending"),
+        total(transfer & (amount > 0)).alias("transfers_in"), total(transfer & (amount < 0)).alias("transfers_out"),
+        F.max_by("balance", place).cast(TOTAL).alias("closing_balance"),
+        F.min_by(F.col("balance") - amount, place).cast(TOTAL).alias("first"))
+    w = Window.partitionBy("account_id").orderBy("year", "month")
+    opening = F.when(F.row_number().over(w) == 1, F.col("first")).otherwise(F.lag("closing_balance").over(w))
+    months = months.withColumn("opening_balance", opening)
+    unexplained = (F.col("closing_balance") - F.col("opening_balance") - F.col("income") + F.col("spending")
+                   - F.col("transfers_in") + F.col("transfers_out"))
+    return months.select("account_id", "year", "month", "opening_balance", "income", "spending", "transfers_in", "transfers_out",
+                         "closing_balance", unexplained.cast(TOTAL).alias("unexplained"))
+
+
 def expense_matrix(facts: DataFrame) -> DataFrame:
     """Year by month matrix; the pivot values are listed, so no extra pass finds them."""
     base = facts.select("account_id", F.year("transaction_date").alias("year"),

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.functions.rules import CategoryDim, RuleSet
 from ledgerspark.sources.tables import read_table
 
 
-def facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "mart_facts")
+def facts(spark: SparkSession, data_dir: str, exclude_transfers: bool = False) -> DataFrame:
+    """All facts; transfers between accounts are neither income nor expense and can be left out."""
+    found = read_table(spark, data_dir, "mart_facts")
+    return found.filter(~F.col("category_code").eqNullSafe("TRANSFER")) if exclude_transfers else found
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ import uuid
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ledgerspark.operators import features as feat
 from ledgerspark.operators import forecast as fc
@@ -25,7 +24,7 @@ from ledgerspark.plans.common import facts
 from ledgerspark.plans.warehouse import lit_ts, now_utc, version_tag
 from ledgerspark.schemas import TOTAL
 from ledgerspark.session import ensure_checkpoint_dir, shared_root
-from ledgerspark.sources.tables import read_table
+from ledgerspark.sources.tables import read_table, stored_parquet
 
 UTC = dt.timezone.utc
 RUNS_SCHEMA = ("model_version string, kind string, path string, created_at timestamp, n_samples bigint, "
@@ -46,10 +45,7 @@ class ModelStore:
         df.write.mode("append").parquet(f"{self.root}/runs")
 
     def runs(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/runs")
-        except AnalysisException:
-            return None
+        return stored_parquet(self.spark, f"{self.root}/runs")
 
     def newest(self, kind: str) -> str | None:
         runs = self.runs()
@@ -190,16 +186,20 @@ def fit_and_save_seasonal(store: ModelStore, stats: DataFrame, version: str) ->
     fc.fit_seasonal(stats).write.parquet(path)
     store.record(dict(model_version=version, kind="seasonal", path=path, created_at=now_utc(), n_samples=None,
                       categories=None, first_period=None, last_period=None, mae=None, mape=None, r2=None,
-                      training_key=None))
+                      training_key=training_key(stats)))
     return store.spark.read.parquet(path)
 
 
-def seasonal_params(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_params(spark: SparkSession, data_dir: str, stats: DataFrame | None = None) -> DataFrame:
+    """The newest saved series models, fitted and saved when there are none.
+
+    With ``stats`` given, only models that were fitted to exactly these rows will do.
+    """
     store = ModelStore(spark, data_dir)
     path = store.newest("seasonal")
-    if path:
+    if path and (stats is None or store.training_key(path) == training_key(stats)):
         return spark.read.parquet(path)
-    return fit_and_save_seasonal(store, _stats(spark, data_dir), version_tag(now_utc()))
+    return fit_and_save_seasonal(store, _stats(spark, data_dir) if stats is None else stats, version_tag(now_utc()))
 
 
 def seasonal_forecast(spark: SparkSession, data_dir: str, n_months: int = 3) -> DataFrame:
@@ -213,26 +213,23 @@ def forecast_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.forecast_seed(_stats(spark, data_dir), training_set(spark, data_dir))
 
 
-def _boosted_forecast(spark, data_dir, n_months):
-    model, path = boosted_model(spark, data_dir)
+def recursive_forecast(spark: SparkSession, data_dir: str, n_months: int = 3, retrain: bool = True) -> DataFrame:
+    """The next months of every account and category, each month feeding the next.
+
+    A model that was trained on other rows than today's is replaced first. Without
+    ``retrain`` the newest one serves as it is, for the categories that it knows.
+    """
     train = _materialized_training_set(spark, data_dir)
+    model, path = boosted_model(spark, data_dir, train if retrain else None)
     if model is None:
-        return None
-    index = trained_categories(spark, path)
-    return fc.recursive_forecast(model, fc.forecast_seed(_stats(spark, data_dir), train), index, n_months)
-
-
-def recursive_forecast(spark: SparkSession, data_dir: str, n_months: int = 3) -> DataFrame:
-    out = _boosted_forecast(spark, data_dir, n_months)
-    if out is None:
         return _empty(spark, "account_id bigint, category_code string, forecast_month date, "
                              "predicted_spend decimal(18,2)")
-    return out
+    return fc.recursive_forecast(model, fc.forecast_seed(_stats(spark, data_dir), train), trained_categories(spark, path), n_months)
 
 
 def blend_forecasts(spark: SparkSession, data_dir: str, n_months: int = 3) -> DataFrame:
     boosted = recursive_forecast(spark, data_dir, n_months)
-    seasonal = fc.seasonal_forecast(seasonal_params(spark, data_dir), n_months)
+    seasonal = fc.seasonal_forecast(seasonal_params(spark, data_dir, _stats(spark, data_dir)), n_months)
     return fc.blend(boosted, seasonal)
 
 
@@ -266,6 +263,6 @@ def forecast_next_months(spark: SparkSession, data_dir: str, n_months: int = 3)
     """Predict-only job: newest models, three months per account and category,
     added to the forecast table of the model store."""
     ensure_checkpoint_dir(spark)
-    boosted = recursive_forecast(spark, data_dir, n_months)
+    boosted = recursive_forecast(spark, data_dir, n_months, retrain=False)
     seasonal = fc.seasonal_forecast(seasonal_params(spark, data_dir), n_months, fc.account_origins(_stats(spark, data_dir)))
     return ModelStore(spark, data_dir).save_forecasts(fc.with_bounds(boosted, seasonal), version_tag(now_utc()))

@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, Window
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.rules import CategoryDim, RuleSet
@@ -21,6 +20,7 @@ from ledgerspark.operators import statements as st
 from ledgerspark.plans.warehouse import Warehouse, lit_ts, now_utc
 from ledgerspark.schemas import STAGED_ROWS
 from ledgerspark.session import ensure_checkpoint_dir
+from ledgerspark.sources.tables import stored_parquet
 
 
 def number_rows(parsed: DataFrame, files: DataFrame, last_id: int) -> DataFrame:
@@ -86,6 +86,21 @@ def staged_rows_of(parsed: DataFrame, inserted_at: dt.datetime) -> DataFrame:
     return df.select(*[cols[f.name].cast(f.dataType).alias(f.name) for f in STAGED_ROWS.fields])
 
 
+def last_raw_id(wh: Warehouse, part: str) -> int:
+    """The largest ``raw_id`` outside ``part``, in staging or the facts; all rows are read for it only once."""
+    known = stored_parquet(wh.spark, wh.path("raw_ids"))
+    if known is None:
+        found = [wh.read(t, exclude_part=part).agg(F.max("raw_id")).first()[0] or 0 for t in ("staged_rows", "mart_facts")]
+        _keep_last_id(wh, "before", max(found))
+        return max(found)
+    return known.filter(F.col("part") != part).agg(F.max("last_id")).first()[0]
+
+
+def _keep_last_id(wh: Warehouse, part: str, last_id: int) -> None:
+    row = wh.spark.createDataFrame([(last_id,)], "last_id bigint")
+    row.coalesce(1).write.mode("overwrite").parquet(wh.path(f"raw_ids/part={part}"))
+
+
 def stage_files(wh: Warehouse, docs: DataFrame, part: str, accounts: DataFrame,
                 run_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """Stage one batch of landing files, quarantine rejected lines and audit every file.
@@ -93,8 +108,9 @@ def stage_files(wh: Warehouse, docs: DataFrame, part: str, accounts: DataFrame,
     Returns the staged rows written and the audit.
     """
     chosen, parsed, rejects, audit = parse_batch(docs, wh.read("load_log", exclude_part=part), accounts)
-    last_id = wh.read("staged_rows", exclude_part=part).agg(F.max("raw_id")).first()[0] or 0
+    last_id = last_raw_id(wh, part)
     staged = wh.write_part("staged_rows", staged_rows_of(number_rows(parsed, chosen, last_id), run_at), part)
+    _keep_last_id(wh, part, staged.agg(F.max("raw_id")).first()[0] or last_id)
     wh.write_part("rejects", rejects.withColumn("quarantined_at", lit_ts(run_at)), part)
     # audit rows last: staged rows of this part become visible only now
     audit_rows = audit.select(
@@ -140,10 +156,4 @@ def refresh_aggregates(wh: Warehouse, since: dt.datetime) -> DataFrame:
 
 def stored(wh: Warehouse, name: str) -> bool:
     """Whether a table was written before; any error but a missing path is raised."""
-    try:
-        wh.table(name)
-        return True
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
+    return stored_parquet(wh.spark, wh.path(name)) is not None

@@ -17,7 +17,7 @@ from ledgerspark.plans import forecasting, ingest
 from ledgerspark.plans import mart as mart_plans
 from ledgerspark.plans.common import dim, rules
 from ledgerspark.plans.sqltext import EXP, INC, mean2, money
-from ledgerspark.plans.warehouse import Warehouse, lit_ts, now_utc, version_tag
+from ledgerspark.plans.warehouse import Warehouse, lit_ts, now_utc, part_name, version_tag
 from ledgerspark.session import ensure_checkpoint_dir, run_folder
 from ledgerspark.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def build_fact_table(spark: SparkSession, data_dir: str, warehouse_root: str | N
     """Insert facts for staged rows not yet in the mart; rerunning inserts nothing twice."""
     wh = _warehouse(spark, data_dir, "build_fact_table", warehouse_root)
     run_at = now_utc()
-    written = ingest.build_facts(wh, f"run-{run_at:%Y%m%d%H%M%S%f}", rules(spark, data_dir), dim(spark, data_dir),
+    written = ingest.build_facts(wh, part_name("run", run_at), rules(spark, data_dir), dim(spark, data_dir),
                                  run_at)
     return written.select(*FACT_COLUMNS)
 
@@ -80,7 +80,7 @@ def load_retrain_forecast(spark: SparkSession, data_dir: str, warehouse_root: st
     """
     wh = _warehouse(spark, data_dir, "load_retrain_forecast", warehouse_root)
     started = now_utc()
-    ingest.ingest_files(wh, read_table(spark, data_dir, "statement_docs"), f"run-{started:%Y%m%d%H%M%S}",
+    ingest.ingest_files(wh, read_table(spark, data_dir, "statement_docs"), part_name("run", started),
                         rules(spark, data_dir), dim(spark, data_dir), read_table(spark, data_dir, "accounts"), run_at=started)
     ingest.refresh_aggregates(wh, started)
     no_account = F.lit(-2**63)  # joins and groups in pandas would lose a null key
@@ -306,7 +306,7 @@ def ledger_refresh(spark: SparkSession, data_dir: str, warehouse_root: str | Non
     wh = _warehouse(spark, data_dir, "ledger_refresh", warehouse_root)
     started = now_utc()
     r, d = rules(spark, data_dir), dim(spark, data_dir)
-    part = f"run-{started:%Y%m%d%H%M%S}"
+    part = part_name("run", started)
     stages: list[DataFrame] = []
 
     def stage(name: str, df: DataFrame | None, error: str | None = None) -> None:

@@ -13,9 +13,9 @@ from ledgerspark.session import run_folder
 from ledgerspark.sources.tables import read_table
 
 
-def monthly_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each account earned, spent and saved each month."""
-    return op.monthly_cashflow(facts(spark, data_dir))
+def monthly_cashflow(spark: SparkSession, data_dir: str, exclude_transfers: bool = False) -> DataFrame:
+    """What each account earned, spent and saved each month, transfers between accounts included by default."""
+    return op.monthly_cashflow(facts(spark, data_dir, exclude_transfers))
 
 
 def monthly_spending(spark, data_dir):
@@ -26,8 +26,8 @@ def month_over_month(spark, data_dir):
     return op.month_over_month(op.monthly_spending(facts(spark, data_dir)))
 
 
-def daily_spending(spark, data_dir):
-    return op.daily_spending(facts(spark, data_dir))
+def daily_spending(spark, data_dir, exclude_transfers: bool = False):
+    return op.daily_spending(facts(spark, data_dir, exclude_transfers))
 
 
 def closing_balances(spark, data_dir):
@@ -78,20 +78,30 @@ def balance_timeline(spark, data_dir):
     return rp.balance_timeline(facts(spark, data_dir))
 
 
-def savings_rate(spark, data_dir):
-    return rp.savings_rate(facts(spark, data_dir))
+def savings_rate(spark, data_dir, exclude_transfers: bool = False):
+    return rp.savings_rate(facts(spark, data_dir, exclude_transfers))
 
 
-def summary_report(spark, data_dir):
-    return rp.summary_report(facts(spark, data_dir))
+def summary_report(spark, data_dir, exclude_transfers: bool = False):
+    return rp.summary_report(facts(spark, data_dir, exclude_transfers))
 
 
 def category_deep_dive(spark, data_dir, category: str = "GROCERIES"):
     return rp.category_deep_dive(facts(spark, data_dir), category)
 
 
-def bi_measures(spark, data_dir):
-    return rp.bi_measures(facts(spark, data_dir))
+def bi_measures(spark, data_dir, exclude_transfers: bool = False):
+    return rp.bi_measures(facts(spark, data_dir, exclude_transfers))
+
+
+def measure_cube(spark, data_dir, exclude_transfers: bool = False):
+    """The spending measures for every grouping by account, category and time."""
+    return rp.measure_cube(facts(spark, data_dir, exclude_transfers))
+
+
+def cash_flow_statement(spark, data_dir):
+    """Income, spending and transfers per account and month, reconciled with the balances."""
+    return rp.cash_flow_statement(facts(spark, data_dir))
 
 
 def expense_matrix(spark, data_dir):
@@ -102,8 +112,8 @@ def amount_histogram(spark, data_dir):
     return rp.amount_histogram(facts(spark, data_dir))
 
 
-def income_sources(spark, data_dir):
-    return rp.income_sources(facts(spark, data_dir))
+def income_sources(spark, data_dir, exclude_transfers: bool = False):
+    return rp.income_sources(facts(spark, data_dir, exclude_transfers))
 
 
 def approx_large_expense_threshold(spark, data_dir):
@@ -290,6 +300,43 @@ SELECT f.raw_id, f.account_id, f.transaction_date, f.balance, t.threshold,
 FROM mart_facts f LEFT JOIN t ON f.account_id = t.account_id
 """
 
+MEASURE_CUBE_SQL = f"""
+WITH f AS (SELECT currency, account_id, category_code, year(transaction_date) AS year, month(transaction_date) AS month, is_expense, amount
+           FROM mart_facts),
+g AS (SELECT currency, account_id, category_code, year, month, grouping(account_id, category_code, year, month) AS kind, grouping(month) AS whole,
+             coalesce(sum({EXP}), 0) AS e, coalesce(sum({INC}), 0) AS i, count(*) AS n, count(DISTINCT account_id) AS a
+      FROM f GROUP BY GROUPING SETS (
+        (currency), (currency, year), (currency, year, month),
+        (currency, account_id), (currency, account_id, year), (currency, account_id, year, month),
+        (currency, category_code), (currency, category_code, year), (currency, category_code, year, month),
+        (currency, account_id, category_code), (currency, account_id, category_code, year), (currency, account_id, category_code, year, month))),
+p AS (SELECT g.*, b.e AS before FROM g LEFT JOIN g b ON g.whole = 0 AND b.kind = g.kind AND b.currency = g.currency
+        AND b.account_id IS NOT DISTINCT FROM g.account_id AND b.category_code IS NOT DISTINCT FROM g.category_code
+        AND b.year * 12 + b.month = g.year * 12 + g.month - 1)
+SELECT currency, account_id, category_code, year, month, {money("e")} AS expenses, {money("i")} AS income, n AS transaction_count,
+       a AS active_accounts, coalesce({ratio("i - e", "i", 4, 100)}, 0) AS savings_rate,
+       CASE WHEN whole = 0 THEN coalesce({ratio("e - before", "before", 4, 100)}, 0) END AS mom_change_pct
+FROM p
+"""
+
+CASH_FLOW_STATEMENT_SQL = f"""
+WITH n AS (SELECT *, row_number() OVER (PARTITION BY load_id, account_id, transaction_date, amount, balance, description_clean
+                                        ORDER BY raw_id) AS nth FROM mart_facts),
+u AS (SELECT * FROM n QUALIFY row_number() OVER (PARTITION BY account_id, transaction_date, amount, balance, description_clean, nth
+                                                 ORDER BY raw_id) = 1),
+m AS (SELECT account_id, year(transaction_date) AS year, month(transaction_date) AS month,
+             coalesce(sum(amount) FILTER (amount > 0 AND category_code <> 'TRANSFER'), 0) AS income,
+             coalesce(-sum(amount) FILTER (amount < 0 AND category_code <> 'TRANSFER'), 0) AS spending,
+             coalesce(sum(amount) FILTER (amount > 0 AND category_code = 'TRANSFER'), 0) AS transfers_in,
+             coalesce(-sum(amount) FILTER (amount < 0 AND category_code = 'TRANSFER'), 0) AS transfers_out,
+             arg_max(balance, (transaction_date, raw_id)) AS closing, arg_min(balance - amount, (transaction_date, raw_id)) AS first
+      FROM u GROUP BY 1, 2, 3),
+o AS (SELECT *, coalesce(lag(closing) OVER (PARTITION BY account_id ORDER BY year, month), first) AS opening FROM m)
+SELECT account_id, year, month, {money("opening")} AS opening_balance, {money("income")} AS income, {money("spending")} AS spending,
+       {money("transfers_in")} AS transfers_in, {money("transfers_out")} AS transfers_out, {money("closing")} AS closing_balance,
+       {money("closing - opening - income + spending - transfers_in + transfers_out")} AS unexplained FROM o
+"""
+
 _MONTHLY_TOTALS = f"""
 SELECT account_id, year(transaction_date) AS year, month(transaction_date) AS month,
        year(transaction_date) * 12 + month(transaction_date) AS p,

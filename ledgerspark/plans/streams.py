@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.mart import month_changes
-from ledgerspark.plans import ingest
+from ledgerspark.plans.aggregates import Aggregates
 from ledgerspark.plans.common import dim, rules
 from ledgerspark.plans.statements import STAGED_COLUMNS
-from ledgerspark.plans.warehouse import Warehouse, now_utc
+from ledgerspark.plans.warehouse import Warehouse
 from ledgerspark.schemas import MART_FACTS, STATEMENT_DOCS
 from ledgerspark.session import ensure_checkpoint_dir, run_folder
 from ledgerspark.sources.tables import read_table, table_path
 from ledgerspark.streaming import daily as daily_stream
+from ledgerspark.streaming.features import current_features
 from ledgerspark.streaming.statements import catch_up, run_until_done, start_statement_ingest
 
 
@@ -35,12 +36,11 @@ def stream_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_statements")
     wh = Warehouse(spark, data_dir, f"{root}/warehouse")
     r, d, accounts = rules(spark, data_dir), dim(spark, data_dir), read_table(spark, data_dir, "accounts")
-    started = now_utc()
     for _ in range(2):  # first run, then a restart over the same checkpoint
         q = start_statement_ingest(table_stream(spark, data_dir, "statement_docs", STATEMENT_DOCS),
                                    wh, f"{root}/checkpoint", r, d, accounts)
         run_until_done(q)
-    ingest.refresh_aggregates(wh, started)
+    Aggregates(wh).refresh()
     return wh.appended_rows("staged_rows").select(*STAGED_COLUMNS)
 
 
@@ -54,9 +54,24 @@ def stream_mart_refresh(spark: SparkSession, data_dir: str, warehouse_root: str
     run_until_done(start_statement_ingest(
         table_stream(spark, data_dir, "statement_docs", STATEMENT_DOCS), wh, f"{wh.root}/checkpoint", rules(spark, data_dir),
         dim(spark, data_dir), read_table(spark, data_dir, "accounts"), refresh=True))
-    if not ingest.stored(wh, "monthly_spending"):  # no file has arrived yet
-        ingest.refresh_aggregates(wh, now_utc())
-    return month_changes(wh.table("monthly_spending"))
+    return month_changes(Aggregates(wh).monthly())
+
+
+def stream_transaction_features(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Give each landing statement's transactions their spending features as they arrive.
+
+    The full feature set is stored for every new fact, and again for earlier ones that a
+    late statement reaches. Returns the spending features of all rows that the stream loaded.
+    """
+    ensure_checkpoint_dir(spark)
+    wh = Warehouse(spark, data_dir, warehouse_root or run_folder(spark, "stream_transaction_features"))
+    run_until_done(start_statement_ingest(
+        table_stream(spark, data_dir, "statement_docs", STATEMENT_DOCS), wh, f"{wh.root}/checkpoint", rules(spark, data_dir),
+        dim(spark, data_dir), read_table(spark, data_dir, "accounts"), features=True))
+    loaded = wh.appended_rows("staged_rows").select("raw_id", "line_no")
+    return current_features(wh).join(loaded, "raw_id").select(
+        "load_id", "line_no", "account_id", "transaction_date", "rolling_7d_spend", "rolling_30d_spend", "spending_velocity",
+        "monthly_category_share")
 
 
 def stream_daily_spending(spark: SparkSession, data_dir: str) -> DataFrame:

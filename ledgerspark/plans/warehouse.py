@@ -11,13 +11,13 @@ writes harmless.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ledgerspark.schemas import TABLES
-from ledgerspark.sources.tables import read_table
+from ledgerspark.sources.tables import read_table, stored_parquet
 
 
 class Warehouse:
@@ -25,17 +25,16 @@ class Warehouse:
         self.spark = spark
         self.seed_dir = seed_dir
         self.root = root.rstrip("/")
+        # Rows of the last part written to each table, counted while it was written.
+        self.written: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def appended(self, name: str, exclude_part: str | None = None) -> DataFrame | None:
         """Rows of all appended parts (optionally without one part), with a ``part`` column."""
-        try:
-            df = self.spark.read.option("basePath", self.path(name)).parquet(f"{self.path(name)}/part=*")
-        except AnalysisException:
-            return None
-        if exclude_part is not None:
+        df = stored_parquet(self.spark, f"{self.path(name)}/part=*", self.path(name))
+        if df is not None and exclude_part is not None:
             df = df.filter(F.col("part") != exclude_part)
         return df
 
@@ -70,15 +69,16 @@ class Warehouse:
         return out
 
     def rebuilt(self, name: str) -> DataFrame | None:
-        """The newest complete version of a table that was rebuilt, if any."""
-        try:
-            versions = self.spark.read.parquet(f"{self.path(name)}-rebuilt")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        """The rows of the newest complete version of a table that was rebuilt, if any."""
+        newest = self.version(name)
+        if newest is None:
             return None
-        newest = versions.agg(F.max("version")).first()[0]
-        return versions.filter(F.col("version") == newest).select(*TABLES[name].names)
+        return self.spark.read.schema(TABLES[name]).parquet(f"{self.path(name)}-rebuilt/version={newest}")
+
+    def version(self, name: str) -> str | None:
+        """The newest complete version of a table that was rebuilt, if any."""
+        versions = stored_parquet(self.spark, f"{self.path(name)}-rebuilt")
+        return versions and versions.agg(F.max("version")).first()[0]
 
     def rebuild(self, name: str, df: DataFrame, version: str) -> DataFrame:
         """Store a complete new version of a table; earlier versions stay for readers that have begun."""
@@ -99,7 +99,9 @@ class Warehouse:
     def write_part(self, name: str, df: DataFrame, part: str) -> DataFrame:
         """Write one part (replacing an earlier attempt of the same part) and read it back."""
         target = f"{self.path(name)}/part={part}"
-        df.write.mode("overwrite").parquet(target)
+        written = Observation()
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
+        self.written[name] = written.get["rows"]
         reader = self.spark.read
         if name in TABLES:
             reader = reader.schema(TABLES[name])
@@ -121,6 +123,11 @@ def now_utc() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
+def part_name(prefix: str, ts: dt.datetime) -> str:
+    """A name for the part of one run; two runs never share it, even within a second."""
+    return f"{prefix}-{ts:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def version_tag(ts: dt.datetime) -> str:
     return ts.strftime("%Y%m%d_%H%M")
 

@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from ledgerspark.functions.money import expense_abs, income_abs
 from ledgerspark.schemas import TOTAL
+from ledgerspark.sources.tables import stored_parquet
 
 KEY = ["account_id", "spend_date"]
 
@@ -34,16 +34,14 @@ def daily_totals(facts: DataFrame) -> DataFrame:
 def merge_days(spark: SparkSession, table: str, changed: DataFrame) -> None:
     """Replace the changed days in ``table``, rewriting only their months."""
     changed = changed.withColumn("month", F.trunc("spend_date", "month"))
-    try:
-        current = spark.read.parquet(table)
+    current, merged = stored_parquet(spark, table), changed
+    if current is not None:
         months = changed.select("month").distinct()
         kept = (current.join(F.broadcast(months), "month", "left_semi")
                 .join(changed.select(*KEY), KEY, "left_anti"))
         merged = kept.unionByName(changed)
         # cut lineage: the merged months are read from the table about to be overwritten
         merged = merged.checkpoint(eager=True)
-    except AnalysisException:
-        merged = changed
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(table))
 

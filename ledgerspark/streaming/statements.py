@@ -17,17 +17,23 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerspark.functions.rules import CategoryDim, RuleSet
 from ledgerspark.operators import mart as mart_op
 from ledgerspark.plans import ingest
+from ledgerspark.plans.aggregates import Aggregates
 from ledgerspark.plans.warehouse import Warehouse, lit_ts, now_utc
+from ledgerspark.streaming.features import store_features
 
 
 def start_statement_ingest(stream: DataFrame, wh: Warehouse, checkpoint: str, rules: RuleSet,
                            dim: CategoryDim, accounts: DataFrame, available_now: bool = True,
                            processing_time: str | None = None, query_name: str | None = None,
-                           refresh: bool = False) -> StreamingQuery:
+                           refresh: bool = False, features: bool = False) -> StreamingQuery:
     """Start ingesting a stream of landing files (``path, modification_time, length, content``).
 
-    With ``refresh``, every batch also brings the stored monthly and daily aggregates up to date.
+    With ``refresh``, every batch also brings the stored monthly and daily aggregates up to
+    date; with ``features``, it stores the features of its facts and mends earlier ones.
     """
+    aggregates = Aggregates(wh)
+    if refresh or features:
+        aggregates.refresh()  # the facts from before this stream
 
     def batch(df: DataFrame, batch_id: int) -> None:
         part = f"stream-{batch_id}"
@@ -37,8 +43,10 @@ def start_statement_ingest(stream: DataFrame, wh: Warehouse, checkpoint: str, ru
         # of the batch overwrites the same part
         facts = mart_op.fact_rows(staged, rules, dim).withColumn("created_at", lit_ts(run_at))
         wh.write_part("mart_facts", facts.select(*wh.read("mart_facts").columns), part)
-        if refresh:
-            ingest.refresh_aggregates(wh, run_at)
+        if refresh or features:
+            aggregates.refresh(rewritten=part)
+        if features:
+            store_features(aggregates, part, batch_id)
 
     w = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     if query_name:
@@ -64,8 +72,7 @@ def catch_up(stream: DataFrame, wh: Warehouse, checkpoint: str, rules: RuleSet,
 
     Pass a stream built with ``archive_dir`` to move processed files away.
     """
-    started = now_utc()
     loads = wh.appended_rows("load_log").select("load_id").distinct().checkpoint()  # as before this run
     run_until_done(start_statement_ingest(stream, wh, checkpoint, rules, dim, accounts, available_now=True))
-    ingest.refresh_aggregates(wh, started)
+    Aggregates(wh).refresh()
     return wh.appended_rows("staged_rows").join(loads, "load_id", "left_anti")
