@@ -179,6 +179,27 @@ def summary_report(facts: DataFrame) -> DataFrame:
                     "max_expense", "top_category", "latest_balance", "n_categories", "n_months"))
 
 
+def account_digest(days: DataFrame, monthly: DataFrame, new_facts: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """One row per account: what came in, its totals so far, its largest category and next month's forecast.
+
+    ``days`` and ``monthly`` are the stored aggregates; no account may be null.
+    """
+    totals = days.groupBy("account_id").agg(F.max("transaction_date").alias("last_date"), money_sum(F.col("day_spend")).alias("total_expenses"),
+                                            money_sum(F.col("day_income")).alias("total_income"))
+    top = (monthly.groupBy("account_id", "category_code").agg(F.sum("total_spend").alias("t"))
+           .groupBy("account_id").agg(F.min_by("category_code", F.struct(-F.col("t"), F.col("category_code"))).alias("top_category")))
+    added = new_facts.groupBy("account_id").agg(F.count(F.lit(1)).alias("new_facts"))
+    # At most one entry per category.
+    ahead = forecasts.groupBy("account_id", "forecast_month").agg(
+        money_sum(F.col("predicted_spend")).alias("predicted_total"),
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("category_code", "predicted_spend")))).alias("predicted_by_category"))
+    following = ahead.groupBy("account_id").agg(F.min_by(F.struct("forecast_month", "predicted_total", "predicted_by_category"),
+                                                         "forecast_month").alias("f"))
+    return (totals.join(top, "account_id", "left").join(added, "account_id", "left").join(following, "account_id", "left")
+            .select("account_id", F.coalesce("new_facts", F.lit(0)).cast("long").alias("new_facts"), "last_date", "total_expenses",
+                    "total_income", "top_category", "f.forecast_month", "f.predicted_total", "f.predicted_by_category"))
+
+
 def category_deep_dive(facts: DataFrame, category: str = "GROCERIES", k: int = 10) -> DataFrame:
     exp = _exp(facts).filter(F.col("category_code") == F.lit(category))
     acct = exp.groupBy("account_id").agg(

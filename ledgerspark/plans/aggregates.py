@@ -43,7 +43,7 @@ class Aggregates:
     def _begin(self, bases: dict[str, DataFrame], parts: set[str]) -> None:
         name = f"{now_utc():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
         for kind, base in bases.items():
-            base.write.parquet(f"{self._path(name, kind)}/part={BASE}")
+            self.wh.counted(kind, base).write.parquet(f"{self._path(name, kind)}/part={BASE}")
         row = (name, self.wh.version("mart_facts"), sorted(parts))
         self.wh.spark.createDataFrame([row], "name string, facts_version string, parts array<string>").coalesce(1).write.mode(
             "append").parquet(self.wh.path("aggregates/sets"))
@@ -63,7 +63,7 @@ class Aggregates:
         if new:
             added = facts.filter(F.col("part").isin(*new))
             for kind, (of, _) in KINDS.items():
-                (of(added, "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                (self.wh.counted(kind, of(added, "part")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("part").parquet(self._path(name, kind)))
 
     def _merged(self, kind: str, without: str | None = None) -> DataFrame:

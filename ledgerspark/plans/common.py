@@ -15,6 +15,19 @@ def facts(spark: SparkSession, data_dir: str, exclude_transfers: bool = False) -
     return found.filter(~F.col("category_code").eqNullSafe("TRANSFER")) if exclude_transfers else found
 
 
+# Stands for a missing account where rows are joined or grouped in pandas, which would lose a null.
+NO_ACCOUNT = -2**63
+
+
+def known_account(rows: DataFrame) -> DataFrame:
+    """``rows`` with all those without an account as one account; :func:`as_stored` undoes it."""
+    return rows.withColumn("account_id", F.coalesce("account_id", F.lit(NO_ACCOUNT)))
+
+
+def as_stored(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("account_id", F.nullif("account_id", F.lit(NO_ACCOUNT)))
+
+
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staged_rows")
 

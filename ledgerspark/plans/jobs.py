@@ -10,12 +10,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.rules import CategoryDim
 from ledgerspark.operators import features as feat
 from ledgerspark.operators import forecast as fc
 from ledgerspark.operators import mart as mart_op
+from ledgerspark.operators import reports as rp
 from ledgerspark.plans import forecasting, ingest
 from ledgerspark.plans import mart as mart_plans
-from ledgerspark.plans.common import dim, rules
+from ledgerspark.plans.aggregates import Aggregates
+from ledgerspark.plans.common import as_stored, dim, known_account, rules
 from ledgerspark.plans.sqltext import EXP, INC, mean2, money
 from ledgerspark.plans.warehouse import Warehouse, lit_ts, now_utc, part_name, version_tag
 from ledgerspark.session import ensure_checkpoint_dir, run_folder
@@ -71,37 +74,56 @@ def reprocess_mart(spark: SparkSession, data_dir: str, warehouse_root: str | Non
     return mart_op.moved_facts(before, after)
 
 
-def load_retrain_forecast(spark: SparkSession, data_dir: str, warehouse_root: str | None = None,
-                          n_months: int = 3) -> DataFrame:
-    """End-to-end run: load new statements, retrain all models on every fact, store and return the next months' forecasts.
+def _load_statements(wh: Warehouse, data_dir: str, started: dt.datetime) -> str:
+    """Stage new statement files, add their facts and bring the aggregates up to date; returns the part written."""
+    spark, part = wh.spark, part_name("run", started)
+    ingest.ingest_files(wh, read_table(spark, data_dir, "statement_docs"), part, rules(spark, data_dir), dim(spark, data_dir),
+                        read_table(spark, data_dir, "accounts"), run_at=started)
+    Aggregates(wh).refresh()
+    return part
 
-    Rows without an account count as one account. Loaded data stays if the training
-    fails; the failure is recorded in the table ``failed_trainings`` and raised.
+
+def _monthly_stats(wh: Warehouse) -> DataFrame:
+    """The base of all forecasts, from the stored monthly aggregates."""
+    return known_account(Aggregates(wh).monthly()).select(
+        "account_id", "year", "month", "category_code", (F.col("year") * 12 + F.col("month")).alias("period"), "total_spend",
+        F.col("transaction_count").alias("tx_count"), F.col("avg_transaction").alias("avg_spend"), F.col("max_transaction").alias("max_spend"))
+
+
+def _retrain_and_forecast(wh: Warehouse, started: dt.datetime, n_months: int) -> DataFrame:
+    """Train all models on every fact, store and return the next months' forecasts.
+
+    A failure is recorded in the table ``failed_trainings`` and raised.
     """
-    wh = _warehouse(spark, data_dir, "load_retrain_forecast", warehouse_root)
-    started = now_utc()
-    ingest.ingest_files(wh, read_table(spark, data_dir, "statement_docs"), part_name("run", started),
-                        rules(spark, data_dir), dim(spark, data_dir), read_table(spark, data_dir, "accounts"), run_at=started)
-    ingest.refresh_aggregates(wh, started)
-    no_account = F.lit(-2**63)  # joins and groups in pandas would lose a null key
-    stats = feat.monthly_category_stats(wh.read("mart_facts").withColumn("account_id", F.coalesce("account_id", no_account))
-                                        ).checkpoint()
+    stats = _monthly_stats(wh).checkpoint()
     train = fc.training_set(feat.monthly_ml_features(stats)).checkpoint()
-    store, version = forecasting.ModelStore(spark, wh.root), version_tag(started)
+    store, version = forecasting.ModelStore(wh.spark, wh.root), version_tag(started)
     try:
         model, path = forecasting.train_and_save(store, train, version)
         if model is None:
-            return spark.createDataFrame([], FORECAST_SCHEMA)
+            return wh.spark.createDataFrame([], FORECAST_SCHEMA)
         forecasting.record_boosted(store, version, path, train, model)
         seasonal = fc.seasonal_forecast(forecasting.fit_and_save_seasonal(store, stats, version), n_months,
                                         fc.account_origins(stats))
     except Exception as error:
-        spark.createDataFrame([(version, str(error)[:2000])], "model_version string, error string").write.mode(
+        wh.spark.createDataFrame([(version, str(error)[:2000])], "model_version string, error string").write.mode(
             "append").parquet(wh.path("failed_trainings"))
         raise
-    boosted = fc.recursive_forecast(model, fc.forecast_seed(stats, train), forecasting.trained_categories(spark, path), n_months)
-    bounded = fc.with_bounds(boosted, seasonal).withColumn("account_id", F.nullif("account_id", no_account))
-    return store.save_forecasts(bounded, version)
+    boosted = fc.recursive_forecast(model, fc.forecast_seed(stats, train), forecasting.trained_categories(wh.spark, path), n_months)
+    return store.save_forecasts(as_stored(fc.with_bounds(boosted, seasonal)), version)
+
+
+def load_retrain_forecast(spark: SparkSession, data_dir: str, warehouse_root: str | None = None,
+                          n_months: int = 3) -> DataFrame:
+    """End-to-end run: load new statements, retrain all models on every fact, store and return the next months' forecasts.
+
+    Rows without an account count as one account. Loaded data stays if the training
+    fails; the failure is recorded in the table ``failed_trainings`` and raised.
+    """
+    wh = _warehouse(spark, data_dir, "load_retrain_forecast", warehouse_root)
+    started = now_utc()
+    _load_statements(wh, data_dir, started)
+    return _retrain_and_forecast(wh, started, n_months)
 
 
 def late_statement_refresh(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
@@ -292,63 +314,87 @@ FROM mart_facts
 """
 
 
+class StageLog:
+    """What each stage of a run handled; a failed stage is recorded and the run goes on."""
+
+    SCHEMA = "stage string, rows bigint, status string, error string"
+
+    def __init__(self, wh: Warehouse):
+        self.wh, self.rows = wh, []
+
+    def done(self, stage: str, rows: int) -> None:
+        self.rows.append((stage, rows, "OK", None))
+
+    def failed(self, stage: str, error: Exception) -> None:
+        self.rows.append((stage, None, "FAILED", str(error)[:500]))
+
+    def loaded(self) -> None:
+        """The stages of loading statements, counted while they were written."""
+        for stage, table in (("staged_rows", "staged_rows"), ("load_audit", "load_log"), ("quarantined_lines", "rejects"),
+                             ("new_facts", "mart_facts"), ("monthly_rows_refreshed", "monthly")):
+            self.done(stage, self.wh.rows_written(table))
+
+    def store_reports(self, category_dim: CategoryDim, names: list[str]) -> None:
+        facts = self.wh.read("mart_facts")
+        for name in names:
+            stage, target = f"report_{name.removesuffix('_report')}", f"reports/{name}"
+            try:
+                of = getattr(rp, name, None) or getattr(mart_op, name)
+                self.wh.overwrite(target, of(facts, category_dim) if name == "category_totals" else of(facts))
+                self.done(stage, self.wh.rows_written(target))
+            except Exception as error:
+                self.failed(stage, error)
+
+    def table(self) -> DataFrame:
+        return self.wh.spark.createDataFrame(self.rows, self.SCHEMA)
+
+
 def ledger_refresh(spark: SparkSession, data_dir: str, warehouse_root: str | None = None,
                    forecast_months: int = 3) -> DataFrame:
     """End-to-end run over one warehouse: ingest new statement files (staging,
-    audit, quarantine, facts), refresh the aggregates, store every report over
+    audit, quarantine, facts), refresh the aggregates, store the main reports over
     the updated facts and forecast from the newest saved models.
 
     Reports and forecasts that fail are recorded and do not stop the run.
-    Returns one row per stage with its row count and status.
+    Returns one row per stage with the rows it wrote and its status.
     """
-    from ledgerspark.operators import reports as rp
-
     wh = _warehouse(spark, data_dir, "ledger_refresh", warehouse_root)
-    started = now_utc()
-    r, d = rules(spark, data_dir), dim(spark, data_dir)
-    part = part_name("run", started)
-    stages: list[DataFrame] = []
-
-    def stage(name: str, df: DataFrame | None, error: str | None = None) -> None:
-        if df is None:
-            stages.append(spark.range(1).select(F.lit(name).alias("stage"), F.lit(None).cast("long").alias("rows"),
-                                                F.lit("FAILED").alias("status"), F.lit(error).alias("error")))
-        else:
-            stages.append(df.groupBy().count().select(F.lit(name).alias("stage"), F.col("count").alias("rows"),
-                                                      F.lit("OK").alias("status"),
-                                                      F.lit(None).cast("string").alias("error")))
-
-    staged = ingest.ingest_files(wh, read_table(spark, data_dir, "statement_docs"), part, r, d,
-                                 read_table(spark, data_dir, "accounts"), run_at=started)
-    stage("staged_rows", staged)
-    stage("load_audit", wh.appended_rows("load_log"))
-    stage("quarantined_lines", wh.appended("rejects"))
-    stage("new_facts", wh.appended_rows("mart_facts"))
-    stage("monthly_rows_refreshed", ingest.refresh_aggregates(wh, started))
-    facts = wh.read("mart_facts")
-    for name, build in [("report_monthly_cashflow", lambda: mart_op.monthly_cashflow(facts)),
-                        ("report_category_totals", lambda: mart_op.category_totals(facts, d)),
-                        ("report_merchant_leaderboard", lambda: mart_op.merchant_leaderboard(facts)),
-                        ("report_summary", lambda: rp.summary_report(facts))]:
-        try:
-            target = wh.path(f"reports/{name}")
-            build().write.mode("overwrite").parquet(target)
-            stage(name, spark.read.parquet(target))
-        except Exception as e:  # a failing report is recorded, the run goes on
-            stage(name, None, str(e)[:500])
+    _load_statements(wh, data_dir, now_utc())
+    log = StageLog(wh)
+    log.loaded()
+    log.store_reports(dim(spark, data_dir), ["monthly_cashflow", "category_totals", "merchant_leaderboard", "summary_report"])
     try:
         model, path = forecasting.boosted_model(spark, data_dir)
         if model is None:
             raise ValueError("too little history to train a model")
-        stats = feat.monthly_category_stats(facts)
-        train = fc.training_set(feat.monthly_ml_features(stats))
-        index = forecasting.trained_categories(spark, path)
-        fcast = fc.recursive_forecast(model, fc.forecast_seed(stats, train), index, forecast_months)
-        fcast.write.mode("overwrite").parquet(wh.path("forecasts"))
-        stage("forecast_rows", spark.read.parquet(wh.path("forecasts")))
-    except Exception as e:  # model trouble is not fatal either
-        stage("forecast_rows", None, str(e)[:500])
-    out = stages[0]
-    for s in stages[1:]:
-        out = out.unionByName(s)
-    return out
+        stats = _monthly_stats(wh)
+        seed = fc.forecast_seed(stats, fc.training_set(feat.monthly_ml_features(stats)))
+        wh.overwrite("forecasts", as_stored(fc.recursive_forecast(model, seed, forecasting.trained_categories(spark, path), forecast_months)))
+        log.done("forecast_rows", wh.rows_written("forecasts"))
+    except Exception as error:  # model trouble is not fatal either
+        log.failed("forecast_rows", error)
+    return log.table()
+
+
+def full_run_digest(spark: SparkSession, data_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """End-to-end run with every report and all models trained anew; returns one digest for each account.
+
+    A failed report or training is recorded and leaves only its own columns empty. The
+    table ``run_stages`` tells what each stage wrote.
+    """
+    wh = _warehouse(spark, data_dir, "full_run_digest", warehouse_root)
+    started = now_utc()
+    part = _load_statements(wh, data_dir, started)
+    log = StageLog(wh)
+    log.loaded()
+    log.store_reports(dim(spark, data_dir), [r for r in REPORTS if r != "actual_vs_predicted"])
+    try:
+        forecasts = _retrain_and_forecast(wh, started, n_months=3)
+        log.done("forecast_rows", forecasts.count())
+    except Exception as error:
+        forecasts = spark.createDataFrame([], FORECAST_SCHEMA)
+        log.failed("forecast_rows", error)
+    wh.write_part("run_stages", log.table(), part)
+    return rp.account_digest(known_account(Aggregates(wh).days()), known_account(Aggregates(wh).monthly()),
+                             known_account(wh.appended("mart_facts").filter(F.col("part") == part)), known_account(forecasts)
+                             ).transform(as_stored)

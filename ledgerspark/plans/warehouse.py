@@ -25,8 +25,7 @@ class Warehouse:
         self.spark = spark
         self.seed_dir = seed_dir
         self.root = root.rstrip("/")
-        # Rows of the last part written to each table, counted while it was written.
-        self.written: dict[str, int] = {}
+        self._counts: dict[str, Observation] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -96,12 +95,19 @@ class Warehouse:
         finally:
             self.seed_dir = seed
 
+    def counted(self, name: str, df: DataFrame) -> DataFrame:
+        """``df``, whose rows are counted while it is written; :meth:`rows_written` tells how many they were."""
+        self._counts[name] = Observation()
+        return df.observe(self._counts[name], F.count(F.lit(1)).alias("rows"))
+
+    def rows_written(self, name: str) -> int:
+        """Rows of the last write under ``name`` by this object, 0 if there was none."""
+        return self._counts[name].get["rows"] if name in self._counts else 0
+
     def write_part(self, name: str, df: DataFrame, part: str) -> DataFrame:
         """Write one part (replacing an earlier attempt of the same part) and read it back."""
         target = f"{self.path(name)}/part={part}"
-        written = Observation()
-        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
-        self.written[name] = written.get["rows"]
+        self.counted(name, df).write.mode("overwrite").parquet(target)
         reader = self.spark.read
         if name in TABLES:
             reader = reader.schema(TABLES[name])
@@ -113,7 +119,7 @@ class Warehouse:
          .partitionBy(*cols).parquet(self.path(name)))
 
     def overwrite(self, name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(name))
+        self.counted(name, df).write.mode("overwrite").parquet(self.path(name))
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

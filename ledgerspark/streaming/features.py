@@ -13,17 +13,12 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators.features import KEY, balance_normalized_col, day_context, enrich_transactions
 from ledgerspark.plans.aggregates import Aggregates
+from ledgerspark.plans.common import as_stored, known_account
 from ledgerspark.plans.warehouse import Warehouse
 
-# Rows without an account count as one; joins would lose a null.
-NO_ACCOUNT = -2**63
 RANGE = ["acct_min_balance", "acct_max_balance"]
 
 
-def known_account(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("account_id", F.coalesce("account_id", F.lit(NO_ACCOUNT)))
-
-
 def store_features(aggregates: Aggregates, part: str, batch: int) -> None:
     """Store the features of a part's facts, and of all others that they reach, as a batch's version.
 
@@ -57,5 +52,4 @@ def current_features(wh: Warehouse) -> DataFrame:
     newest = stored.groupBy("raw_id").agg(F.max_by(F.struct(*columns), "batch").alias("f")).select("raw_id", "f.*")
     ranges = known_account(Aggregates(wh).days()).groupBy("account_id").agg(
         F.min("day_min_balance").alias(RANGE[0]), F.max("day_max_balance").alias(RANGE[1]))
-    return (newest.join(ranges, "account_id").withColumn("balance_normalized", balance_normalized_col()).drop(*RANGE)
-            .withColumn("account_id", F.nullif("account_id", F.lit(NO_ACCOUNT))))
+    return as_stored(newest.join(ranges, "account_id").withColumn("balance_normalized", balance_normalized_col()).drop(*RANGE))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import features, mart
 from ledgerspark.plans.aggregates import Aggregates
+from ledgerspark.plans.common import as_stored, known_account
 from ledgerspark.plans.warehouse import Warehouse
 from ledgerspark.schemas import MART_FACTS
-from ledgerspark.streaming.features import NO_ACCOUNT, current_features, known_account, store_features
+from ledgerspark.streaming.features import current_features, store_features
 
 
 def made_up_facts(n, seed=0):
@@ -80,7 +81,7 @@ def test_features_follow_the_batches(warehouse):
             stored.refresh(rewritten=f"b{i}")
             store_features(stored, f"b{i}", i)
     arrived = wh.appended("mart_facts").select("raw_id")
-    expected = features.enrich_transactions(known_account(wh.read("mart_facts"))).withColumn("account_id", F.nullif("account_id", F.lit(NO_ACCOUNT)))
+    expected = as_stored(features.enrich_transactions(known_account(wh.read("mart_facts"))))
     got = current_features(wh).join(arrived, "raw_id", "left_semi").select(*expected.columns)
     assert got.count() == 50
     assert rows_of(got) == rows_of(expected.join(arrived, "raw_id", "left_semi").select(*expected.columns))

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 from decimal import Decimal as D
 
+from ledgerspark.operators import forecast
 from ledgerspark.operators import forecast_store as fs
 from ledgerspark.operators import reports
 from ledgerspark.operators.mart import month_changes, monthly_spending
@@ -98,3 +99,25 @@ def test_approximate_reports_on_hand_counted_rows(spark):
     assert row.n == 100 and 89 <= row.p90 <= 91
     (row,) = reports.approx_distinct_merchants(facts).collect()
     assert row.distinct_merchants == 4
+
+
+def test_full_run_gives_each_account_its_digest(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setitem(forecast.GBT_PARAMS, "maxIter", 3)
+    before = spark.read.parquet(f"{sf0001}/mart_facts.parquet").count()
+    first = jobs.full_run_digest(spark, sf0001, scratch).collect()
+    wh = Warehouse(spark, sf0001, scratch)
+    facts = wh.read("mart_facts")
+    assert sum(r.new_facts for r in first) == facts.count() - before > 0
+    expected = {r.account_id: r for r in reports.summary_report(facts).collect()}
+    for r in first:
+        if r.account_id is not None:
+            e = expected[r.account_id]
+            assert (r.last_date, r.total_expenses, r.total_income, r.top_category) == (e.last_date, e.total_expenses, e.total_income, e.top_category)
+        if r.predicted_total is not None:
+            assert r.predicted_total == sum(r.predicted_by_category.values())
+    assert any(r.predicted_total is not None for r in first)
+    stages = wh.appended("run_stages").collect()
+    assert {r.status for r in stages} == {"OK"} and {r.stage: r.rows for r in stages}["new_facts"] == facts.count() - before
+    again = jobs.full_run_digest(spark, sf0001, scratch).collect()
+    assert all(r.new_facts == 0 for r in again)
+    assert sorted((str(r.account_id), r.total_expenses) for r in again) == sorted((str(r.account_id), r.total_expenses) for r in first)
