@@ -6,6 +6,7 @@ All texts, numbers and addresses here are made up for the tests.
 import base64
 import hashlib
 import random
+import re
 import zlib
 from collections import defaultdict
 
@@ -69,14 +70,27 @@ def test_pseudonyms_keep_format_links_and_decoys(spark):
     assert out[2] == texts[2] and "555" not in out[3] and "10.0.0.1" not in out[3]
 
 
-def test_phone_numbers_end_before_the_next_value(spark):
-    phones = ["+1 (826) 555-4081", "+1 826 555 4081", "+48 600 700 800", "+49 30 1234-5678"]
-    after = ["190.137.223.204", "2024-05-12", "12.05.2024"]
-    texts = [*phones, *after, *(f"{p} {x}" for p in phones for x in after), "+1 (826) 555-4081 42", "+49 30 1234-5678 42"]
+def test_every_value_is_replaced_next_to_every_other(spark):
+    """All values here are made up or published examples."""
+    values = ["4111 1111 1111 1111", "4111-1111-1111-1111", "378282246310005", "3782 822463 10005", "PL61 1090 1014 0000 0712 1981 2874",
+              "PL61109010140000071219812874", "DE89 3704 0044 0532 0130 00", "+1 (826) 555-4081", "+1 826 555 4081", "+48 600 700 800",
+              "+49 30 1234-5678", "(826) 555-4081", "826-555-4081", "600 700 800", "190.137.223.204", "2001:db8::1", "fe80:0:0:0:202:b3ff:fe1e:8329",
+              "2024-05-12", "12.05.2024", "Jo.Doe@mail.example.com"]
+    rest = ["12/27", "123", "PLN", "EUR 5", "cvv", "42."]  # what may follow a value and stays
+    texts = [*values, *rest, *(f"{a} {b}" for a in values for b in values + rest)]
     out = dict(zip(texts, (r.text for r in pseudonyms.pseudonymize(table(spark, texts), "k").orderBy("doc_id").collect())))
-    assert all(out[x] != x for x in phones + after)
-    assert all(out[f"{p} {x}"] == f"{out[p]} {out[x]}" for p in phones for x in after)
-    assert all(out[f"{p} 42"] == f"{out[p]} 42" for p in (phones[0], phones[3]))
+    shape = re.compile("[0-9A-Za-z]+")
+    assert [v for v in values if out[v] == v or shape.sub("x", out[v]) != shape.sub("x", v)] == [] and [x for x in rest if out[x] != x] == []
+    wrong = [(a, b) for a in values for b in values + rest if out[f"{a} {b}"] != f"{out[a]} {out[b]}"]
+    assert not wrong
+
+
+def test_links_ignore_capitals_and_dates_stay_plausible(spark):
+    texts = ["jo@x.com", "Jo@X.com", "2001:DB8::A1", "2001:db8::a1", *(f"20{y:02}-02-28" for y in range(30)), "12:30:45", "std::ab", "1 600 700"]
+    out = [r.text for r in pseudonyms.pseudonymize(table(spark, texts), "k").orderBy("doc_id").collect()]
+    assert out[0] == out[1].lower() != texts[0] and out[1][0].isupper()
+    assert out[3] == out[2].lower() != texts[3]
+    assert all("1930" <= x[:4] <= "2029" for x in out[4:34]) and out[34:] == texts[34:]
 
 
 def test_permutations_never_merge_values(spark):
