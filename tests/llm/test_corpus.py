@@ -4,6 +4,8 @@ All texts, numbers and addresses here are made up for the tests.
 """
 
 import base64
+import glob
+import gzip
 import hashlib
 import random
 import re
@@ -153,12 +155,32 @@ def test_archives_round_trip(spark):
         data = (html or "").encode()
         assert (out[i].payload_bytes, out[i].payload_digest) == (len(data), base64.b32encode(hashlib.sha1(data).digest()).decode())
     assert {i: r.refers_to for i, r in out.items()} == {1: None, 2: 1, 3: None, 7: None, 9: 7}
-    one = warc.read_archives(spark, path).filter(F.col("record_id") == "<urn:page:3>").collect()
+    one = warc.read_archives(spark, path).filter(F.col("page_id") == "3").collect()
     assert [r.payload.decode() for r in one] == [pages[0][2]] and one[0].target_uri == "http://a/%20b"
+    every = warc.read_archives(spark, path, payload=False).collect()
+    assert len({r.record_id for r in every}) == len(pages) and all(r.payload is None for r in every)
+    text = b"".join(gzip.open(f).read() for f in glob.glob(f"{path}/*.gz"))
+    assert text.count(b"WARC-Date: 20") == len(pages) and text.count(b"WARC-Profile: ") == 2
     warc.write_pages(frame.limit(0), path + "-empty")
     assert warc.page_records(spark, path + "-empty").count() == 0
 
 
+def test_archives_from_elsewhere(spark, scratch):
+    """Made-up records, one with a broken length, in one gzip stream, plain, and mixed with our own."""
+    def record(n, length=None):
+        body = f"text {n}".encode()
+        return f"WARC/1.0\r\nWARC-Type: resource\r\nPage-ID: {n}\r\nContent-Length: {length or len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n"
+
+    everything = record(1) + record(2, "many") + record(3)
+    for name, data in {"a.warc.gz": gzip.compress(everything), "b.warc": everything, "c.warc.gz": warc.member(record(4)) + gzip.compress(record(5))}.items():
+        with open(f"{scratch}/{name}", "wb") as f:
+            f.write(data)
+    found = warc.read_archives(spark, scratch)
+    assert sorted(bytes(r.payload) for r in found.filter("record_type = 'resource'").collect()) == sorted(
+        [b"text 1", b"text 3"] * 2 + [b"text 4", b"text 5"])
+    assert found.filter("record_type = 'malformed'").count() == 2
+
+
 def test_packing_keeps_limits_and_every_token(spark):
     texts = [prose(i, random.Random(i).randint(0, 2500)) for i in range(60)] + [None]
     spans = defaultdict(list)
