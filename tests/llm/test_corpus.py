@@ -203,15 +203,25 @@ def test_packing_keeps_limits_and_every_token(spark):
     assert all((demands[bins == b].sum(axis=0) <= [10, 3, 10]).all() for b in set(bins))
 
 
-def test_schedule_stays_within_one_block(spark):
-    shares = [0.31, 5e-5, 0.42, 0.26995]
-    steps = spark.createDataFrame(list(enumerate(mixing.merges(shares))), "source int, steps array<struct<own: double, joint: double, first: boolean>>")
-    blocks = steps.join(spark.range(1000).withColumnRenamed("id", "block"))
-    found = blocks.select("source", mixing.slot(F.col("block"), F.col("steps")).alias("slot")).filter("slot < 1000").collect()
-    assert sorted(r.slot for r in found) == list(range(1000))
-    for source, share in enumerate(shares):
-        done = np.cumsum(np.isin(np.arange(1000), [r.slot for r in found if r.source == source]))
-        assert (abs(done - np.arange(1, 1001) * share) < 1).all()
+def test_every_source_stays_within_one_block():
+    rng = np.random.default_rng(1)
+    cases = [[21, 1, 125, 434, 301, 22, 68, 35], [1], [1] * 50, [1, 10_000], [3, 3, 1]]
+    cases += [[*rng.integers(1, 10 ** rng.integers(1, 4), rng.integers(1, 30)).tolist()] for _ in range(300)]
+    for blocks in cases:
+        slots, n = mixing.earliest_deadline_first(blocks), sum(blocks)
+        time = np.arange(1, n + 1)
+        for i, b in enumerate(blocks):
+            # In units of 1 / n blocks, so that nothing is rounded.
+            assert (abs(np.cumsum(slots == i) * n - time * b) < n).all()
+
+
+def test_long_mixtures_repeat_the_schedule(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_CHARS", 1_000)
+    monkeypatch.setattr(mixing, "PERIOD", 20)
+    docs = table(spark, ["x" * 499] * 900 + ["y" * 499] * 300, source=["a"] * 900 + ["b"] * 300)
+    out = mixing.mix(docs, {"a": 3, "b": 1}).orderBy("mix_slot").collect()
+    done = np.cumsum([r.source == "b" for r in out])
+    assert len(out) == 1200 and (abs(done - np.arange(1, 1201) / 4) <= 4).all()  # two documents a block
 
 
 def test_small_sources_get_their_exact_weight(spark, monkeypatch):
