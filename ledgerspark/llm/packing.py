@@ -7,7 +7,6 @@ has left, until nothing fits.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable
 
 import numpy as np
@@ -18,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerspark.llm.text import map_texts
-from ledgerspark.llm.tokens import Encoder
+from ledgerspark.llm.tokens import END_OF_TEXT, Encoder
 
-MAX_TOKENS, MAX_SEGMENTS = 2048, 64
+# So many segments that documents of a few tokens still fill a sequence.
+MAX_TOKENS, MAX_SEGMENTS = 2048, 512
 END_ID = 1
 # Pieces that are packed together; more give slightly fuller sequences for quadratically more work.
 WINDOW = 4096
@@ -103,28 +103,27 @@ def pack(pieces: DataFrame, order: list[str] | None = None, tokens: str = "lengt
 def token_pieces(docs: DataFrame, vocabulary: str, max_tokens: int = MAX_TOKENS) -> DataFrame:
     """Each document's token ids, closed by the end id, cut into spans of at most ``max_tokens``.
 
-    Columns ``doc_id, start, length, ids_crc32, doc_tokens``; the checksum is over
-    little-endian 32-bit ids. A null or empty text is a span of just the end id.
+    Columns ``doc_id, start, length, ids, doc_tokens``; ``ids`` holds the span's tokens as
+    little-endian 32-bit numbers. A null or empty text is a span of just the end id.
     """
 
     def start():
-        encoder = Encoder(vocabulary)
+        encoder = Encoder(vocabulary, END_OF_TEXT)
 
         def of(texts: list) -> dict:
-            counts, sums = [], []
+            counts, spans = [], []
             for text in texts:
                 data = np.append(encoder.encode(text or ""), END_ID).astype("<u4").tobytes()
                 counts.append(len(data) // 4)
-                sums.append([zlib.crc32(data[i:i + 4 * max_tokens]) for i in range(0, len(data), 4 * max_tokens)])
-            return {"doc_tokens": counts, "sums": sums}
+                spans.append([data[i:i + 4 * max_tokens] for i in range(0, len(data), 4 * max_tokens)])
+            return {"doc_tokens": counts, "spans": spans}
 
         return of
 
-    spans = map_texts(docs, ["doc_id"], start, {"doc_tokens": "bigint", "sums": "array<bigint>"})
+    found = map_texts(docs, ["doc_id"], start, {"doc_tokens": "bigint", "spans": "array<binary>"})
     begin = F.col("place").cast("long") * max_tokens
-    return (spans.select("doc_id", "doc_tokens", F.posexplode("sums").alias("place", "ids_crc32"))
-            .select("doc_id", begin.alias("start"), F.least(F.lit(max_tokens), F.col("doc_tokens") - begin).alias("length"),
-                    "ids_crc32", "doc_tokens"))
+    return (found.select("doc_id", "doc_tokens", F.posexplode("spans").alias("place", "ids"))
+            .select("doc_id", begin.alias("start"), (F.octet_length("ids") / 4).cast("long").alias("length"), "ids", "doc_tokens"))
 
 
 def packed_documents(docs: DataFrame, vocabulary: str, order: list[str] | None = None) -> DataFrame:
@@ -139,4 +138,4 @@ def packed_documents(docs: DataFrame, vocabulary: str, order: list[str] | None =
         docs = (docs.select("doc_id", "text", *order).repartitionByRange(*order)
                 .sortWithinPartitions(*order, "doc_id", F.xxhash64("text")))
     pieces = token_pieces(docs, vocabulary).withColumn("loss_tokens", F.col("length"))
-    return pack(pieces, None if order else ["doc_id", "start", "ids_crc32"]).drop("loss_tokens")
+    return pack(pieces, None if order else ["doc_id", "start", "ids"]).drop("loss_tokens")

@@ -52,7 +52,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every span of every document in training sequences of 2,048 tokens."""
-    return packing.packed_documents(documents(spark, data_dir), vocabulary_path(TRAINING_VOCABULARY))
+    packed = packing.packed_documents(documents(spark, data_dir), vocabulary_path(TRAINING_VOCABULARY))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

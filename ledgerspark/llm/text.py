@@ -13,6 +13,7 @@ from xxhash import xxh3_64_intdigest
 ARROW_TYPES = {
     "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(), "boolean": pa.bool_(),
     "array<bigint>": pa.list_(pa.int64()), "array<double>": pa.list_(pa.float64()),
+    "array<binary>": pa.list_(pa.binary()),
 }
 
 

@@ -21,16 +21,23 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+# The mark that ends a document in these vocabularies.
+END_OF_TEXT = {"<|endoftext|>": 50_256}
+
+
 class Encoder:
-    """Encodes whole texts; strings of special tokens are ordinary text."""
+    """Encodes whole texts; strings of tokens other than those in ``special`` are ordinary text."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: dict[str, int] | None = None):
+        self.special = special or {}
         with open(path, "rb") as f:
             self.ranks = {base64.b64decode(k): int(v) for k, v in map(bytes.split, f)}
-        self._any = tiktoken.Encoding("any", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
+        self._any = tiktoken.Encoding("any", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens=self.special)
         self._single = tiktoken.Encoding("single", pat_str=SPLIT_SINGLE_SPACED, mergeable_ranks=self.ranks,
-                                         special_tokens={})
+                                         special_tokens=self.special)
 
     def encode(self, text: str) -> np.ndarray:
         bpe = self._any if REPEATED_SPACE.search(text) else self._single
+        if any(mark in text for mark in self.special):
+            return np.array(bpe.encode(text, allowed_special="all"), np.uint32)
         return np.array(bpe.encode_ordinary(text), np.uint32)

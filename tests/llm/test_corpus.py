@@ -9,7 +9,6 @@ import gzip
 import hashlib
 import random
 import re
-import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -19,7 +18,7 @@ from tokenizers import Tokenizer
 
 from ledgerspark.llm import (boilerplate, fertility, graph, language, mixing, near_duplicates, neighbours, packing,
                              pseudonyms, token_trees, warc)
-from ledgerspark.llm.tokens import Encoder, vocabulary_path
+from ledgerspark.llm.tokens import END_OF_TEXT, Encoder, vocabulary_path
 from ledgerspark.session import run_folder
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -138,6 +137,19 @@ def test_edited_token_trees_equal_counting_anew():
             assert tree.tokens == len(encoder.encode(text))
 
 
+def test_short_documents_fill_their_sequences(spark):
+    out = packing.packed_documents(table(spark, [prose(i, 3) for i in range(3000)]), BYTE_BPE)
+    sizes = [r.n for r in out.groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()]
+    assert sum(sizes) >= 0.97 * packing.MAX_TOKENS * (len(sizes) - 1)
+
+
+def test_marks_are_single_tokens():
+    whole, encoder = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json")), Encoder(BYTE_BPE, END_OF_TEXT)
+    mark = "<|endoftext|>"
+    for text in [mark, f"first part{mark}second", f"a  {mark}  b \n{mark}{mark}", "<|endof text|>", f"x {mark} y"]:
+        assert list(encoder.encode(text)) == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_encoder_equals_the_published_tokenizer():
     whole = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
     encoder = Encoder(BYTE_BPE)
@@ -192,7 +204,7 @@ def test_packing_keeps_limits_and_every_token(spark):
     for i, text in enumerate(texts):
         ids, at = np.append(encoder.encode(text or ""), 1).astype("<u4"), 0
         for r in sorted(spans[i], key=lambda r: r.start):
-            assert (r.start, r.ids_crc32, r.doc_tokens) == (at, zlib.crc32(ids[at:at + r.length].tobytes()), len(ids))
+            assert (r.start, bytes(r.ids), r.doc_tokens) == (at, ids[at:at + r.length].tobytes(), len(ids))
             at += r.length
         assert at == len(ids)
     for members in sequences.values():
