@@ -11,13 +11,21 @@ Most patterns are plain words. Those are tested as substring searches on the
 case-folded text, which is several times faster than a regular expression on
 long descriptions; only patterns with regular-expression syntax run through
 the case-insensitive, Unicode-aware matcher. Both ignore case letter by letter.
+
+Thousands of plain words would make that expression slow to compile and to run. They
+go into one index of all words instead, which finds every one of them in a single pass
+over the text, however many there are.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass, field
+from functools import cache
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +33,8 @@ FALLBACK = "OTHER"
 NON_EXPENSE = ("INCOME", "TRANSFER")
 # Rule tables are configuration; refuse anything that is clearly data-sized.
 MAX_RULES = 20_000
+# Plain-text patterns from which on the index serves instead of one substring test each.
+MANY_WORDS = 500
 # Java regex flags: case-insensitive with Unicode case folding (so 'ż' matches 'Ż').
 FLAGS = "(?iu)"
 
@@ -70,6 +80,30 @@ def literal_of(pattern: str) -> str | None:
     return "".join(SAME_LETTER.get(c, c.lower()) for c in out) or None
 
 
+def constants(values: list[str]) -> Column:
+    """A constant array; one literal, however many values there are."""
+    return F.from_json(F.lit(json.dumps(values)), "array<string>")
+
+
+def earliest_word(words: dict[str, int], texts: pa.Array) -> pa.Array:
+    """For each text the smallest number of a word that it contains, or null."""
+    found = []
+    index = word_index(tuple(words.items()))
+    for text in texts.to_pylist():
+        found.append(min((place for _, place in index.iter(text or "")), default=None))
+    return pa.array(found, pa.int32())
+
+
+@cache
+def word_index(words: tuple[tuple[str, int], ...]) -> ahocorasick.Automaton:
+    """Built once for each Python worker."""
+    index = ahocorasick.Automaton()
+    for word, place in words:
+        index.add_word(word, place)
+    index.make_automaton()
+    return index
+
+
 def pattern_test(text: Column, folded: Column, patterns: list[str]) -> Column | None:
     """True when any pattern is found in the text, case ignored."""
     cond = None
@@ -124,6 +158,26 @@ class RuleSet:
             raise ValueError(f"rule table exceeds {MAX_RULES} rows; it must be configuration")
         return cls.from_rows(rows)
 
+    def _ordered(self) -> list[tuple[str, str]]:
+        """Category and pattern of all rules, first choice first."""
+        return [(c.code, p) for c in self.categories for p in c.patterns]
+
+    def _indexed(self) -> bool:
+        return sum(literal_of(p) is not None for _, p in self._ordered()) >= MANY_WORDS
+
+    def first_rule(self, text: Column) -> Column:
+        """Place in :meth:`_ordered` of the first rule that ``text`` meets, from the word index; null if there is none."""
+        words, found = {}, []
+        for place, (_, pattern) in enumerate(self._ordered()):
+            word = literal_of(pattern)
+            if word is not None:
+                words.setdefault(word, place)
+            else:
+                found.append(F.when(text.rlike(FLAGS + pattern), place))
+        earliest = F.arrow_udf(lambda texts: earliest_word(words, texts), "int")
+        # Real patterns are few; each tells its own place.
+        return F.when(text.rlike(r"(?U)\S"), F.least(earliest(fold(text)), *found, F.lit(None).cast("int")))
+
     def category(self, text: Column) -> Column:
         """Code of the first category (by priority) with a pattern found in ``text``.
 
@@ -131,6 +185,9 @@ class RuleSet:
         every rule test shares it even after the optimizer pushes a filter on
         the category into the scan, where common subexpressions are not shared.
         """
+        if self._indexed():
+            codes = constants([code for code, _ in self._ordered()])
+            return F.coalesce(F.get(codes, self.first_rule(text)), F.lit(FALLBACK))
         return F.transform(F.array(F.struct(text.alias("t"), fold(text).alias("l"))),
                            lambda s: self._category(s["t"], s["l"]))[0]
 
@@ -143,6 +200,8 @@ class RuleSet:
 
     def matched_pattern(self, text: Column, code: Column) -> Column:
         """The winning category's matching pattern with the smallest rule number."""
+        if self._indexed():
+            return F.get(constants([pattern for _, pattern in self._ordered()]), self.first_rule(text))
         return F.transform(F.array(F.struct(text.alias("t"), fold(text).alias("l"), code.alias("c"))),
                            lambda s: self._matched_pattern(s["t"], s["c"], s["l"]))[0]
 

@@ -325,6 +325,65 @@ def _design(at: np.ndarray, periods: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.column_stack(terms), np.array(prior)
 
 
+def _fit(terms: np.ndarray, prior: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Coefficients under a Laplace prior on bends, which leaves most of them at zero, and a normal one on the rest.
+
+    Coordinate descent, with the noise estimated anew after each round; then bends that
+    don't pay for themselves go, least useful first.
+    """
+    bends = prior == CHANGEPOINT_PRIOR
+    coef, squares, noise = np.zeros(len(prior)), (terms**2).sum(axis=0), ASSUMED_NOISE
+    for _ in range(2):
+        left = y - terms @ coef
+        for _ in range(25):
+            before = coef.copy()
+            for j in range(len(coef)):
+                pull = terms[:, j] @ left + squares[j] * coef[j]
+                if bends[j]:
+                    new = np.sign(pull) * max(abs(pull) - noise**2 / prior[j], 0.0) / max(squares[j], 1e-12)
+                else:
+                    new = pull / (squares[j] + (noise / prior[j]) ** 2)
+                left += terms[:, j] * (coef[j] - new)
+                coef[j] = new
+            if np.abs(coef - before).max() < 1e-3:
+                break
+        noise = min(max(float(np.sqrt(np.mean(left**2))), 0.01), ASSUMED_NOISE)
+
+    def refit(used: np.ndarray) -> tuple[float, np.ndarray]:
+        x = terms[:, used]
+        found = np.linalg.solve(x.T @ x + np.diag((ASSUMED_NOISE / np.maximum(prior[used], 1.0)) ** 2), x.T @ y)
+        return len(y) * np.log(np.mean((y - x @ found) ** 2) + 1e-8) + 2 * np.log(len(y)) * np.count_nonzero(bends & used), found
+
+    used = ~bends | (np.abs(coef) > 1e-6)
+    cost, found = refit(used)
+    while (bends & used).any():
+        trials = []
+        at = np.flatnonzero(bends & used)
+        for low, high in [*zip(at, at), *zip(at, at[1:])]:
+            # Without this bend, or with a single one in place of two neighbours.
+            for place in [None] if low == high else range(low, high + 1):
+                trial = used.copy()
+                trial[low:high + 1] = False
+                if place is not None:
+                    trial[place] = True
+                trials.append((refit(trial)[0], len(trials), trial))
+        least, _, trial = min(trials, key=lambda t: t[:2])
+        if least > cost:
+            break
+        used = trial
+        cost, found = refit(used)
+    coef = np.zeros(len(prior))
+    coef[used] = found
+    return coef
+
+
+def _bend_variance(coef: np.ndarray, prior: np.ndarray, span: float, ahead: np.ndarray) -> np.ndarray:
+    """Variance that bends yet to come add to the trend ``ahead`` months, if they are as frequent and strong as those seen."""
+    bends = coef[(prior == CHANGEPOINT_PRIOR) & (coef != 0)]
+    # Bends a month, times their mean square, times the squared reach of a bend in each month to come.
+    return len(bends) / span * np.mean((bends / span) ** 2) * ahead**3 / 3 if len(bends) else 0 * ahead
+
+
 def _covariance(terms: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """Covariance of the coefficients for noise of size 1."""
     return np.linalg.inv(terms.T @ terms + np.diag((ASSUMED_NOISE / prior) ** 2))
@@ -349,9 +408,11 @@ def fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(columns=SEASONAL_SCHEMA.names)
     scale = max(float(np.max(np.abs(y))), 1.0)
     terms, prior = _design(periods, periods)
-    covariance = _covariance(terms, prior)
-    coef = covariance @ terms.T @ (y / scale)
-    freedom = max(len(y) - float(np.trace(terms @ covariance @ terms.T)), 1.0)
+    coef = _fit(terms, prior, y / scale)
+    used = (coef != 0) | (prior != CHANGEPOINT_PRIOR)
+    share = float(np.trace(terms[:, used] @ _covariance(terms[:, used], np.maximum(prior[used], 1.0)) @ terms[:, used].T))
+    # A bend also takes the choice of its place from the data.
+    freedom = max(len(y) - share - np.count_nonzero(coef[prior == CHANGEPOINT_PRIOR]), 1.0)
     sigma = float(np.sqrt(np.sum((y / scale - terms @ coef) ** 2) / freedom))
     return pd.DataFrame([{"account_id": pdf["account_id"].iloc[0], "category_code": pdf["category_code"].iloc[0],
                           "periods": periods.astype(int).tolist(), "y_scale": scale, "coef": coef.tolist(),
@@ -379,14 +440,16 @@ def fit_seasonal(stats: DataFrame) -> DataFrame:
 def predict_series(row, n_months: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The months that follow ``row.after``, their forecasts and half the width of each 80 % interval.
 
-    The interval covers the noise of the month itself and the uncertainty of the coefficients.
+    The interval covers the noise of the month itself, the uncertainty of the coefficients and bends yet to come.
     """
     periods = np.array(row.periods, dtype=float)
     months = row.after + np.arange(1.0, n_months + 1)
-    terms, _ = _design(months, periods)
-    covariance = _covariance(*_design(periods, periods))
-    spread = np.sqrt(1 + np.einsum("ij,jk,ik->i", terms, covariance, terms))
-    return months, terms @ np.array(row.coef) * row.y_scale, _t80(row.freedom) * row.sigma * row.y_scale * spread
+    coef, (terms, prior) = np.array(row.coef), _design(months, periods)
+    used = (coef != 0) | (prior != CHANGEPOINT_PRIOR)
+    covariance = _covariance(_design(periods, periods)[0][:, used], np.maximum(prior[used], 1.0))
+    variance = row.sigma**2 * (1 + np.einsum("ij,jk,ik->i", terms[:, used], covariance, terms[:, used]))
+    variance += _bend_variance(coef, prior, max(periods[-1] - periods[0], 1.0), months - periods[-1])
+    return months, terms @ coef * row.y_scale, _t80(row.freedom) * np.sqrt(variance) * row.y_scale
 
 
 def account_origins(stats: DataFrame) -> DataFrame:

@@ -83,6 +83,22 @@ def test_seasonal_model_recovers_trend_and_season():
     assert np.all(half >= 0)
 
 
+def test_one_bend_gives_one_changepoint():
+    rng = np.random.default_rng(2)
+    periods = np.arange(24_001, 24_049)
+    found, hits = [], []
+    for _ in range(60):
+        truth = 200 + 2.0 * np.arange(51) + 9.0 * np.maximum(np.arange(51) - rng.integers(14, 30), 0)
+        y = truth + rng.normal(0, 8, 51)
+        fitted = fc.fit_series(pd.DataFrame({"account_id": 1, "category_code": "A", "period": periods, "y": y[:48]})).assign(after=periods[-1]).iloc[0]
+        _, prior = fc._design(periods.astype(float), periods.astype(float))
+        found.append(np.count_nonzero(np.array(fitted.coef)[prior == fc.CHANGEPOINT_PRIOR]))
+        _, yhat, half = fc.predict_series(fitted, 3)
+        hits.append(np.abs(y[48:] - yhat) <= half)
+    assert np.median(found) == 1 and np.mean(np.array(found) == 1) >= 0.8
+    assert 0.7 <= np.mean(hits) <= 0.95
+
+
 @pytest.mark.parametrize("points", [6, 12, 24, 60])
 def test_interval_holds_four_of_five_future_months(points):
     rng = np.random.default_rng(points)

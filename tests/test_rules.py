@@ -1,7 +1,10 @@
 """Categorization semantics on a small rule table built here."""
 
+import re
+
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from ledgerspark.functions.rules import CategoryDim, RuleSet, literal_of
 from ledgerspark.operators.categorize import categorize, categorize_transactions, explain_categories
@@ -90,3 +93,29 @@ def test_case_is_ignored_letter_by_letter(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "raw_id long, raw_description string")
     got = {r.raw_id: r.category_code for r in categorize(df, rules).collect()}
     assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_twenty_thousand_rules(spark, monkeypatch):
+    """Rules and texts are made up; the index must agree with one test for each rule."""
+    import random
+    from ledgerspark.functions import rules as rules_module
+    rng = random.Random(5)
+
+    def word(n):
+        return "".join(rng.choices("abcdeżóI .", k=n)).strip() or "a"
+
+    rows = [Row(category_code=f"C{i % 40}", priority=i % 40, rule_no=i, pattern=re.escape(word(rng.randint(4, 9)))) for i in range(20_000 - 2)]
+    rows += [Row(category_code="C7", priority=7, rule_no=-1, pattern="^a+b"), Row(category_code="C3", priority=3, rule_no=9, pattern="[xy]\\d")]
+    texts = [None, "", "  ", "AAB", "X1", *(word(rng.randint(3, 60)) for _ in range(300))]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    many = RuleSet.from_rows(rows)
+    got = frame.select("text", many.category(F.col("text")).alias("c"), many.matched_pattern(F.col("text"), F.lit("")).alias("p")).collect()
+    lowered = [(c.code, p, rules_module.literal_of(p)) for c in many.categories for p in c.patterns]
+    for r in got:
+        plain = (r.text or "").lower()
+        first = next(((c, p) for c, p, w in lowered if plain.strip() and (w in plain if w else re.search(p, plain))), ("OTHER", None))
+        assert (r.c, r.p) == first
+    few = RuleSet.from_rows(rows[:300] + rows[-2:])
+    expected = frame.select(few.category(F.col("text"))).collect()
+    monkeypatch.setattr(rules_module, "MANY_WORDS", 1)
+    assert frame.select(few.category(F.col("text"))).collect() == expected
