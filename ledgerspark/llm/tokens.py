@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from functools import cache
 
 import numpy as np
 import tiktoken
@@ -36,6 +37,12 @@ class Encoder:
         self._single = tiktoken.Encoding("single", pat_str=SPLIT_SINGLE_SPACED, mergeable_ranks=self.ranks,
                                          special_tokens=self.special)
 
+    @classmethod
+    @cache
+    def cached(cls, path: str) -> Encoder:
+        """An encoder that lasts as long as the Python worker."""
+        return cls(path)
+
     def encode(self, text: str) -> np.ndarray:
         bpe = self._any if REPEATED_SPACE.search(text) else self._single
         if any(mark in text for mark in self.special):

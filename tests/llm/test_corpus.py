@@ -124,17 +124,46 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in rest)
 
 
-def test_edited_token_trees_equal_counting_anew():
+SCRIPTS = {"spaced": prose(1, 3000).replace("w1", " \n w1"), "unspaced": "".join(random.Random(2).choices("漢字仮名交文、。", k=20_000)),
+           "signs": "".join(random.Random(3).choices("ab1 .,'s\n-é", k=20_000))}
+
+
+@pytest.mark.parametrize("script", SCRIPTS)
+def test_edited_token_trees_equal_counting_anew(script):
+    encoder, rng, text = Encoder(BYTE_BPE), random.Random(3), SCRIPTS[script]
+    assert max(map(len, token_trees.cut(text))) < 1_200
+    tree = token_trees.TokenTree.of(text, encoder)
+    for _ in range(40):
+        places = sorted(rng.sample(range(len(text) + 1), 2 * rng.randint(1, 6)))
+        edits = [(a, min(b, a + rng.choice([0, 1, 5, 2500])), rng.choice(["", " ", "x", "'s new\n\n", "  ", "字"])) for a, b in zip(places[::2], places[1::2])]
+        expected = text
+        for a, b, new in reversed(edits):
+            expected = expected[:a] + new + expected[b:]
+        text, encoded = tree.edit(text, edits, encoder)
+        assert text == expected and tree.tokens == len(encoder.encode(text))
+        assert encoded <= min(len(text), 2_600 * len(edits) + sum(len(new) for *_, new in edits))
+
+
+def test_deleting_repeated_lines_encodes_no_more_than_the_text():
+    encoder, text = Encoder(BYTE_BPE), "\n".join(f"line {i % 50} of many" for i in range(20_000))
+    tree = token_trees.TokenTree.of(text, encoder)
+    left, encoded = tree.edit(text, token_trees.repeated_lines(text), encoder)
+    assert left.count("\n") == 49 and tree.tokens == len(encoder.encode(left)) and encoded <= len(left) + 1_200
+
+
+def test_changed_texts_are_counted_from_stored_segments(spark):
+    texts = [*SCRIPTS.values(), None, "", "new"]
+    counted = token_trees.count_edited(table(spark, texts[:5]), token_trees.repeated_lines, BYTE_BPE)
+    whole = {r.doc_id: sum(r.segment_chars) for r in counted.collect()}
+    before = [texts[0], texts[1], texts[2]]
+    for i, t in enumerate(before):
+        for a, b, _ in reversed(token_trees.repeated_lines(t)):
+            t = t[:a] + t[b:]
+        assert whole[i] == len(t)
+        texts[i] = t[:9_000] + " changed" + t[9_003:]
     encoder = Encoder(BYTE_BPE)
-    rng = random.Random(3)
-    for seed in range(20):
-        text = prose(seed, 1500).replace("w1", " \n w1")
-        tree = token_trees.TokenTree.of(text, encoder)
-        for _ in range(25):
-            a = rng.randrange(len(text) + 1)
-            b = min(len(text), a + rng.choice([0, 1, 5, 2500]))
-            text, encoded = tree.edit(text, a, b, rng.choice(["", " ", "x", "'s new\n\n", "  "]), encoder)
-            assert tree.tokens == len(encoder.encode(text))
+    for r in token_trees.recount(table(spark, texts), counted, BYTE_BPE).collect():
+        assert r.tokens == len(encoder.encode(texts[r.doc_id] or "")) and r.chars_encoded <= 4_000
 
 
 def test_short_documents_fill_their_sequences(spark):
