@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerspark.llm.text import map_texts
-from ledgerspark.llm.tokens import END_OF_TEXT, Encoder
+from ledgerspark.llm.tokens import Encoder
 
 # So many segments that documents of a few tokens still fill a sequence.
 MAX_TOKENS, MAX_SEGMENTS = 2048, 512
@@ -65,7 +65,7 @@ def pack(pieces: DataFrame, order: list[str] | None = None, tokens: str = "lengt
     schema = StructType([*pieces.schema]).add("sequence_id", "long", False).add("offset", "long", False)
     limits = np.array([max_tokens, max_segments, max_loss_tokens], np.float64)
 
-    def placed(rows: pa.Table, first: int) -> tuple[pa.RecordBatch, int]:
+    def placed(rows: pa.Table, first: int) -> tuple[list[pa.RecordBatch], int]:
         length = rows[tokens].to_numpy().astype(np.int64)
         demands = np.column_stack([length, np.ones(len(length)), rows[loss_tokens].to_numpy()])
         full = length >= max_tokens
@@ -81,7 +81,8 @@ def pack(pieces: DataFrame, order: list[str] | None = None, tokens: str = "lengt
         offset = np.empty_like(length)
         offset[by_bin] = starts - np.maximum.accumulate(np.where(new, starts, 0))
         out = rows.append_column("sequence_id", pa.array(first + bins)).append_column("offset", pa.array(offset))
-        return out.combine_chunks().to_batches()[0], first + int(bins.max()) + 1
+        # In small batches, as they came: the pieces' tokens are never copied.
+        return out.to_batches(), first + int(bins.max()) + 1
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         following, held = TaskContext.get().partitionId() << 33, []
@@ -91,9 +92,9 @@ def pack(pieces: DataFrame, order: list[str] | None = None, tokens: str = "lengt
                 rows = pa.Table.from_batches(held)
                 out, following = placed(rows[:WINDOW], following)
                 held = rows[WINDOW:].to_batches()
-                yield out
+                yield from out
         if sum(map(len, held)):
-            yield placed(pa.Table.from_batches(held), following)[0]
+            yield from placed(pa.Table.from_batches(held), following)[0]
 
     if order:
         pieces = pieces.repartition(F.xxhash64(*order)).sortWithinPartitions(F.xxhash64(*order), *order)
@@ -108,7 +109,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, max_tokens: int = MAX_TOKENS)
     """
 
     def start():
-        encoder = Encoder(vocabulary, END_OF_TEXT)
+        encoder = Encoder.cached(vocabulary, marks=True)
 
         def of(texts: list) -> dict:
             counts, spans = [], []

@@ -39,9 +39,9 @@ class Encoder:
 
     @classmethod
     @cache
-    def cached(cls, path: str) -> Encoder:
-        """An encoder that lasts as long as the Python worker."""
-        return cls(path)
+    def cached(cls, path: str, marks: bool = False) -> Encoder:
+        """An encoder that lasts as long as the Python worker; with ``marks``, the end of a document is a token."""
+        return cls(path, END_OF_TEXT if marks else None)
 
     def encode(self, text: str) -> np.ndarray:
         bpe = self._any if REPEATED_SPACE.search(text) else self._single
