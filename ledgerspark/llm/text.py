@@ -16,6 +16,9 @@ ARROW_TYPES = {
     "array<binary>": pa.list_(pa.binary()),
 }
 
+# Texts that a worker holds as Python objects at a time; Arrow batches may hold many more.
+TEXTS_AT_ONCE = 512
+
 
 def words(text: str | None) -> list[bytes]:
     """Runs of characters other than ASCII white space (space, tab to carriage return), as UTF-8."""
@@ -52,7 +55,7 @@ def shingles(text: str | None, width: int = 5) -> np.ndarray:
 
 def map_texts(docs: DataFrame, keep: list[str], measure: Callable[[], Callable[[list], dict]],
               new: dict[str, str]) -> DataFrame:
-    """``keep`` columns of ``docs`` plus ``new`` columns computed from ``text``, batch by batch.
+    """``keep`` columns of ``docs`` plus ``new`` columns computed from ``text``, a few hundred texts at a time.
 
     ``measure()`` is called once for each task and returns a function from a list of
     texts to ``{column: values}``.
@@ -62,10 +65,12 @@ def map_texts(docs: DataFrame, keep: list[str], measure: Callable[[], Callable[[
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         of = measure()
-        for batch in batches:
+        for batch in (whole.slice(i, TEXTS_AT_ONCE) for whole in batches for i in range(0, len(whole), TEXTS_AT_ONCE)):
             found = of(batch.column(len(keep)).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(i) for i in range(len(keep))), *(pa.array(found[k], ARROW_TYPES[t]) for k, t in new.items())],
                 names=[*keep, *new])
+        # Workers outlive their tasks, and would keep the room of the largest batch.
+        pa.default_memory_pool().release_unused()
 
     return docs.select(*keep, docs["text"].alias("_text")).mapInArrow(run, schema)
