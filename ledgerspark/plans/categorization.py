@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerspark.functions.rules import FALLBACK
 from ledgerspark.operators import categorize as op
+from ledgerspark.operators import suggestions
 from ledgerspark.plans.common import dim, rules, staged
+from ledgerspark.session import ensure_checkpoint_dir, run_folder
 
 
 def categorize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +38,28 @@ def explain_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.explain_categories(staged(spark, data_dir), rules(spark, data_dir), dim(spark, data_dir))
 
 
+def suggest_categories(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Suggest a category for every row that the rules leave as OTHER, learned from the rows that they recognise.
+
+    The last three months are held out and get a suggestion too. Below ``root`` the ``model``
+    is saved with its ``accuracy`` on them and the ``suggestions``; staged rows and facts stay as they are.
+    """
+    ensure_checkpoint_dir(spark)
+    root = root or run_folder(spark, "suggest_categories")
+    found = op.categorize(staged(spark, data_dir), rules(spark, data_dir)).withColumnRenamed("category_code", "rule_category")
+    rows = suggestions.with_held_out(found).select(
+        "raw_id", "raw_description", "rule_category", "held_out", suggestions.description_words(found["raw_description"]).alias("words"))
+    model, categories = suggestions.fit_suggestions(rows)
+    asked = rows.filter(F.col("held_out") | (F.col("rule_category") == FALLBACK))
+    (suggestions.suggest(asked, model, categories)
+     .select("raw_id", "rule_category", "suggested_category", "confidence", "held_out").write.parquet(f"{root}/suggestions"))
+    stored = spark.read.parquet(f"{root}/suggestions")
+    if model is not None:
+        model.write().save(f"{root}/model")
+        suggestions.held_out_accuracy(stored, categories).withColumn("categories", F.lit(categories)).write.parquet(f"{root}/accuracy")
+    return stored.drop("held_out")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 # Winning rule per staged row: the smallest priority among matching patterns.

@@ -15,6 +15,7 @@ from ledgerspark.plans.warehouse import Warehouse
 from ledgerspark.schemas import MART_FACTS, STATEMENT_DOCS
 from ledgerspark.session import ensure_checkpoint_dir, run_folder
 from ledgerspark.sources.tables import read_table, table_path
+from ledgerspark.streaming import alerts
 from ledgerspark.streaming import daily as daily_stream
 from ledgerspark.streaming.features import current_features
 from ledgerspark.streaming.statements import catch_up, run_until_done, start_statement_ingest
@@ -84,6 +85,18 @@ def stream_daily_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_stream.read_daily_totals(spark, f"{root}/daily")
 
 
+def stream_spending_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Alert an account on the day its spending in a category passes that month's forecast; returns all alerts.
+
+    Run again with the same ``root``, it goes on with the facts that came since.
+    """
+    ensure_checkpoint_dir(spark)
+    root = root or run_folder(spark, "stream_spending_alerts")
+    run_until_done(alerts.start_spending_alerts(table_stream(spark, data_dir, "mart_facts", MART_FACTS),
+                                                read_table(spark, data_dir, "past_forecasts"), root, f"{root}/checkpoint"))
+    return alerts.stored_alerts(spark, root)
+
+
 def catch_up_ingest(spark: SparkSession, data_dir: str,
                     stop_at: dt.datetime = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Stop the ingestion stream at ``stop_at``, restart it, and return the staged rows of the files that came meanwhile.
@@ -103,3 +116,25 @@ def catch_up_ingest(spark: SparkSession, data_dir: str,
     archiving = listing.option("cleanSource", "archive").option("sourceArchiveDir", f"{root}/archive")
     added = catch_up(archiving.parquet(f"{root}/landing/*"), wh, f"{root}/checkpoint", r, d, accounts)
     return added.select(*STAGED_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+STREAM_SPENDING_ALERTS_SQL = """
+WITH forecast AS (
+  SELECT account_id, category_code, forecast_month, max_by(predicted_spend, model_version) AS predicted_spend
+  FROM past_forecasts GROUP BY ALL),
+days AS (
+  SELECT account_id, category_code, date_trunc('month', transaction_date)::date AS forecast_month, transaction_date,
+         sum(abs(amount)) AS spent
+  FROM mart_facts WHERE is_expense = 1 GROUP BY ALL),
+running AS (
+  SELECT *, sum(spent) OVER (PARTITION BY account_id, category_code, forecast_month ORDER BY transaction_date) AS so_far
+  FROM days)
+SELECT r.account_id, r.category_code, r.forecast_month, min(r.transaction_date) AS alert_date,
+       min(r.so_far)::decimal(18,2) AS spend_to_date, f.predicted_spend
+FROM running r JOIN forecast f ON r.account_id IS NOT DISTINCT FROM f.account_id
+  AND r.category_code IS NOT DISTINCT FROM f.category_code AND r.forecast_month = f.forecast_month
+WHERE r.so_far > f.predicted_spend
+GROUP BY ALL
+"""

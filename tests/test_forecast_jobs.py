@@ -6,7 +6,7 @@ from decimal import Decimal as D
 import pytest
 
 from ledgerspark.operators import forecast as fc
-from ledgerspark.plans import forecasting
+from ledgerspark.plans import backtest, forecasting
 from ledgerspark.schemas import MART_FACTS
 
 
@@ -68,3 +68,25 @@ def test_newest_model_is_found(spark, scratch):
         store.record(dict.fromkeys(("n_samples", "categories", "first_period", "last_period", "mae", "mape", "r2", "training_key"))
                      | {"model_version": version, "kind": kind, "path": f"at-{version}", "created_at": dt.datetime(2026, 5, 1)})
     assert store.newest("boosted") == "at-20260301_0000"
+
+
+def test_backtest_knows_only_the_past(spark, scratch):
+    def spent(category, i):
+        return D(-(20 + 3 * i if category == "FOOD" else 50 + i % 4))
+
+    def known(rows):
+        return sorted((r.origin_month, r.category_code, r.forecast_month, r.naive_spend, r.predicted_spend, r.prediction_lower,
+                       r.prediction_upper) for r in rows)
+
+    data = store_mart(spark, scratch, 14, ("FOOD", "RENT"), spent)
+    found = backtest.backtest_forecasts(spark, data, root=f"{scratch}/first").collect()
+    assert {r.origin_month for r in found} == {dt.date(2025, m, 1) for m in (7, 8, 9, 10, 11)} and len(found) == 5 * 2 * 3
+    for r in found:
+        month, origin = ((d.year - 2025) * 12 + d.month - 1 for d in (r.forecast_month, r.origin_month))
+        assert (r.actual_spend, r.naive_spend) == (-spent(r.category_code, month), -spent(r.category_code, origin))
+    quality = spark.read.parquet(f"{scratch}/first/quality").collect()
+    assert sorted((r.months_ahead, r.forecasts) for r in quality) == [(1, 10), (2, 10), (3, 10)]
+    # Other spending after the last origin changes what was spent, not what was forecast.
+    store_mart(spark, scratch, 14, ("FOOD", "RENT"), lambda c, i: spent(c, i) - 7 * (i > 10))
+    assert known(backtest.backtest_forecasts(spark, data, root=f"{scratch}/second").collect()) == known(found)
+    assert backtest.backtest_forecasts(spark, store_mart(spark, f"{scratch}/short", 3)).count() == 0

@@ -4,9 +4,9 @@ over the same Parquet tables)."""
 import pytest
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
-from ledgerspark.plans import categorization, features, jobs, mart, staging
+from ledgerspark.plans import categorization, features, jobs, mart, staging, streams
 
-MODULES = [categorization, features, mart, staging, jobs]
+MODULES = [categorization, features, mart, staging, jobs, streams]
 CASES = sorted((m.__name__.split(".")[-1], n[:-4].lower()) for m in MODULES for n in dir(m)
                if n.endswith("_SQL") and not n.startswith("_") and callable(getattr(m, n[:-4].lower(), None)))
 
