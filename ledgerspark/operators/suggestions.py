@@ -1,12 +1,12 @@
 """Suggested categories for transactions that no rule recognises.
 
-The rules label the transactions they do recognise; a linear model learns from the words
-of these descriptions which category each word speaks for.
+The rules label the transactions they do recognise; a naive Bayes model learns from the words
+of these descriptions which category each word speaks for. It only counts, so one pass will do.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,8 @@ from ledgerspark.functions.rules import FALLBACK, fold
 
 # Numbers that words are hashed to; ordinary ledgers use a few thousand words.
 WORD_NUMBERS = 2**15
+# Times that every word counts as seen in every category; with more, rare categories lose their own words.
+SMOOTHING = 0.01
 HELD_OUT_MONTHS = 3
 
 
@@ -35,7 +37,7 @@ def with_held_out(rows: DataFrame) -> DataFrame:
     return rows.withColumn("held_out", F.coalesce(F.col("transaction_date") >= first, F.lit(False)))
 
 
-def fit_suggestions(rows: DataFrame) -> tuple[LogisticRegressionModel | None, list[str]]:
+def fit_suggestions(rows: DataFrame) -> tuple[NaiveBayesModel | None, list[str]]:
     """The model and the categories it tells apart; without a recognised row to learn from, None and no category.
 
     ``rows`` has ``words``, ``rule_category`` and ``held_out``. Equal sets of words are
@@ -47,11 +49,11 @@ def fit_suggestions(rows: DataFrame) -> tuple[LogisticRegressionModel | None, li
     if not categories:
         return None, []
     label = F.array_position(F.array(*map(F.lit, categories)), F.col("rule_category")) - 1
-    learner = LogisticRegression(family="multinomial", maxIter=60, regParam=1e-5, weightCol="weight")
+    learner = NaiveBayes(smoothing=SMOOTHING, weightCol="weight")
     return learner.fit(numbered(known.withColumn("label", label.cast("double")))), categories
 
 
-def suggest(rows: DataFrame, model: LogisticRegressionModel | None, categories: list[str]) -> DataFrame:
+def suggest(rows: DataFrame, model: NaiveBayesModel | None, categories: list[str]) -> DataFrame:
     """Add ``suggested_category`` and its probability ``confidence``; both null for blank descriptions or without a model."""
     if model is None:
         return rows.withColumns({"suggested_category": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
