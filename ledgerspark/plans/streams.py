@@ -21,12 +21,18 @@ from ledgerspark.streaming.features import current_features
 from ledgerspark.streaming.statements import catch_up, run_until_done, start_statement_ingest
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files: int = 1) -> DataFrame:
+# What one batch of a stored table's stream takes. Every batch has a cost of its own, so their
+# number must follow the size of what has arrived, not the number of files it is cut into.
+BATCH_BYTES = 128 * 1024**2
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stored table, one file or a folder of part files, read as a stream of its files.
 
-    As a pattern the path may name either; a plain path must be a folder.
+    A batch takes the files that wait, up to ``batch_bytes``, but one at least. As a
+    pattern the path may name a file or a folder; a plain path must be a folder.
     """
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files))
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", str(batch_bytes))
             .parquet(f"{table_path(data_dir, name)[:-1]}[t]"))
 
 

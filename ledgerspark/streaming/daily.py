@@ -3,9 +3,8 @@
 The aggregation keeps one state row per account and day in the checkpointed
 state store. No watermark is set, so facts dated far in the past still update
 their day. Each micro-batch emits only the changed days (update mode) and
-merges them into the stored table by rewriting just the months they fall in
-(dynamic partition overwrite), so the cost of a batch follows its size, not
-the table's.
+stores them as its version; readers take each day's newest. So the cost of a
+batch follows its size, not the table's.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark.functions.money import expense_abs, income_abs
 from ledgerspark.schemas import TOTAL
-from ledgerspark.sources.tables import stored_parquet
 
 KEY = ["account_id", "spend_date"]
 
@@ -31,24 +29,14 @@ def daily_totals(facts: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("transaction_count")))
 
 
-def merge_days(spark: SparkSession, table: str, changed: DataFrame) -> None:
-    """Replace the changed days in ``table``, rewriting only their months."""
-    changed = changed.withColumn("month", F.trunc("spend_date", "month"))
-    current, merged = stored_parquet(spark, table), changed
-    if current is not None:
-        months = changed.select("month").distinct()
-        kept = (current.join(F.broadcast(months), "month", "left_semi")
-                .join(changed.select(*KEY), KEY, "left_anti"))
-        merged = kept.unionByName(changed)
-        # cut lineage: the merged months are read from the table about to be overwritten
-        merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(table))
+def store_days(table: str, changed: DataFrame, batch: int) -> None:
+    """Store a batch's changed days in a few files of their own; a batch that runs again replaces them."""
+    changed.repartition(*KEY).write.mode("overwrite").parquet(f"{table}/batch={batch}")
 
 
 def start_daily_totals(facts_stream: DataFrame, table: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Start the live daily totals.
+    """Start the live daily totals; ``table`` belongs to this ``checkpoint`` alone.
 
     The state holds one row per account and day and, without a watermark, keeps
     growing with history; large deployments should run it with the RocksDB
@@ -58,7 +46,7 @@ def start_daily_totals(facts_stream: DataFrame, table: str, checkpoint: str,
     agg = daily_totals(facts_stream)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        merge_days(df.sparkSession, table, df)
+        store_days(table, df, batch_id)
 
     w = agg.writeStream.outputMode("update").foreachBatch(batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -67,4 +55,7 @@ def start_daily_totals(facts_stream: DataFrame, table: str, checkpoint: str,
 
 
 def read_daily_totals(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop("month")
+    """Every day as its last change left it."""
+    stored = spark.read.parquet(table)
+    totals = [c for c in stored.columns if c not in (*KEY, "batch")]
+    return stored.groupBy(*KEY).agg(F.max_by(F.struct(*totals), "batch").alias("day")).select(*KEY, "day.*")

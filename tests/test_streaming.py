@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.rules import CategoryDim, RuleSet
 from ledgerspark.plans.ingest import ingest_files
+from ledgerspark.plans.streams import table_stream
 from ledgerspark.plans.warehouse import Warehouse
 from ledgerspark.sources.landing import read_landing, stream_landing
 from ledgerspark.streaming import daily
@@ -97,3 +98,26 @@ def test_daily_totals_stream_equals_batch(spark, scratch):
         "account_id", "spend_date", "total_expenses", "total_income", "net_flow", "transaction_count").collect())
     want = sorted(tuple(r) for r in daily.daily_totals(spark.read.parquet(src)).collect())
     assert got == want
+
+
+def test_daily_totals_keep_a_batch_in_few_files(spark, scratch):
+    days = [(a, dt.date(2020 + m // 12, m % 12 + 1, 1), D("-5.00"), 1) for a in range(20) for m in range(36)]
+    schema = "account_id long, transaction_date date, amount decimal(12,2), is_expense int"
+    spark.createDataFrame(days, schema).write.parquet(f"{scratch}/facts")
+    run_until_done(daily.start_daily_totals(spark.readStream.schema(schema).parquet(f"{scratch}/facts"),
+                                            f"{scratch}/daily", f"{scratch}/ckpt"))
+    assert daily.read_daily_totals(spark, f"{scratch}/daily").count() == 720
+    assert len(spark.read.parquet(f"{scratch}/daily").inputFiles()) <= 8
+
+
+def test_table_stream_batches_follow_size_not_files(spark, scratch):
+    spark.range(600).repartition(6).write.parquet(f"{scratch}/numbers.parquet")
+
+    def batches(**options):
+        stream = table_stream(spark, scratch, "numbers", "id long", **options)
+        q = stream.writeStream.format("noop").trigger(availableNow=True).start()
+        run_until_done(q)
+        return len([p for p in q.recentProgress if p["numInputRows"]])
+
+    assert batches() == 1
+    assert batches(batch_bytes=1) == 6
