@@ -51,14 +51,17 @@ def start_spending_alerts(facts: DataFrame, forecasts: DataFrame, root: str, che
 
     def alert(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        (daily_sums(batch).withColumn("batch", F.lit(number).cast("long")).write.mode("overwrite")
+        # One file for each month, however many tasks summed the days.
+        (daily_sums(batch).withColumn("batch", F.lit(number).cast("long")).repartition("forecast_month").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch", "forecast_month").parquet(f"{root}/spending"))
         stored = spark.read.schema(SPENDING).parquet(f"{root}/spending")
-        touched = stored.filter(F.col("batch") == number).select(*FKEY).distinct()
+        newest = newest_forecasts(forecasts)
+        # Other months can't give an alert.
+        touched = with_key_of(stored.filter(F.col("batch") == number).select(*FKEY).distinct(), newest, "left_semi")
         # A few months, so that only their files are read.
         months = F.broadcast(touched.select("forecast_month").distinct())
         sums = with_key_of(stored.join(months, "forecast_month"), touched, "left_semi")
-        found = passed_forecasts(sums, newest_forecasts(forecasts))
+        found = passed_forecasts(sums, newest)
         earlier = stored_alerts(spark, root, before=number)
         found.exceptAll(earlier).write.mode("overwrite").parquet(f"{root}/alerts/batch={number}")
 

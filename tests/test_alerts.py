@@ -41,3 +41,12 @@ def test_alerts_follow_the_facts(spark, scratch):
     assert run(spark, scratch) == expected
     assert run(spark, scratch) == expected
     assert spark.read.parquet(f"{scratch}/out/alerts").count() == 4  # none is raised twice
+
+
+def test_a_batch_stores_one_file_a_month(spark, scratch):
+    rows = [(a, "FOOD", dt.date(2026, m, 1 + a % 28), D(-1), 1) for a in range(200) for m in range(1, 13)]
+    spark.createDataFrame(rows, FACTS).repartition(8).write.parquet(f"{scratch}/facts")
+    forecasts = spark.createDataFrame([], PAST_FORECASTS)
+    stream = spark.readStream.schema(FACTS).parquet(f"{scratch}/facts")
+    run_until_done(alerts.start_spending_alerts(stream, forecasts, f"{scratch}/out", f"{scratch}/checkpoint"))
+    assert len(spark.read.parquet(f"{scratch}/out/spending").inputFiles()) == 12
