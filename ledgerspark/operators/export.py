@@ -13,15 +13,19 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, folder: str) -> None:
+# Spreadsheets hold 1,048,576 rows. Also a file can't be split when it is read back, since texts may hold line breaks.
+ROWS_A_FILE = 1_000_000
+
+
+def write_csv(df: DataFrame, folder: str, rows_a_file: int = ROWS_A_FILE) -> None:
     """Write ``df`` as CSV files whose header starts with the byte-order mark.
 
     Each part file carries its own header, so every file opens correctly in a
-    spreadsheet; the files are written in parallel, one per partition.
+    spreadsheet; the files are written in parallel, at least one per partition.
     """
     first = df.columns[0]
     out = df.withColumnRenamed(first, BOM + first)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", rows_a_file).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str) -> DataFrame:

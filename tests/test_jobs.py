@@ -7,6 +7,7 @@ from decimal import Decimal as D
 from ledgerspark.operators import forecast
 from ledgerspark.operators import forecast_store as fs
 from ledgerspark.operators import reports
+from ledgerspark.operators.export import read_csv, write_csv
 from ledgerspark.operators.mart import month_changes, monthly_spending
 from ledgerspark.plans import forecasting, jobs, streams
 from ledgerspark.plans.warehouse import Warehouse
@@ -121,3 +122,10 @@ def test_full_run_gives_each_account_its_digest(spark, sf0001, scratch, monkeypa
     again = jobs.full_run_digest(spark, sf0001, scratch).collect()
     assert all(r.new_facts == 0 for r in again)
     assert sorted((str(r.account_id), r.total_expenses) for r in again) == sorted((str(r.account_id), r.total_expenses) for r in first)
+
+
+def test_export_splits_long_tables_into_files_that_a_spreadsheet_holds(spark, scratch):
+    write_csv(spark.range(100).coalesce(1), f"{scratch}/csv", rows_a_file=30)
+    found = read_csv(spark, f"{scratch}/csv")
+    assert sorted(int(r.id) for r in found.collect()) == list(range(100))
+    assert len(found.inputFiles()) == 4
