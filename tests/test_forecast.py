@@ -160,3 +160,7 @@ def test_bounds_follow_the_account_not_the_series(spark):
     got = {r.category_code: r for r in fc.with_bounds(boosted, spark.createDataFrame(out)).collect()}
     assert float(got["A"].prediction_lower) == float(min(out, key=lambda r: r.forecast_month).yhat_lower)
     assert (float(got["B"].prediction_lower), float(got["B"].prediction_upper)) == (8.0, 12.0)
+
+
+def test_training_partitions_follow_the_cores_not_the_rows():
+    assert [fc.training_parts(rows, cores=12) for rows in (3, 19_999, 50_000, 3_000_000, 10**9)] == [1, 1, 2, 12, 12]
