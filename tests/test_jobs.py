@@ -4,14 +4,19 @@ import datetime as dt
 import os
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
+from ledgerspark.functions.rules import CategoryDim, RuleSet
 from ledgerspark.operators import forecast
 from ledgerspark.operators import forecast_store as fs
+from ledgerspark.operators import mart as mart_op
 from ledgerspark.operators import reports
 from ledgerspark.operators.export import read_csv, write_csv
 from ledgerspark.operators.mart import month_changes, monthly_spending
 from ledgerspark.plans import forecasting, jobs, streams
 from ledgerspark.plans.warehouse import Warehouse
-from ledgerspark.schemas import PAST_FORECASTS
+from ledgerspark.schemas import PAST_FORECASTS, TABLES
+from ledgerspark.sources.tables import read_table
 
 
 def test_build_fact_table_is_idempotent(spark, sf0001, scratch):
@@ -60,6 +65,28 @@ def test_rebuilt_mart_moves_nothing_twice(spark, sf0001, scratch):
     assert jobs.build_fact_table(spark, sf0001, scratch).count() == 0
 
 
+def test_rebuild_finds_unstaged_facts_without_shuffling_all(spark, scratch):
+    def stored(name, rows, **columns):
+        # Made-up rows that fill only the named columns.
+        rows.select(*[columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in TABLES[name].fields]).write.parquet(
+            f"{scratch}/{name}.parquet")
+        return read_table(spark, scratch, name)
+
+    staged = stored("staged_rows", spark.range(20_000), raw_id=F.col("id"), raw_description=F.lit("x"), amount=F.lit(-1))
+    facts = stored("mart_facts", spark.range(10_000, 20_002), raw_id=F.nullif("id", F.lit(20_001)), category_code=F.lit("OLD"))
+    mart_op.unstaged_ids(staged, facts).coalesce(1).write.parquet(f"{scratch}/unstaged")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    try:
+        rebuilt = mart_op.rebuilt_facts(staged, facts, spark.read.parquet(f"{scratch}/unstaged"), RuleSet([]), CategoryDim([]),
+                                        F.current_timestamp())
+        kept = [line for line in rebuilt._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftSemi" in line]
+        assert len(kept) == 1 and "BroadcastHashJoin" in kept[0]
+        assert rebuilt.count() == 20_002
+        assert {r.raw_id for r in rebuilt.filter("category_code = 'OLD'").collect()} == {20_000, None}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_streamed_aggregates_equal_a_full_rebuild(spark, sf0001, scratch):
     first = streams.stream_mart_refresh(spark, sf0001, scratch).collect()
     facts = Warehouse(spark, sf0001, scratch).read("mart_facts")
