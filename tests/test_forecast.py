@@ -83,6 +83,17 @@ def test_seasonal_model_recovers_trend_and_season():
     assert np.all(half >= 0)
 
 
+def test_an_accounts_series_are_fitted_apart():
+    rng = np.random.default_rng(7)
+    rows = [(5, code, 24_001 + t, 100.0 + 3 * t + rng.normal(0, 9)) for code, n in (("B", 20), ("A", 9), ("C", 2), (None, 5)) for t in range(n)]
+    pdf = pd.DataFrame(rows, columns=["account_id", "category_code", "period", "y"]).sample(frac=1, random_state=1)
+    together = fc.fit_account_series(pdf)
+    assert together["category_code"].tolist() == ["A", "B"]
+    alone = pd.concat([fc.fit_series(pdf[pdf["category_code"] == code]) for code in "AB"], ignore_index=True)
+    pd.testing.assert_frame_equal(together, alone)
+    assert together["periods"][0] == list(range(24_001, 24_010))
+
+
 def test_one_bend_gives_one_changepoint():
     rng = np.random.default_rng(2)
     periods = np.arange(24_001, 24_049)
