@@ -12,7 +12,7 @@ from ledgerspark.plans.aggregates import Aggregates
 from ledgerspark.plans.common import as_stored, known_account
 from ledgerspark.plans.warehouse import Warehouse
 from ledgerspark.schemas import MART_FACTS
-from ledgerspark.streaming.features import current_features, store_features
+from ledgerspark.streaming.features import current_features, reached_days, store_features
 
 
 def made_up_facts(n, seed=0):
@@ -85,3 +85,21 @@ def test_features_follow_the_batches(warehouse):
     got = current_features(wh).join(arrived, "raw_id", "left_semi").select(*expected.columns)
     assert got.count() == 50
     assert rows_of(got) == rows_of(expected.join(arrived, "raw_id", "left_semi").select(*expected.columns))
+
+
+def test_features_look_only_at_days_that_new_facts_reach(warehouse):
+    wh, batches = warehouse
+    row = batches[0].limit(1).withColumn("account_id", F.lit(77).cast("long"))
+
+    def on(*days: str):
+        return row.withColumn("transaction_date", F.explode(F.array(*[F.lit(d).cast("date") for d in days])))
+
+    wh.write_part("mart_facts", on("2020-01-05", "2021-03-01", "2023-05-01", "2023-06-03"), "old")
+    stored = Aggregates(wh)
+    stored.refresh()
+    wh.write_part("mart_facts", on("2023-07-20"), "new")
+    stored.refresh(rewritten="new")
+    days = {str(r.transaction_date) for r in reached_days(stored, on("2023-07-20"), "new").collect()}
+    assert days == {"2023-05-01", "2023-06-03", "2023-07-20"}
+    days = {str(r.transaction_date) for r in reached_days(stored, on("2023-05-20"), "new").collect()}
+    assert days == {"2021-03-01", "2023-05-01", "2023-06-03", "2023-07-20"}
