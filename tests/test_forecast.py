@@ -175,3 +175,20 @@ def test_bounds_follow_the_account_not_the_series(spark):
 
 def test_training_partitions_follow_the_cores_not_the_rows():
     assert [fc.training_parts(rows, cores=12) for rows in (3, 19_999, 50_000, 3_000_000, 10**9)] == [1, 1, 2, 12, 12]
+
+
+def test_boosting_trains_on_partitions_of_equal_size(spark, monkeypatch):
+    monkeypatch.setattr(fc, "ROWS_A_PART", 500)
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 1000 * cores, 1, 2 * cores).filter(f"id < {600 * cores}")  # many partitions are empty
+    train = rows.select(F.col("id").alias("account_id"), F.lit("A").alias("category_code"), F.lit(24300).alias("period"),
+                        *[F.lit(1.0).alias(c) for c in fc.FEATURES], F.col("id").cast("double").alias("label"))
+    trained_on = []
+
+    def fit(self, data):
+        trained_on.append([r[1] for r in data.groupBy(F.spark_partition_id()).count().collect()])
+
+    monkeypatch.setattr(fc.GBTRegressor, "fit", fit)
+    fc.fit_boosted(train)
+    sizes = trained_on[0]
+    assert len(sizes) == cores and max(sizes) < 1.3 * sum(sizes) / cores
